@@ -35,8 +35,12 @@ def ts_floor_ms(ts: Column | str) -> Column:
 
 
 def seconds_to_timestamp(seconds: Column | str) -> Column:
-    """Fractional epoch seconds to a timestamp, rounded to the nearest microsecond."""
-    return F.timestamp_micros(F.round(col_of(seconds) * F.lit(1e6)).cast("long"))
+    """Fractional epoch seconds to a timestamp, rounded to the nearest
+    microsecond.  Null, NaN and out-of-range values give null."""
+    s = col_of(seconds)
+    return F.when(
+        F.abs(s) < F.lit(1e13), F.timestamp_micros(F.round(s * F.lit(1e6)).cast("long"))
+    )
 
 
 def round_half_up(x: Column | str, decimals: int) -> Column:

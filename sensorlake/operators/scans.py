@@ -37,6 +37,19 @@ from ..functions.numeric import floor_div
 BLOCK = "_blk"
 HOT = "_hot"
 _MIN_LONG = -(2 ** 63)
+_MAX_LONG = 2 ** 63 - 1
+
+
+def double_position(value: Column, scale: float = 1e6) -> Column:
+    """A long that never decreases as a double grows (NaN last), for cutting
+    a scan ordered by a double column into blocks."""
+    limit = 9.0e18 / scale
+    in_range = (value >= F.lit(-limit)) & (value <= F.lit(limit))
+    return (
+        F.when(in_range, F.floor(value * F.lit(scale)))
+        .when(F.isnan(value) | (value > F.lit(0.0)), F.lit(_MAX_LONG))
+        .otherwise(F.lit(_MIN_LONG))
+    )
 
 
 def add_blocks(df: DataFrame, keys: list[str], position: Column,
@@ -127,3 +140,15 @@ def block_previous(df: DataFrame, keys: list[str], order: list[Column], value: s
     return out.withColumn(
         name, F.when(F.col("_first_in_block"), F.col("_carry")).otherwise(F.col("_local_prev"))
     ).drop("_local_prev", "_first_in_block", "_carry")
+
+
+def block_running_sum(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over the key's rows up to and including each row in ``order``."""
+    frame = _local(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn("_local_sum", F.sum(value).over(frame))
+    sums = df.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.sum(value).alias("_bsum"))
+    before = _per_key_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
+    prior = sums.select(*keys, BLOCK, F.sum("_bsum").over(before).alias("_prior_sum"))
+    out = local.join(F.broadcast(prior), on=[*keys, BLOCK], how="left")
+    return out.withColumn(name, F.col("_local_sum") + F.coalesce(F.col("_prior_sum"), F.lit(0))).drop(
+        "_local_sum", "_prior_sum")
