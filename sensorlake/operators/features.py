@@ -176,7 +176,7 @@ def chrono_split(samples: DataFrame, train: float = 0.70, val: float = 0.15,
     else ``test``; shares in double arithmetic."""
     d = add_blocks(samples, ["device"], F.col("target_start"), rows_per_block)
     d = drop_blocks(block_row_number(d, ["device"], [F.col("target_start")], "_r"))
-    sizes = samples.groupBy("device").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = d.groupBy("device").agg(F.max("_r").alias("_size"))
     r = F.col("_r") - F.lit(1)
     n = F.col("_size").cast("double")
     val_end = round(train + val, 12)

@@ -7,7 +7,9 @@ all rows.  The helpers here split every *hot* key (more than
 ``rows_per_block`` rows) into consecutive blocks of its ordering position,
 run the window per ``(key, block)``, and carry the cross-block part
 (row offsets, prior maxima, the last value of the previous block) through a
-small per-block summary that is joined back.
+small per-block summary that is joined back.  The summary is aggregated
+from the windowed rows, which are already partitioned by ``(key, block)``,
+so it adds no shuffle of the data and shares the window's input exchange.
 
 The summary holds only hot keys' blocks.  A hot key has more than
 ``rows_per_block`` rows and is cut into about ``rows / rows_per_block``
@@ -102,7 +104,7 @@ def _per_key_blocks(keys: list[str]):
 def block_row_number(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
     """1-based position of each row within its key in ``order``."""
     local = df.withColumn("_local_rn", F.row_number().over(_local(keys, order)))
-    counts = df.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = local.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.max("_local_rn").alias("_cnt"))
     before = _per_key_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, BLOCK, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
@@ -120,7 +122,7 @@ def block_running_max(df: DataFrame, keys: list[str], order: list[Column], value
     end = 0 if inclusive else -1
     frame = _local(keys, order).rowsBetween(Window.unboundedPreceding, end)
     local = df.withColumn("_local_max", F.max(value).over(frame))
-    maxima = df.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.max(value).alias("_bmax"))
+    maxima = local.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.max(value).alias("_bmax"))
     before = _per_key_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
     prior = maxima.select(*keys, BLOCK, F.max("_bmax").over(before).alias("_prior_max"))
     out = local.join(F.broadcast(prior), on=[*keys, BLOCK], how="left")
@@ -134,7 +136,7 @@ def block_previous(df: DataFrame, keys: list[str], order: list[Column], value: s
         "_first_in_block", F.row_number().over(w) == 1
     )
     order_key = F.struct(*order) if len(order) > 1 else order[0]
-    lasts = df.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.max_by(value, order_key).alias("_blast"))
+    lasts = local.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.max_by(value, order_key).alias("_blast"))
     prev_block = lasts.select(*keys, BLOCK, F.lag("_blast").over(_per_key_blocks(keys)).alias("_carry"))
     out = local.join(F.broadcast(prev_block), on=[*keys, BLOCK], how="left")
     return out.withColumn(
@@ -146,7 +148,7 @@ def block_running_sum(df: DataFrame, keys: list[str], order: list[Column], value
     """Sum of ``value`` over the key's rows up to and including each row in ``order``."""
     frame = _local(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_local_sum", F.sum(value).over(frame))
-    sums = df.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.sum(value).alias("_bsum"))
+    sums = local.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(F.sum(value).alias("_bsum"))
     before = _per_key_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
     prior = sums.select(*keys, BLOCK, F.sum("_bsum").over(before).alias("_prior_sum"))
     out = local.join(F.broadcast(prior), on=[*keys, BLOCK], how="left")

@@ -215,7 +215,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REGRESSION_METRICS_SQL = f"""
     WITH s AS (SELECT split, label, t3 + temp_trend / 3.0 AS prediction FROM ({_SPLIT})
-               WHERE split <> 'train' AND label IS NOT NULL AND t3 + temp_trend / 3.0 IS NOT NULL),
+               WHERE split <> 'train' AND label IS NOT NULL AND NOT isnan(label)
+                 AND t3 + temp_trend / 3.0 IS NOT NULL AND NOT isnan(t3 + temp_trend / 3.0)),
     m AS (SELECT split, avg(label) AS mu FROM s GROUP BY split)
     SELECT s.split, round(avg(abs(label - prediction)), 4) AS mae,
            round(sqrt(avg((label - prediction) * (label - prediction))), 4) AS rmse,
