@@ -108,3 +108,14 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-9) -> int
     for i, (a, b) in enumerate(zip(s_sorted, e_sorted)):
         assert _close(a, b, tol), f"row {i} differs:\n spark    {a}\n expected {b}"
     return len(s_rows)
+
+
+def assert_same_spark(actual, expected, tol: float = 1e-9) -> int:
+    """Two Spark results hold the same rows (any order, float tolerance)."""
+    a_cols, a_rows = rows_of_spark(actual)
+    e_cols, e_rows = rows_of_spark(expected)
+    assert a_cols == e_cols, f"columns differ: {a_cols} vs {e_cols}"
+    assert len(a_rows) == len(e_rows), f"row count differs: {len(a_rows)} vs {len(e_rows)}"
+    for i, (a, b) in enumerate(zip(sorted(a_rows, key=_sort_key), sorted(e_rows, key=_sort_key))):
+        assert _close(a, b, tol), f"row {i} differs:\n actual   {a}\n expected {b}"
+    return len(a_rows)
