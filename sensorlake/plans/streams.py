@@ -94,6 +94,29 @@ def stream_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                   lambda s: SK.stream_session_rollup(s, 5.0, 60.0, 0.0))
 
 
+STREAM_SESSION_ROLLUP_SQL = """
+    WITH marked AS (
+        SELECT *, epoch_us(ts) AS us,
+               CASE WHEN lag(epoch_us(ts)) OVER (PARTITION BY device ORDER BY epoch_us(ts)) IS NULL
+                      OR epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY device ORDER BY epoch_us(ts)) > 5000000
+                    THEN 1 ELSE 0 END AS new_session
+        FROM readings
+    ), numbered AS (
+        SELECT *, sum(new_session) OVER (PARTITION BY device ORDER BY us
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+        FROM marked
+    ), pieces AS (
+        SELECT *, (us - min(us) OVER (PARTITION BY device, sid)) // 60000000 AS piece FROM numbered
+    )
+    SELECT device, avg(temp) AS avg_temp, max(temp) AS max_temp, min(temp) AS min_temp,
+           avg(humidity) AS avg_humidity, avg(co) AS avg_co, avg(lpg) AS avg_lpg,
+           avg(smoke) AS avg_smoke, count(*) AS sample_count,
+           min(us) // 1000 AS window_start, (max(us) + 5000000) // 1000 AS window_end,
+           'WINDOW_METRICS' AS event_type
+    FROM pieces GROUP BY device, sid, piece
+"""
+
+
 def stream_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rollups of 100 readings per device over the reading stream."""
     return _keyed(spark, data_dir, "stream_count_rollup", lambda s: SK.stream_count_rollup(s, 100, 100, 0.0))
