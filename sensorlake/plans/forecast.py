@@ -313,14 +313,18 @@ def trained_forecaster(spark: SparkSession, data_dir: str, **params):
             model = FC.train_forecaster(samples, **params)
             model._sensorlake_version = MODEL_VERSION
             held_out = samples.filter(F.col("split") != F.lit("train"))
-            metrics_rows = FC.regression_metrics(FC.score(held_out, model)).collect()
+            scored = FC.score(held_out, model).select("split", "label", "prediction").cache()
+            metrics_rows = FC.regression_metrics(scored).collect()
+            scored.unpersist()
         finally:
             samples.unpersist()
         metrics = {r["split"]: {"mae": r["mae"], "rmse": r["rmse"], "r2": r["r2"], "n": r["n"]} for r in metrics_rows}
         path = new_run_dir(spark, "forecaster")
         card = FC.save_with_card(model, path, devices, metrics, MODEL_VERSION)
-        loaded = FC.load_forecaster(spark, path)
-        _MODELS[key] = (path, loaded, card)
+        # The saved card is read back and checked; the fitted model in memory
+        # is the one just saved, so the trees are not read back here.
+        FC.check_card(FC.read_card(spark, path))
+        _MODELS[key] = (path, model, card)
         return _MODELS[key]
 
 
