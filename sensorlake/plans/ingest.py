@@ -273,33 +273,38 @@ CLEAN_READINGS_SQL = f"""
 def readings_ingest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the telemetry messages into the store and return the appended rows.
 
-    Decodes every payload; payloads that are not JSON objects or lack a time
-    or device go to a quarantine table.  The sequence and latency audit runs
-    over every decoded delivery before deduplication.  The earliest arrival
-    (``received_at_ms``, ``msg_id``) of each new key is appended to the
-    date-partitioned store; per-batch write statistics are written beside it."""
+    Payloads that are not JSON objects, or lack a time or device, go to a
+    quarantine table.  The sequence and latency audit runs over every decoded
+    delivery before deduplication.  The messages are then read as a stream
+    and stored through the checkpointed first-wins store: the earliest
+    arrival (``received_at_ms``, ``msg_id``) of each new key is appended to
+    the date-partitioned store, with write statistics per micro-batch, and a
+    stopped load resumes from its checkpoint without duplicates."""
     from ..operators import quality as Q
+    from ..streaming import common as SC
+    from ..streaming import ingest as SI
 
     run = new_run_dir(spark, "readings_ingest_store")
     messages = read_table(spark, data_dir, "sensor_messages")
     stored = read_table(spark, data_dir, "stored_readings")
     decoded = M.decode_readings(messages)
-    storable = F.col("ts").isNotNull() & F.col("device").isNotNull() & (F.col("device") != F.lit(""))
     undecodable = M.undecodable_messages(messages).select("msg_id", "payload", F.lit("not_an_object").alias("reason"))
-    keyless = decoded.filter(~storable).join(messages.select("msg_id", "payload"), "msg_id").select(
+    keyless = decoded.filter(~_storable()).join(messages.select("msg_id", "payload"), "msg_id").select(
         "msg_id", "payload", F.lit("no_key").alias("reason"))
     undecodable.unionByName(keyless).write.mode("overwrite").parquet(os.path.join(run, "quarantine"))
+    S.seq_integrity(S.seq_classify(decoded, ["received_at_ms", "msg_id"], id_col="msg_id")) \
+        .write.mode("overwrite").parquet(os.path.join(run, "sequence_audit"))
+    Q.transport_latency(decoded).write.mode("overwrite").parquet(os.path.join(run, "latency_audit"))
 
-    audit = S.seq_integrity(S.seq_classify(decoded, ["received_at_ms", "msg_id"], id_col="msg_id"))
-    latency = Q.transport_latency(decoded)
-    audit.write.mode("overwrite").parquet(os.path.join(run, "sequence_audit"))
-    latency.write.mode("overwrite").parquet(os.path.join(run, "latency_audit"))
-
-    good = decoded.filter(storable)
-    new_rows = ST.idempotent_append(good, stored, ["received_at_ms", "msg_id"])
+    stream = M.decode_readings(SC.table_stream(spark, data_dir, "sensor_messages")).filter(_storable())
     store_path = os.path.join(run, "store")
-    ST.append_to_store(new_rows, store_path)
-    return ST.read_store(spark, store_path).select(*READING_COLUMNS)
+    SI.stream_store(stream, stored, store_path, os.path.join(run, "write_stats"), os.path.join(run, "checkpoint"),
+                    ["received_at_ms", "msg_id"])
+    return SI.read_stream_store(spark, store_path).select(*READING_COLUMNS)
+
+
+def _storable():
+    return F.col("ts").isNotNull() & F.col("device").isNotNull() & (F.col("device") != F.lit(""))
 
 
 READINGS_INGEST_STORE_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +29,15 @@ def stream_decode_readings(messages: DataFrame, out_path: str, quarantine_path:
     run_to_end(q2)
 
 
-STORE_SCHEMA_EXTRA = ["date", "load_batch"]
-
-
 def _store_keys(spark: SparkSession, initial: DataFrame, store_path: str, before_batch: int) -> DataFrame:
     keys = initial.select(*ST.KEY, utc_date("ts").alias("date"))
-    if os.path.isdir(store_path) and any(n.startswith("date=") for n in os.listdir(store_path)):
-        written = (spark.read.parquet(store_path)
-                   .filter(F.col("load_batch") < F.lit(before_batch)).select(*ST.KEY, "date"))
-        keys = keys.unionByName(written)
-    return keys
+    try:
+        written = read_stream_store(spark, store_path)
+    except AnalysisException:
+        # Nothing stored yet: the first micro-batch checks the initial store only.
+        return keys
+    return keys.unionByName(
+        written.filter(F.col("load_batch") < F.lit(before_batch)).select(*ST.KEY, "date"))
 
 
 def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, initial: DataFrame, store_path: str,
