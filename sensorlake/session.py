@@ -45,10 +45,14 @@ def build_session(master: str = "local[*]", app_name: str = "sensorlake", shuffl
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; if the session has none, a new local
-    folder is made and registered as the checkpoint folder."""
+    Read from ``spark.checkpoint.dir``.  If the session has none and runs in
+    local mode, a new local folder is made and registered as the checkpoint
+    folder; on a cluster a machine-local folder would not be seen by the
+    executors, so the setting is required there."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on a file system shared by all executors")
         root = tempfile.mkdtemp(prefix="sensorlake-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
