@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import floor_div, round_half_up
 from ..schemas import MEASURES
-from .scans import add_blocks, block_row_number, block_running_sum, double_position, drop_blocks
+from .scans import (
+    add_blocks, block_previous, block_row_number, block_running_sum, double_position, drop_blocks,
+)
 
 
 def transport_latency(readings: DataFrame) -> DataFrame:
@@ -196,3 +198,61 @@ def threshold_calibration(readings: DataFrame, measure: str = "co",
         "device", "quantile", F.col("value").alias("candidate"),
         ((F.col("_total") - F.col("_at_or_below")) / F.col("_total")).alias("fire_share"),
     )
+
+
+def silence_gaps(readings: DataFrame, gap_s: float = 30.0, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per device: event-time silences between consecutive readings (ordered
+    by ``ts``, then ``arrival_id``) longer than ``gap_s`` seconds.
+
+    Returns the reading count, first and last event time, the number of
+    silences over the limit, the longest step between readings and the total
+    length of the silences, in seconds.  Repeated deliveries of one instant
+    give steps of zero.  The previous reading comes from a blocked ordered
+    scan, so a busy device is spread over many tasks."""
+    gap_us = int(round(gap_s * 1e6))
+    d = readings.filter(F.col("ts").isNotNull()).select("device", "arrival_id", "ts", F.unix_micros("ts").alias("_us"))
+    order = [F.col("_us"), F.col("arrival_id")]
+    d = add_blocks(d, ["device"], F.col("_us"), rows_per_block)
+    d = drop_blocks(block_previous(d, ["device"], order, "_us", "_prev_us"))
+    step = F.col("_us") - F.col("_prev_us")
+    over = step > F.lit(gap_us)
+    return d.groupBy("device").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_if(over).alias("silences"),
+        (F.max(step) / F.lit(1e6)).alias("longest_step_s"),
+        (F.coalesce(F.sum(F.when(over, step)), F.lit(0)) / F.lit(1e6)).alias("silent_s"),
+    )
+
+
+# Measured fields whose values decide whether two deliveries of one key agree.
+COPY_FIELDS = ["co", "humidity", "light", "lpg", "motion", "smoke", "temp"]
+
+
+def conflicting_copies(readings: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Per device: how the first-wins store treats repeated deliveries.
+
+    For every ``(ts, device)`` key the first delivery (smallest
+    ``arrival_id``) is stored.  Reported: delivered rows, distinct keys, keys
+    delivered more than once, extra copies, and the copies (and keys) whose
+    measured fields differ from the stored copy, which the store drops
+    silently.  Nulls compare equal to nulls.
+
+    Three aggregations, each partial before its shuffle: by key and content
+    (identical copies collapse at once), by key, then by device.  No join,
+    and no key's copies are gathered in one task."""
+    fields = fields or COPY_FIELDS
+    by_content = readings.filter(F.col("ts").isNotNull()).groupBy("device", "ts", *fields).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("arrival_id").alias("_first"))
+    by_key = by_content.groupBy("device", "ts").agg(
+        F.sum("_n").alias("_copies"), F.min_by("_n", "_first").alias("_agree"))
+    differing = F.col("_copies") - F.col("_agree")
+    return by_key.groupBy("device").agg(
+        F.sum("_copies").alias("delivered"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("_copies") > F.lit(1)).alias("repeated_keys"),
+        F.sum(F.col("_copies") - F.lit(1)).alias("extra_copies"),
+        F.count_if(differing > F.lit(0)).alias("conflicting_keys"),
+        F.sum(differing).alias("conflicting_copies"),
+    )

@@ -268,3 +268,43 @@ def forecast_error_report(alerts: DataFrame, events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
     )
+
+
+def event_emit_delay(events: DataFrame, window_s: float = 10.0) -> DataFrame:
+    """Per event type (null type included): how long after the moment it
+    describes each event was received.
+
+    The moment is the window end for rollup-shaped events and the reading
+    time for row events.  Reported: events with a moment, mean delay (2
+    decimals, halves up), max delay, and how many arrived more than one
+    window width after their moment, all in milliseconds."""
+    moment = F.coalesce(F.col("window_end"), F.round(F.col("ts") * F.lit(1000.0)).cast("long"))
+    delay = (F.col("received_at_ms") - moment).alias("_d")
+    d = events.select("event_type", delay).filter(F.col("_d").isNotNull())
+    return d.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        round_half_up(F.avg("_d"), 2).alias("mean_delay_ms"),
+        F.max("_d").alias("max_delay_ms"),
+        F.count_if(F.col("_d") > F.lit(int(round(window_s * 1000)))).alias("over_window"),
+    )
+
+
+def alert_outcomes(alerts: DataFrame) -> DataFrame:
+    """Per event type and in total: how many alerts carried a forecast and
+    why the others did not (history buffer not full, or scoring failed).
+
+    ``is_total`` marks the overall row, so a null event type stays its own
+    group."""
+    no_forecast = ~F.coalesce(F.col("forecast_available"), F.lit(False))
+    not_full = no_forecast & F.coalesce(F.col("message").contains("buffer not full yet"), F.lit(False))
+    grouped = alerts.rollup("event_type").agg(
+        F.grouping_id().alias("_g"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(~no_forecast).alias("with_forecast"),
+        F.count_if(not_full).alias("buffer_not_full"),
+        F.count_if(no_forecast & ~not_full).alias("unavailable"),
+    )
+    return grouped.select(
+        "event_type", (F.col("_g") == F.lit(1)).alias("is_total"), "alerts", "with_forecast", "buffer_not_full",
+        "unavailable", (F.col("with_forecast") / F.col("alerts")).alias("forecast_share"),
+    )

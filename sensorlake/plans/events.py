@@ -295,3 +295,39 @@ FORECAST_ERROR_REPORT_SQL = f"""
     SELECT device, count(*) AS n, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, avg(e) AS bias
     FROM p GROUP BY device
 """
+
+
+def event_emit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from the moment an event describes to its receipt, per event type."""
+    return RP.event_emit_delay(decoded_events(spark, data_dir), 10.0)
+
+
+EVENT_EMIT_DELAY_SQL = f"""
+    SELECT event_type, count(*) AS events, floor(avg(d) * 100 + 0.5) / 100 AS mean_delay_ms,
+           max(d) AS max_delay_ms, count(*) FILTER (WHERE d > 10000) AS over_window
+    FROM (SELECT event_type, received_at_ms - coalesce(window_end, round(ts * 1000)::BIGINT) AS d FROM {_EV})
+    WHERE d IS NOT NULL GROUP BY event_type
+"""
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts with a forecast and the reasons for those without, per event type and in total."""
+    return RP.alert_outcomes(_alerts(spark, data_dir))
+
+
+_ALERT_OUTCOME_COLUMNS = """
+    count(*) AS alerts, count(*) FILTER (WHERE fa) AS with_forecast,
+    count(*) FILTER (WHERE nf) AS buffer_not_full, count(*) FILTER (WHERE NOT fa AND NOT nf) AS unavailable,
+    (count(*) FILTER (WHERE fa)) / count(*) AS forecast_share
+"""
+
+ALERT_OUTCOMES_SQL = f"""
+    WITH a AS (
+        SELECT event_type, coalesce(forecast_available, false) AS fa,
+               NOT coalesce(forecast_available, false)
+                   AND coalesce(contains(message, 'buffer not full yet'), false) AS nf
+        FROM alert_log
+    )
+    SELECT event_type, false AS is_total, {_ALERT_OUTCOME_COLUMNS} FROM a GROUP BY event_type
+    UNION ALL SELECT NULL, true, {_ALERT_OUTCOME_COLUMNS} FROM a
+"""

@@ -212,3 +212,48 @@ DEVICE_ONE_HOT_SQL = """
            CASE WHEN base_device = (SELECT base_device FROM p WHERE i = 2) THEN 1.0 ELSE 0.0 END AS dev_2
     FROM d
 """
+
+
+def silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences longer than 30 s between each device's consecutive readings."""
+    return Q.silence_gaps(_readings(spark, data_dir), 30.0)
+
+
+SILENCE_GAPS_SQL = """
+    WITH s AS (
+        SELECT device, ts,
+               epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY device ORDER BY ts, arrival_id) AS step
+        FROM readings WHERE ts IS NOT NULL
+    )
+    SELECT device, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,
+           count(*) FILTER (WHERE step > 30000000) AS silences,
+           max(step) / 1e6 AS longest_step_s,
+           coalesce(sum(step) FILTER (WHERE step > 30000000), 0) / 1e6 AS silent_s
+    FROM s GROUP BY device
+"""
+
+
+def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated deliveries per device and the copies the store drops although they differ."""
+    return Q.conflicting_copies(_readings(spark, data_dir))
+
+
+CONFLICTING_COPIES_SQL = """
+    WITH r AS (
+        SELECT *, row_number() OVER (PARTITION BY device, ts ORDER BY arrival_id) AS rn
+        FROM readings WHERE ts IS NOT NULL
+    ), x AS (
+        SELECT r.device, r.ts,
+               (r.co IS DISTINCT FROM f.co OR r.humidity IS DISTINCT FROM f.humidity
+                OR r.light IS DISTINCT FROM f.light OR r.lpg IS DISTINCT FROM f.lpg
+                OR r.motion IS DISTINCT FROM f.motion OR r.smoke IS DISTINCT FROM f.smoke
+                OR r.temp IS DISTINCT FROM f.temp) AS differs
+        FROM r JOIN (SELECT * FROM r WHERE rn = 1) f ON r.device = f.device AND r.ts = f.ts
+    ), k AS (
+        SELECT device, ts, count(*) AS copies, count(*) FILTER (WHERE differs) AS diff FROM x GROUP BY device, ts
+    )
+    SELECT device, sum(copies)::BIGINT AS delivered, count(*) AS keys,
+           count(*) FILTER (WHERE copies > 1) AS repeated_keys, sum(copies - 1)::BIGINT AS extra_copies,
+           count(*) FILTER (WHERE diff > 0) AS conflicting_keys, sum(diff)::BIGINT AS conflicting_copies
+    FROM k GROUP BY device
+"""

@@ -24,6 +24,8 @@ CASES = [
     (E.alert_latency, E.ALERT_LATENCY_SQL),
     (E.actual_vs_forecast, E.ACTUAL_VS_FORECAST_SQL),
     (E.forecast_error_report, E.FORECAST_ERROR_REPORT_SQL),
+    (E.event_emit_delay, E.EVENT_EMIT_DELAY_SQL),
+    (E.alert_outcomes, E.ALERT_OUTCOMES_SQL),
 ]
 
 

@@ -29,6 +29,8 @@ CASES = [
     (Q.threshold_calibration, Q.THRESHOLD_CALIBRATION_SQL),
     (Q.device_labels, Q.DEVICE_LABELS_SQL),
     (Q.device_one_hot, Q.DEVICE_ONE_HOT_SQL),
+    (Q.silence_gaps, Q.SILENCE_GAPS_SQL),
+    (Q.conflicting_copies, Q.CONFLICTING_COPIES_SQL),
 ]
 
 

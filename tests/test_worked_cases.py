@@ -252,3 +252,89 @@ def test_lag_feature_vector(spark):
     assert (r.dev_0, r.dev_1, r.dev_2) == (0.0, 1.0, 0.0)
     assert tuple(got[2])[1:] == tuple(r)[1:]
     assert (got[4].dev_0, got[4].dev_1, got[4].dev_2) == (0.0, 0.0, 0.0)
+
+
+@pytest.mark.parametrize("rows_per_block", [1_000_000, 1])
+def test_silence_gaps(spark, rows_per_block):
+    rows = [
+        (1, ts(0), "d", 0.0, 50.0, True, 0.0, False, 0.0, 20.0, 1, None, None),
+        (2, ts(40), "d", 0.0, 50.0, True, 0.0, False, 0.0, 20.0, 2, None, None),
+        # A repeated delivery of t = 40 arriving later: a step of zero.
+        (7, ts(40), "d", 0.0, 50.0, True, 0.0, False, 0.0, 21.0, 2, None, None),
+        # Arrives out of order but sorts by event time.
+        (9, ts(20), "d", None, None, None, None, None, None, None, None, None, None),
+        (3, ts(70), "d", 0.0, 50.0, True, 0.0, False, 0.0, 20.0, 3, None, None),
+        # Exactly the limit is not a silence.
+        (4, ts(100), "d", 0.0, 50.0, True, 0.0, False, 0.0, 20.0, 4, None, None),
+        (5, ts(5), "e", 0.0, 50.0, True, 0.0, False, 0.0, 20.0, 1, None, None),
+    ]
+    out = {r.device: r for r in Q.silence_gaps(spark.createDataFrame(rows, READING_DDL), 30.0, rows_per_block).collect()}
+    d = out["d"]
+    assert (d.readings, d.silences) == (6, 0)
+    assert d.longest_step_s == 30.0 and d.silent_s == 0.0
+    e = out["e"]
+    assert (e.readings, e.silences, e.longest_step_s, e.silent_s) == (1, 0, None, 0.0)
+    wide = {r.device: r for r in Q.silence_gaps(spark.createDataFrame(rows, READING_DDL), 25.0, rows_per_block).collect()}
+    assert (wide["d"].silences, wide["d"].silent_s) == (2, 60.0)
+
+
+def test_conflicting_copies(spark):
+    rows = [
+        (1, ts(0), "d", 0.01, 50.0, True, 0.1, False, 0.2, 20.0, 1, None, None),
+        # Same key, same values: a plain repeat.
+        (5, ts(0), "d", 0.01, 50.0, True, 0.1, False, 0.2, 20.0, 1, None, None),
+        # Same key, another temperature: dropped although it differs.
+        (6, ts(0), "d", 0.01, 50.0, True, 0.1, False, 0.2, 21.0, 1, None, None),
+        # A key whose first copy has a null measure; the later copy equals it.
+        (2, ts(1), "d", None, 50.0, True, 0.1, False, 0.2, 20.0, 2, None, None),
+        (8, ts(1), "d", None, 50.0, True, 0.1, False, 0.2, 20.0, 2, None, None),
+        # The later copy fills the null: it differs from the stored copy.
+        (3, ts(2), "d", 0.01, None, True, 0.1, False, 0.2, 20.0, 3, None, None),
+        (9, ts(2), "d", 0.01, 50.0, True, 0.1, False, 0.2, 20.0, 3, None, None),
+        # The first arrival wins even when it comes later in the table.
+        (12, ts(3), "d", 0.01, 50.0, True, 0.1, False, 0.2, 30.0, 4, None, None),
+        (4, ts(3), "d", 0.01, 50.0, True, 0.1, False, 0.2, 31.0, 4, None, None),
+        (11, ts(3), "d", 0.01, 50.0, True, 0.1, False, 0.2, 31.0, 4, None, None),
+        (10, ts(0), "e", 0.01, 50.0, True, 0.1, False, 0.2, 20.0, 1, None, None),
+    ]
+    out = {r.device: r for r in Q.conflicting_copies(spark.createDataFrame(rows, READING_DDL)).collect()}
+    d = out["d"]
+    assert (d.delivered, d.keys, d.repeated_keys, d.extra_copies) == (10, 4, 4, 6)
+    assert (d.conflicting_keys, d.conflicting_copies) == (3, 3)
+    e = out["e"]
+    assert (e.delivered, e.keys, e.repeated_keys, e.extra_copies, e.conflicting_keys, e.conflicting_copies) == (
+        1, 1, 0, 0, 0, 0)
+
+
+def test_event_emit_delay_and_alert_outcomes(spark):
+    events = spark.createDataFrame(
+        [
+            (1, 100_000 + 2_500, "WINDOW_METRICS", 90_000, 100_000, None),
+            (2, 100_000 + 12_000, "WINDOW_METRICS", 90_000, 100_000, None),
+            (3, 50_700, "HIGH_CO", None, None, 50.2),
+            (4, 60_000, None, None, None, None),
+        ],
+        "msg_id BIGINT, received_at_ms BIGINT, event_type STRING, window_start BIGINT, window_end BIGINT, ts DOUBLE",
+    )
+    out = {r.event_type: r for r in RP.event_emit_delay(events, 10.0).collect()}
+    assert (out["WINDOW_METRICS"].events, out["WINDOW_METRICS"].mean_delay_ms) == (2, 7250.0)
+    assert (out["WINDOW_METRICS"].max_delay_ms, out["WINDOW_METRICS"].over_window) == (12_000, 1)
+    assert (out["HIGH_CO"].events, out["HIGH_CO"].max_delay_ms) == (1, 500)
+    # An event with neither a window nor a reading time has no delay.
+    assert None not in out
+    alerts = spark.createDataFrame(
+        [
+            ("HIGH_CO", True, "x | model=next 25.0°C | pre-emptive"),
+            ("HIGH_CO", False, "x | model=unavailable (buffer not full yet)"),
+            ("HIGH_CO", False, "x | model=unavailable (prediction unavailable)"),
+            (None, None, "x | model=unavailable (buffer not full yet)"),
+        ],
+        "event_type STRING, forecast_available BOOLEAN, message STRING",
+    )
+    rows = {(r.event_type, r.is_total): r for r in RP.alert_outcomes(alerts).collect()}
+    co = rows[("HIGH_CO", False)]
+    assert (co.alerts, co.with_forecast, co.buffer_not_full, co.unavailable) == (3, 1, 1, 1)
+    assert rows[(None, False)].buffer_not_full == 1
+    total = rows[(None, True)]
+    assert (total.alerts, total.with_forecast, total.buffer_not_full, total.unavailable) == (4, 1, 2, 1)
+    assert total.forecast_share == 0.25
