@@ -299,6 +299,11 @@ _MODELS: dict[tuple[str, str], tuple[str, object, dict]] = {}
 _LOCK = threading.Lock()
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def trained_forecaster(spark: SparkSession, data_dir: str, **params):
     """Train (once per session and data folder), evaluate, save with card and
     return ``(path, model, card)``.  A saved model is reloaded through the
@@ -308,7 +313,13 @@ def trained_forecaster(spark: SparkSession, data_dir: str, **params):
         if key in _MODELS:
             return _MODELS[key]
         devices = _devices(spark, data_dir)
-        samples = split_samples(spark, data_dir).cache()
+        path = new_run_dir(spark, "forecaster")
+        # The windows and the split samples are written beside the model: the
+        # replay lines are parsed once, and the fit and its evaluation read a
+        # stored table instead of re-deriving it from the lines.
+        windows = _written(training_windows_frame(spark, data_dir), os.path.join(path, "training_windows"))
+        samples = _written(FT.chrono_split(FT.training_samples(windows, devices, 4), 0.70, 0.15),
+                           os.path.join(path, "samples")).cache()
         try:
             model = FC.train_forecaster(samples, **params)
             model._sensorlake_version = MODEL_VERSION
@@ -319,7 +330,6 @@ def trained_forecaster(spark: SparkSession, data_dir: str, **params):
         finally:
             samples.unpersist()
         metrics = {r["split"]: {"mae": r["mae"], "rmse": r["rmse"], "r2": r["r2"], "n": r["n"]} for r in metrics_rows}
-        path = new_run_dir(spark, "forecaster")
         card = FC.save_with_card(model, path, devices, metrics, MODEL_VERSION)
         # The saved card is read back and checked; the fitted model in memory
         # is the one just saved, so the trees are not read back here.
@@ -330,8 +340,8 @@ def trained_forecaster(spark: SparkSession, data_dir: str, **params):
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained forest's predictions on the validation and test samples."""
-    _, model, _ = trained_forecaster(spark, data_dir)
-    held_out = split_samples(spark, data_dir).filter(F.col("split") != F.lit("train"))
+    path, model, _ = trained_forecaster(spark, data_dir)
+    held_out = spark.read.parquet(os.path.join(path, "samples")).filter(F.col("split") != F.lit("train"))
     return FC.score(held_out, model).select("device", "target_start", "split", "label", "prediction")
 
 
