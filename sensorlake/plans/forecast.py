@@ -26,7 +26,7 @@ from ..sources.tables import read_table
 from .ingest import _CSV_PARSED, DECODED_EVENTS, clean_readings_frame, csv_readings
 
 MODEL_VERSION = "rf-1"
-STAND_IN = FC.TrendForecaster(4)
+TREND = FC.TrendForecaster(4)
 
 
 def _devices(spark: SparkSession, data_dir: str) -> list[str]:
@@ -207,13 +207,21 @@ CHRONO_SPLIT_SQL = f"SELECT device, target_start, split FROM ({_SPLIT})"
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test metrics of the trained forest, from its held-out
+    samples."""
+    path, model, _ = trained_forecaster(spark, data_dir)
+    held_out = spark.read.parquet(os.path.join(path, "samples")).filter(F.col("split") != F.lit("train"))
+    return FC.regression_metrics(FC.score(held_out, model))
+
+
+def trend_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test metrics of the closed-form trend forecaster, the
-    baseline any trained model is compared with."""
+    baseline a trained model is compared with."""
     held_out = split_samples(spark, data_dir).filter(F.col("split") != F.lit("train"))
-    return FC.regression_metrics(FC.score(held_out, STAND_IN))
+    return FC.regression_metrics(FC.score(held_out, TREND))
 
 
-REGRESSION_METRICS_SQL = f"""
+TREND_REGRESSION_METRICS_SQL = f"""
     WITH s AS (SELECT split, label, t3 + temp_trend / 3.0 AS prediction FROM ({_SPLIT})
                WHERE split <> 'train' AND label IS NOT NULL AND NOT isnan(label)
                  AND t3 + temp_trend / 3.0 IS NOT NULL AND NOT isnan(t3 + temp_trend / 3.0)),
@@ -247,17 +255,15 @@ VALIDATE_REQUESTS_SQL = """
 """
 
 
-def _stand_in_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AL.predictive_alerts(FT.asof_history(_events(spark, data_dir), 4), _devices(spark, data_dir), STAND_IN, 4,
-                                STAND_IN.version)
-
-
-def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert text of every detection, forecast by the closed-form trend model."""
-    return _stand_in_alerts(spark, data_dir).select("msg_id", "message")
+def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per detection, forecast by the closed-form trend model.  The
+    same plan as ``predictive_alerts`` with a forecaster whose values are
+    fixed, so its whole data flow can be stated in SQL."""
+    return AL.predictive_alerts(FT.asof_history(_events(spark, data_dir), 4), _devices(spark, data_dir), TREND, 4,
+                                TREND.version)
 
 
-_STAND_IN_ALERTS = f"""
+TREND_ALERTS_SQL = f"""
     WITH a AS ({_ASOF}),
     f AS (
         SELECT *, len(history) = 4 AS ready,
@@ -282,16 +288,24 @@ _STAND_IN_ALERTS = f"""
     FROM f
 """
 
-ALERT_MESSAGE_SQL = f"SELECT msg_id, message FROM ({_STAND_IN_ALERTS})"
 
 
-def predictive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per detection, forecast by the closed-form trend model; the
-    same plan runs with the trained forest in ``event_alerts_job``."""
-    return _stand_in_alerts(spark, data_dir)
+def forest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per detection with the trained forest's forecast."""
+    _, model, card = trained_forecaster(spark, data_dir)
+    return AL.predictive_alerts(FT.asof_history(_events(spark, data_dir), 4), _devices(spark, data_dir), model, 4,
+                                card["version"])
+
+
+def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert text of every detection, with the trained forest's forecast."""
+    return forest_alerts(spark, data_dir).select("msg_id", "message")
 
 
-PREDICTIVE_ALERTS_SQL = _STAND_IN_ALERTS
+def predictive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per detection: a forecast when the history is full and
+    scoring succeeds, otherwise the reason there is none."""
+    return forest_alerts(spark, data_dir)
 
 
 # Trained forests of this process, by session and data folder.

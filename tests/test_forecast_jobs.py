@@ -12,10 +12,9 @@ CASES = [
     (P.training_windows, P.TRAINING_WINDOWS_SQL),
     (P.training_samples, P.TRAINING_SAMPLES_SQL),
     (P.chrono_split, P.CHRONO_SPLIT_SQL),
-    (P.regression_metrics, P.REGRESSION_METRICS_SQL),
+    (P.trend_regression_metrics, P.TREND_REGRESSION_METRICS_SQL),
     (P.validate_requests, P.VALIDATE_REQUESTS_SQL),
-    (P.alert_message, P.ALERT_MESSAGE_SQL),
-    (P.predictive_alerts, P.PREDICTIVE_ALERTS_SQL),
+    (P.trend_alerts, P.TREND_ALERTS_SQL),
 ]
 
 

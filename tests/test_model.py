@@ -60,3 +60,39 @@ def test_unscorable_rows_are_kept(spark, trained):
     outcomes = {r.forecast_available for r in alerts.select("forecast_available").distinct().collect()}
     assert outcomes == {True, False}
     assert alerts.filter(F.col("forecast_available") != F.col("model_version").isNotNull()).count() == 0
+
+
+def test_forest_alerts_follow_the_trend_data_flow(spark, trained):
+    data = sf_dir("sf0.01")
+    keys = ["msg_id", "ts", "device", "event_type", "actual_avg_temp", "forecast_available", "window_start",
+            "window_end", "decision_time_ms"]
+    forest = {r.msg_id: r for r in P.predictive_alerts(spark, data).collect()}
+    trend = {r.msg_id: r for r in P.trend_alerts(spark, data).collect()}
+    assert forest.keys() == trend.keys()
+    for msg_id, f in forest.items():
+        t = trend[msg_id]
+        assert [f[k] for k in keys] == [t[k] for k in keys]
+        assert (f.forecast_next_avg_temp is not None) == f.forecast_available
+        assert f.model_version == ("rf-1" if f.forecast_available else None)
+        assert f.message.split(" | model=")[0] == t.message.split(" | model=")[0]
+        assert f.message.endswith("pre-emptive") == f.forecast_available
+    texts = {r.msg_id: r.message for r in P.alert_message(spark, data).collect()}
+    assert texts == {k: v.message for k, v in forest.items()}
+
+
+def test_forest_metrics_match_the_card_and_a_direct_computation(spark, trained):
+    _, model, card = trained
+    data = sf_dir("sf0.01")
+    metrics = {r.split: r for r in P.regression_metrics(spark, data).collect()}
+    assert set(metrics) == {"validation", "test"}
+    for split, m in metrics.items():
+        assert (m.mae, m.rmse, m.r2, m.n) == tuple(card["metrics"][split][k] for k in ("mae", "rmse", "r2", "n"))
+    scored = FC.score(P.split_samples(spark, data).filter("split <> 'train'"), model) \
+        .select("split", "label", "prediction").toPandas().dropna()
+    for split, g in scored.groupby("split"):
+        err = g.label - g.prediction
+        r2 = 1 - (err ** 2).sum() / ((g.label - g.label.mean()) ** 2).sum()
+        assert metrics[split].n == len(g)
+        assert abs(metrics[split].mae - err.abs().mean()) < 1e-4
+        assert abs(metrics[split].rmse - (err ** 2).mean() ** 0.5) < 1e-4
+        assert abs(metrics[split].r2 - r2) < 1e-4
