@@ -55,12 +55,16 @@ def idempotent_append(rows: DataFrame, store: DataFrame, order_cols: list[str] |
 
 def append_to_store(new_rows: DataFrame, store_path: str) -> None:
     """Append rows to the store folder, partitioned by UTC event date and
-    sorted by time within each file, which serves time-range reads."""
+    sorted by device and time within each file, which serves range reads.
+
+    Rows are range-partitioned on ``(date, device, ts)``: every task writes a
+    contiguous slice of that order, so files do not overlap, and a busy
+    device or a whole day is cut over many tasks instead of landing in one."""
     (
         new_rows.select(*READING_COLUMNS)
         .withColumn("date", utc_date("ts"))
-        .repartition("date")
-        .sortWithinPartitions("device", "ts")
+        .repartitionByRange("date", "device", "ts")
+        .sortWithinPartitions("date", "device", "ts")
         .write.mode("append")
         .partitionBy("date")
         .parquet(store_path)

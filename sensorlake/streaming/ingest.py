@@ -29,15 +29,24 @@ def stream_decode_readings(messages: DataFrame, out_path: str, quarantine_path:
     run_to_end(q2)
 
 
-def _store_keys(spark: SparkSession, initial: DataFrame, store_path: str, before_batch: int) -> DataFrame:
-    keys = initial.select(*ST.KEY, utc_date("ts").alias("date"))
+def _store_keys(spark: SparkSession, initial: DataFrame, store_path: str, before_batch: int,
+                dates: list) -> DataFrame:
+    """Stored keys on the given dates: the initial store's and those written
+    by earlier micro-batches.  The date filter prunes the stream's
+    date-partitioned output (and a date-partitioned initial store) to the
+    partitions the batch can collide with."""
+    on_dates = F.col("date").isin(dates)
+    if "date" in initial.columns:
+        keys = initial.filter(on_dates).select(*ST.KEY, "date")
+    else:
+        keys = initial.select(*ST.KEY, utc_date("ts").alias("date")).filter(on_dates)
     try:
         written = read_stream_store(spark, store_path)
     except AnalysisException:
         # Nothing stored yet: the first micro-batch checks the initial store only.
         return keys
     return keys.unionByName(
-        written.filter(F.col("load_batch") < F.lit(before_batch)).select(*ST.KEY, "date"))
+        written.filter(on_dates & (F.col("load_batch") < F.lit(before_batch))).select(*ST.KEY, "date"))
 
 
 def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, initial: DataFrame, store_path: str,
@@ -48,15 +57,19 @@ def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, initial: D
     earlier batches wrote.  The batch writes only its own partitions
     (``date``, ``load_batch``) with dynamic overwrite, so a batch replayed
     after a failure rewrites the same rows instead of adding copies."""
+    batch = batch.persist()
     received = batch.count()
     winners = ST.first_wins(batch, order_cols).withColumn("date", utc_date("ts"))
-    keys = _store_keys(spark, initial, store_path, batch_id)
+    # The event dates of one micro-batch: a few calendar days at most.
+    dates = [r[0] for r in winners.select("date").distinct().collect()]
+    keys = _store_keys(spark, initial, store_path, batch_id, dates)
     new_rows = winners.join(keys, on=["date", *ST.KEY], how="left_anti").cache()
     stored = new_rows.count()
     (new_rows.select(*READING_COLUMNS, "date").withColumn("load_batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "load_batch").parquet(store_path))
     new_rows.unpersist()
+    batch.unpersist()
     spark.createDataFrame(
         [(int(batch_id), int(received), int(stored), int(received - stored))],
         "batch_no BIGINT, received BIGINT, stored BIGINT, conflicts BIGINT",
