@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..config import LAG_WINDOWS, ROWS_PER_BLOCK, WINDOW_METRICS
 from ..functions.devices import base_device, one_hot_columns
 from ..schemas import HISTORY, HISTORY_ELEMENT
+from .joins import join_summary
 from .scans import add_blocks, block_row_number, block_running_sum, drop_blocks
 
 HISTORY_FIELDS = [f.name for f in HISTORY_ELEMENT.fields]
@@ -185,4 +186,4 @@ def chrono_split(samples: DataFrame, train: float = 0.70, val: float = 0.15,
         .when(r < F.floor(n * F.lit(val_end)), F.lit("validation"))
         .otherwise(F.lit("test"))
     )
-    return d.join(sizes, "device").withColumn("split", split).drop("_r", "_size")
+    return join_summary(d, sizes, ["device"], name="split_sizes").withColumn("split", split).drop("_r", "_size")

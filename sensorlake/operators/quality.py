@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import floor_div, round_half_up
 from ..schemas import MEASURES
+from .joins import join_summary
 from .scans import (
     add_blocks, block_previous, block_row_number, block_running_sum, double_position, drop_blocks,
 )
@@ -86,7 +87,8 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, quantiles: l
     Values are ranked per group with the blocked ordered scan, the ranks
     needed by each quantile are computed from the group sizes, and only the
     rows at those ranks are joined out (on ``(group, rank)``, a key that spreads
-    evenly).  Returns the keys and one column ``q_<i>`` per quantile."""
+    evenly, or with the wanted ranks broadcast when there are few enough
+    groups).  Returns the keys and one column ``q_<i>`` per quantile."""
     v = values.filter(F.col(value).isNotNull())
     ranked = add_blocks(v, keys, double_position(F.col(value)), rows_per_block)
     ranked = drop_blocks(block_row_number(ranked, keys, [F.col(value)], "_r"))
@@ -101,7 +103,9 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, quantiles: l
         targets.append(F.struct(F.lit(i).alias("_qi"), (hi + 1).alias("_r"), F.lit("hi").alias("_side"),
                                 (pos - lo).alias("_frac")))
     wanted = sizes.select(*keys, F.inline(F.array(*targets)))
-    picked = ranked.select(*keys, "_r", value).join(wanted, on=[*keys, "_r"])
+    # Only the rows at the wanted ranks are kept: with the wanted ranks
+    # broadcast this is a filter on the ranked rows where they lie.
+    picked = join_summary(ranked.select(*keys, "_r", value), wanted, [*keys, "_r"], name="quantile_ranks")
     per_q = picked.groupBy(*keys, "_qi").agg(
         F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_lo"),
         F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_hi"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..config import LAG_WINDOWS, ROWS_PER_BLOCK, SNAPSHOT_CAPACITY, WINDOW_METRICS
 from ..functions.numeric import round_half_up, utc_clock
+from .joins import join_summary
 from .quality import exact_quantiles
 from .scans import add_blocks, block_previous, drop_blocks
 
@@ -251,7 +252,7 @@ def actual_vs_forecast(events: DataFrame, alerts: DataFrame, span_ms: int = 480_
     fc = fc.groupBy("device", "t_ms").agg(F.max_by("forecast_next_avg_temp", "alert_id").alias("forecast"))
     merged = actual.join(fc, ["device", "t_ms"], "full")
     latest = merged.groupBy("device").agg(F.max("t_ms").alias("_max_t"))
-    return merged.join(latest, "device").filter(F.col("t_ms") >= F.col("_max_t") - F.lit(span_ms)).select(
+    return join_summary(merged, latest, ["device"], name="latest_points").filter(F.col("t_ms") >= F.col("_max_t") - F.lit(span_ms)).select(
         "device", "t_ms", "actual", "forecast")
 
 

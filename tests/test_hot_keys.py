@@ -3,6 +3,9 @@
 Every ordered scan is run with a tiny row budget, so that every device is
 "hot" and cut into many blocks, and compared with the unsplit plan."""
 
+import contextlib
+import io
+
 import pytest
 
 from helpers import assert_same_spark, sf_dir
@@ -57,3 +60,24 @@ def test_blocked_equals_unsplit(spark, readings, events, name):
 def test_stamp_sequence_blocked(spark):
     parsed = I.csv_readings(spark, sf_dir("odd"))
     assert_same_spark(S.stamp_sequence(parsed, rows_per_block=SMALL), S.stamp_sequence(parsed, rows_per_block=BIG))
+
+
+@pytest.mark.parametrize("max_rows", [0, 1_000_000])
+def test_join_summary_broadcasts_only_within_the_bound(spark, max_rows):
+    from sensorlake.operators.joins import join_summary
+
+    rows = spark.createDataFrame([(d, i) for d in ("a", "b", "c") for i in range(5)] + [("z", 9)], "device STRING, i INT")
+    sizes = rows.filter("device <> 'z'").groupBy("device").count()
+    # Spark's own size-based broadcast is turned off, so the plan shows the
+    # choice made here.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = join_summary(rows, sizes, ["device"], max_rows=max_rows)
+        assert sorted(out.collect()) == sorted(rows.join(sizes, "device").collect())
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            out.explain()
+        plan = buf.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("Broadcast" in plan) == (max_rows > 0)
