@@ -206,22 +206,23 @@ _SPLIT = f"""
 CHRONO_SPLIT_SQL = f"SELECT device, target_start, split FROM ({_SPLIT})"
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test metrics of the trained forest, from its held-out
-    samples."""
+    samples (the figures on its model card)."""
     path, model, _ = trained_forecaster(spark, data_dir)
     held_out = spark.read.parquet(os.path.join(path, "samples")).filter(F.col("split") != F.lit("train"))
     return FC.regression_metrics(FC.score(held_out, model))
 
 
-def trend_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test metrics of the closed-form trend forecaster, the
-    baseline a trained model is compared with."""
+    baseline a trained model is compared with; the metric code is the one
+    that scores the forest (``forest_regression_metrics``)."""
     held_out = split_samples(spark, data_dir).filter(F.col("split") != F.lit("train"))
     return FC.regression_metrics(FC.score(held_out, TREND))
 
 
-TREND_REGRESSION_METRICS_SQL = f"""
+REGRESSION_METRICS_SQL = f"""
     WITH s AS (SELECT split, label, t3 + temp_trend / 3.0 AS prediction FROM ({_SPLIT})
                WHERE split <> 'train' AND label IS NOT NULL AND NOT isnan(label)
                  AND t3 + temp_trend / 3.0 IS NOT NULL AND NOT isnan(t3 + temp_trend / 3.0)),
@@ -298,8 +299,12 @@ def forest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert text of every detection, with the trained forest's forecast."""
-    return forest_alerts(spark, data_dir).select("msg_id", "message")
+    """Alert text of every detection, with the closed-form trend forecast;
+    ``predictive_alerts`` composes the same text with the forest's."""
+    return trend_alerts(spark, data_dir).select("msg_id", "message")
+
+
+ALERT_MESSAGE_SQL = f"SELECT msg_id, message FROM ({TREND_ALERTS_SQL})"
 
 
 def predictive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

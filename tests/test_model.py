@@ -76,14 +76,12 @@ def test_forest_alerts_follow_the_trend_data_flow(spark, trained):
         assert f.model_version == ("rf-1" if f.forecast_available else None)
         assert f.message.split(" | model=")[0] == t.message.split(" | model=")[0]
         assert f.message.endswith("pre-emptive") == f.forecast_available
-    texts = {r.msg_id: r.message for r in P.alert_message(spark, data).collect()}
-    assert texts == {k: v.message for k, v in forest.items()}
 
 
 def test_forest_metrics_match_the_card_and_a_direct_computation(spark, trained):
     _, model, card = trained
     data = sf_dir("sf0.01")
-    metrics = {r.split: r for r in P.regression_metrics(spark, data).collect()}
+    metrics = {r.split: r for r in P.forest_regression_metrics(spark, data).collect()}
     assert set(metrics) == {"validation", "test"}
     for split, m in metrics.items():
         assert (m.mae, m.rmse, m.r2, m.n) == tuple(card["metrics"][split][k] for k in ("mae", "rmse", "r2", "n"))
