@@ -87,6 +87,18 @@ def test_rules_restart(spark, landed):
     assert_same_spark(spark.read.parquet(out), R.rule_events(readings.drop("_end"), W.WindowSpec("tumbling", 10.0)))
 
 
+def test_hopping_rules_restart(spark, landed):
+    readings, chunks, schema, marker = landed
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
+
+    def build(stream):
+        return SR.stream_rule_events(stream, DELAY, "hopping", 10.0, 5.0)
+
+    out = _run(spark, chunks, schema, marker, build, _file_sink, True)
+    expected = R.rule_events(readings.drop("_end"), W.WindowSpec("hopping", 10.0, 5.0))
+    assert_same_spark(spark.read.parquet(out), expected)
+
+
 @pytest.mark.parametrize("kind", ["sliding", "session", "count"])
 def test_keyed_windows_restart(spark, landed, kind):
     readings, chunks, schema, marker = landed
