@@ -84,20 +84,27 @@ def rollup_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.rollup_sliding(_readings(spark, data_dir), 10.0, 0.0)
 
 
-SLIDING_ROLLUPS_SQL = """
+def sliding_rollups_sql(size_s: float, delay_s: float = 0.0) -> str:
+    """The sliding rollup as a range-framed SQL window over
+    ``[ts - size, ts + delay]``."""
+    size_us, delay_us = int(round(size_s * 1e6)), int(round(delay_s * 1e6))
+    return f"""
     SELECT arrival_id, device,
            avg(temp) OVER w AS avg_temp, max(temp) OVER w AS max_temp, min(temp) OVER w AS min_temp,
            avg(humidity) OVER w AS avg_humidity, avg(co) OVER w AS avg_co, avg(lpg) OVER w AS avg_lpg,
            avg(smoke) OVER w AS avg_smoke, count(*) OVER w AS sample_count,
-           (epoch_us(ts) - 10000000) // 1000 AS window_start,
-           epoch_us(ts) // 1000 AS window_end,
+           (epoch_us(ts) - {size_us}) // 1000 AS window_start,
+           (epoch_us(ts) + {delay_us}) // 1000 AS window_end,
            'WINDOW_METRICS' AS event_type
     FROM readings
     WINDOW w AS (PARTITION BY device ORDER BY epoch_us(ts)
-                 RANGE BETWEEN 10000000 PRECEDING AND CURRENT ROW)
+                 RANGE BETWEEN {size_us} PRECEDING AND {delay_us} FOLLOWING)
 """
 
 
+SLIDING_ROLLUPS_SQL = sliding_rollups_sql(10.0, 0.0)
+
+
 def rollup_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split by more than 5 s of silence, per device."""
     return W.rollup_session(_readings(spark, data_dir), 5.0, None)

@@ -25,3 +25,14 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     data = sf_dir(scale)
     assert_same_rows(job(spark, data), duckdb_frame(sql, data), tol=1e-9)
+
+
+@pytest.mark.parametrize("rows_per_block", [10_000_000, 50])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sliding_with_delay_matches_sql(spark, scale, rows_per_block):
+    from sensorlake.operators import windows as W
+    from sensorlake.sources.tables import read_table
+
+    data = sf_dir(scale)
+    got = W.rollup_sliding(read_table(spark, data, "readings"), 10.0, 2.5, rows_per_block)
+    assert_same_rows(got, duckdb_frame(P.sliding_rollups_sql(10.0, 2.5), data), tol=1e-9)
