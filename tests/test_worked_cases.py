@@ -338,3 +338,20 @@ def test_event_emit_delay_and_alert_outcomes(spark):
     total = rows[(None, True)]
     assert (total.alerts, total.with_forecast, total.buffer_not_full, total.unavailable) == (4, 1, 2, 1)
     assert total.forecast_share == 0.25
+
+
+@pytest.mark.parametrize("rows_per_block", [1_000_000, 3])
+def test_exact_quantiles_against_numpy(spark, rows_per_block):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    rows = [("a", float(v)) for v in rng.integers(0, 5, 40)]  # many ties
+    rows += [("b", float(v)) for v in rng.normal(20.0, 3.0, 25)]
+    rows += [("c", 4.5), ("c", None)]  # one value and a null
+    qs = [0.0, 0.25, 0.5, 0.95, 1.0]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    got = {r.g: r for r in Q.exact_quantiles(df, ["g"], "v", qs, rows_per_block).collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        for i, q in enumerate(qs):
+            assert math.isclose(got[g][f"q_{i}"], float(np.percentile(vals, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
