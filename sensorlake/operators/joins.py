@@ -1,6 +1,6 @@
 """Joins with a derived table whose size is only known at run time.
 
-A per-group summary (group sizes, wanted ranks, a device's latest time) is
+A per-group summary (group sizes, a device's latest time) is
 small next to the rows it is joined back to, but it grows with the number of
 groups, so broadcasting it blindly is unsafe.  ``join_summary`` writes the
 summary once to the session's shared work folder, counts the written rows
