@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import floor_div, round_half_up
 from ..schemas import MEASURES
-from .scans import (
-    add_blocks, block_previous, block_running_max, block_running_sum, double_position,
-    drop_blocks,
-)
+from .joins import join_summary
+from .scans import add_blocks, block_previous, block_running_sum, double_position, drop_blocks
 
 
 def transport_latency(readings: DataFrame) -> DataFrame:
@@ -87,20 +85,15 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, quantiles: l
     The values are first reduced to distinct values with counts (a partial
     aggregation, so repeated readings collapse before any shuffle).  A
     running sum of the counts in value order (a blocked scan) gives each
-    distinct value the first rank it covers.  The ranks each quantile needs
-    are then merged into that order as probe rows, and a running maximum of
-    the values (values grow with rank) gives every probe the value at its
-    rank.  No join, and no group's values in one task.  Returns the keys and
-    one column ``q_<i>`` per quantile."""
+    distinct value the ranks it covers.  Each group's few wanted ranks are
+    then brought to its counted values (a measured summary, broadcast when
+    small) and only the values covering a wanted rank are kept.  No group's
+    values are held in one task.  Returns the keys and one column ``q_<i>``
+    per quantile."""
     v = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     c = add_blocks(counts, keys, double_position(F.col("_v")), rows_per_block)
     c = drop_blocks(block_running_sum(c, keys, [F.col("_v")], "_c", "_cum"))
-    starts = c.select(
-        *keys, (F.col("_cum") - F.col("_c") + F.lit(1)).alias("_rank"), F.lit(0).alias("_kind"), "_v",
-        F.lit(None).cast("int").alias("_qi"), F.lit(None).cast("string").alias("_side"),
-        F.lit(None).cast("double").alias("_frac"),
-    )
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     targets = []
     for i, q in enumerate(quantiles):
@@ -111,18 +104,16 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, quantiles: l
                                 (pos - lo).alias("_frac")))
         targets.append(F.struct(F.lit(i).alias("_qi"), (hi + 1).alias("_rank"), F.lit("hi").alias("_side"),
                                 (pos - lo).alias("_frac")))
-    probes = sizes.select(*keys, F.inline(F.array(*targets))).select(
-        *keys, "_rank", F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("_v"), "_qi", "_side", "_frac")
-    merged = add_blocks(starts.unionByName(probes), keys, F.col("_rank"), rows_per_block)
-    # Value rows sort before probes at the same rank, so the inclusive running
-    # maximum at a probe is the value covering that rank.
-    merged = drop_blocks(block_running_max(merged, keys, [F.col("_rank"), F.col("_kind")], "_v", "_at",
-                                           inclusive=True))
-    picked = merged.filter(F.col("_kind") == F.lit(1))
-    per_q = picked.groupBy(*keys, "_qi").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_at"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_at"))).alias("_hi"),
-        F.max("_frac").alias("_frac"),
+    wanted = sizes.select(*keys, F.array(*targets).alias("_targets"))
+    first = F.col("_cum") - F.col("_c") + F.lit(1)
+    covered = join_summary(c, wanted, keys, name="quantile_ranks").select(
+        *keys, "_v",
+        F.explode(F.filter("_targets", lambda t: (t["_rank"] >= first) & (t["_rank"] <= F.col("_cum")))).alias("_t"),
+    )
+    per_q = covered.groupBy(*keys, F.col("_t._qi").alias("_qi")).agg(
+        F.max(F.when(F.col("_t._side") == "lo", F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_t._side") == "hi", F.col("_v"))).alias("_hi"),
+        F.max("_t._frac").alias("_frac"),
     ).withColumn("_q", F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
     return per_q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q_{i}") for i in range(len(quantiles))]
