@@ -4,9 +4,9 @@
 Appends are first-wins and idempotent: within a load the earliest arriving
 row of each key wins (``min_by`` on the arrival order, a hash aggregate on the
 high-cardinality key, so no device is gathered into one task), then keys the
-store already holds are removed with a ``left_anti`` join.  When the store is
-the date-partitioned table, the join also matches on ``date`` so Spark's
-dynamic partition pruning reads only the dates the load touches.
+store already holds are removed with a ``left_anti`` join.  The join matches on
+``(date, ts, device)``: against the date-partitioned table Spark's dynamic
+partition pruning reads only the dates the load touches.
 """
 
 from __future__ import annotations
@@ -24,25 +24,37 @@ KEY = ["ts", "device"]
 
 
 def first_wins(rows: DataFrame, order_cols: list[str]) -> DataFrame:
-    """One row per ``(ts, device)``: the one earliest in ``order_cols``.
-    Rows with a null ts or device are not storable and are dropped."""
+    """One row per ``(ts, device)``: the one earliest in ``order_cols``, with
+    its UTC event ``date``.  Rows with a null ts or device are not storable
+    and are dropped.
+
+    The date is a function of ``ts``, so grouping by ``(date, ts, device)``
+    forms the same groups; it leaves the winners partitioned the way the
+    store check joins them, so that join does not shuffle the load again."""
     value_cols = [c for c in READING_COLUMNS if c not in KEY]
     order_key = F.struct(*[F.col(c) for c in order_cols]) if len(order_cols) > 1 else F.col(order_cols[0])
     return (
         rows.filter(F.col("ts").isNotNull() & F.col("device").isNotNull())
-        .groupBy(*KEY)
+        .groupBy(utc_date("ts").alias("date"), *KEY)
         .agg(F.min_by(F.struct(*[F.col(c) for c in value_cols]), order_key).alias("_w"))
-        .select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in value_cols])
+        .select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in value_cols], "date")
     )
 
 
+def store_keys(store: DataFrame) -> DataFrame:
+    """``(date, ts, device)`` of every stored row; the date is the store's
+    partition column when it has one, so date filters prune its files."""
+    if "date" in store.columns:
+        return store.select("date", *KEY)
+    return store.select(utc_date("ts").alias("date"), *KEY)
+
+
 def new_keys_only(candidates: DataFrame, store: DataFrame) -> DataFrame:
-    """Candidates whose key the store does not hold yet."""
-    keys = store.select(*KEY, *(["date"] if "date" in store.columns else []))
-    if "date" in keys.columns:
-        cand = candidates.withColumn("date", utc_date("ts"))
-        return cand.join(keys, on=["date", *KEY], how="left_anti").drop("date")
-    return candidates.join(keys, on=KEY, how="left_anti")
+    """Candidates whose key the store does not hold yet, matched on
+    ``(date, ts, device)``: against a date-partitioned store, Spark's dynamic
+    partition pruning then reads only the dates the candidates touch."""
+    cand = candidates if "date" in candidates.columns else candidates.withColumn("date", utc_date("ts"))
+    return cand.join(store_keys(store), on=["date", *KEY], how="left_anti")
 
 
 def idempotent_append(rows: DataFrame, store: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
@@ -112,7 +124,7 @@ def write_stats(rows: DataFrame, store: DataFrame, batch_size: int = 500, order_
     received = d.groupBy("batch_no").agg(F.count(F.lit(1)).alias("received"))
     firsts = (
         d.filter(F.col("ts").isNotNull() & F.col("device").isNotNull())
-        .groupBy(*KEY).agg(F.min("batch_no").alias("batch_no"))
+        .groupBy(utc_date("ts").alias("date"), *KEY).agg(F.min("batch_no").alias("batch_no"))
     )
     stored = new_keys_only(firsts, store).groupBy("batch_no").agg(F.count(F.lit(1)).alias("stored"))
     out = received.join(stored, "batch_no", "left").withColumn("stored", F.coalesce("stored", F.lit(0)).cast("long"))

@@ -59,7 +59,7 @@ def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, initial: D
     after a failure rewrites the same rows instead of adding copies."""
     batch = batch.persist()
     received = batch.count()
-    winners = ST.first_wins(batch, order_cols).withColumn("date", utc_date("ts"))
+    winners = ST.first_wins(batch, order_cols)
     # The event dates of one micro-batch: a few calendar days at most.
     dates = [r[0] for r in winners.select("date").distinct().collect()]
     keys = _store_keys(spark, initial, store_path, batch_id, dates)
