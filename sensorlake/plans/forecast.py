@@ -313,8 +313,8 @@ def predictive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_alerts(spark, data_dir)
 
 
-# Trained forests of this process, by session and data folder.
-_MODELS: dict[tuple[str, str], tuple[str, object, dict]] = {}
+# Trained forests of this process, by session, data folder and parameters.
+_MODELS: dict[tuple, tuple[str, object, dict]] = {}
 _LOCK = threading.Lock()
 
 
@@ -324,10 +324,10 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 
 def trained_forecaster(spark: SparkSession, data_dir: str, **params):
-    """Train (once per session and data folder), evaluate, save with card and
+    """Train (once per session, data folder and parameters), evaluate, save with card and
     return ``(path, model, card)``.  A saved model is reloaded through the
     card checks."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(sorted(params.items())))
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
