@@ -87,3 +87,24 @@ def route_events(events: DataFrame) -> DataFrame:
         "route",
         F.when(F.col("event_type").eqNullSafe(F.lit(WINDOW_METRICS)), F.lit("history")).otherwise(F.lit("alert")),
     )
+
+
+def window_rule_hit_rate(rollups: DataFrame, sustained_temp: float = SUSTAINED_TEMP, temp_high: float = TEMP_HIGH,
+                         humidity_low: float = HUMIDITY_LOW) -> DataFrame:
+    """Per device and over all devices: rollup windows, how many fire the
+    sustained-heat and the heat-and-drying rules, and their shares, for
+    calibrating the window thresholds.  A window without a mean does not
+    fire.  ``is_total`` marks the overall row."""
+    sustained = F.coalesce(sustained_predicate(sustained_temp), F.lit(False))
+    drying = F.coalesce(heat_drying_predicate(temp_high, humidity_low), F.lit(False))
+    grouped = rollups.rollup("device").agg(
+        F.grouping_id().alias("_g"),
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(sustained).alias("sustained_high_temp"),
+        F.count_if(drying).alias("heat_drying"),
+    )
+    return grouped.select(
+        "device", (F.col("_g") == F.lit(1)).alias("is_total"), "windows", "sustained_high_temp", "heat_drying",
+        (F.col("sustained_high_temp") / F.col("windows")).alias("sustained_share"),
+        (F.col("heat_drying") / F.col("windows")).alias("heat_drying_share"),
+    )

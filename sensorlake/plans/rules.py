@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import CO_HIGH, HIGH_CO
+from ..config import CO_HIGH, HIGH_CO, HUMIDITY_LOW, SUSTAINED_TEMP, TEMP_HIGH
 from ..operators import rules as R
 from ..operators import windows as W
 from ..sources.tables import read_table
@@ -255,3 +255,24 @@ CO_RULE_HIT_RATE_SQL = f"""
            CASE WHEN events = 0 THEN NULL ELSE high_co_events / events END AS feed_share
     FROM rd, ev
 """
+
+
+def window_rule_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the window rules fire on 10 s tumbling rollups, per device and overall."""
+    return R.window_rule_hit_rate(W.rollup_tumbling(_readings(spark, data_dir), 10.0))
+
+
+_WINDOW_RULE_COLUMNS = """
+    count(*) AS windows, count(*) FILTER (WHERE s) AS sustained_high_temp, count(*) FILTER (WHERE h) AS heat_drying,
+    (count(*) FILTER (WHERE s)) / count(*) AS sustained_share, (count(*) FILTER (WHERE h)) / count(*) AS heat_drying_share
+"""
+
+WINDOW_RULE_HIT_RATE_SQL = f"""
+    WITH f AS (
+        SELECT device, coalesce(avg_temp > {SUSTAINED_TEMP}, false) AS s,
+               coalesce(avg_temp > {TEMP_HIGH} AND avg_humidity < {HUMIDITY_LOW}, false) AS h
+        FROM ({_TUMBLING_10S})
+    )
+    SELECT device, false AS is_total, {_WINDOW_RULE_COLUMNS} FROM f GROUP BY device
+    UNION ALL SELECT NULL, true, {_WINDOW_RULE_COLUMNS} FROM f
+"""

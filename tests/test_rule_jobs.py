@@ -17,6 +17,7 @@ CASES = [
     (P.high_co, P.HIGH_CO_SQL),
     (P.rule_events, P.RULE_EVENTS_SQL),
     (P.co_rule_hit_rate, P.CO_RULE_HIT_RATE_SQL),
+    (P.window_rule_hit_rate, P.WINDOW_RULE_HIT_RATE_SQL),
 ]
 
 

@@ -355,3 +355,16 @@ def test_exact_quantiles_against_numpy(spark, rows_per_block):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for i, q in enumerate(qs):
             assert math.isclose(got[g][f"q_{i}"], float(np.percentile(vals, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_window_rule_hit_rate(spark, window_readings):
+    rollups = W.rollup_tumbling(window_readings, 10)
+    # A window whose readings all lack a temperature has no mean and fires nothing.
+    no_mean = rollups.limit(1).withColumn("avg_temp", F.lit(None).cast("double")).withColumn("device", F.lit("e"))
+    rows = {(r.device, r.is_total): r for r in R.window_rule_hit_rate(rollups.unionByName(no_mean)).collect()}
+    # Means 25.0 (not above 25), 29.0 at 39 % (both rules) and 30.0 at 40 % (sustained only).
+    d = rows[("d", False)]
+    assert (d.windows, d.sustained_high_temp, d.heat_drying) == (3, 2, 1)
+    assert rows[("e", False)].sustained_high_temp == 0
+    total = rows[(None, True)]
+    assert (total.windows, total.sustained_high_temp, total.heat_drying, total.heat_drying_share) == (4, 2, 1, 0.25)
