@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import floor_div, round_half_up
 from ..schemas import MEASURES
-from .joins import join_summary
+from .joins import join_summary, written
 from .scans import add_blocks, block_previous, block_running_sum, double_position, drop_blocks
 
 
@@ -90,8 +90,21 @@ def exact_quantiles(values: DataFrame, keys: list[str], value: str, quantiles: l
     small) and only the values covering a wanted rank are kept.  No group's
     values are held in one task.  Returns the keys and one column ``q_<i>``
     per quantile."""
+    return quantiles_from_counts(value_counts(values, keys, value), keys, quantiles, rows_per_block)
+
+
+def value_counts(values: DataFrame, keys: list[str], value: str, name: str = "value_counts") -> DataFrame:
+    """``(keys, _v, _c)``: each distinct non-null ``value`` per group with its
+    count, written once to the work folder.  The later steps read the counts
+    several times (block sizes, running sum, group sizes); writing them keeps
+    the readings to a single scan."""
     v = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return written(v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), name)
+
+
+def quantiles_from_counts(counts: DataFrame, keys: list[str], quantiles: list[float],
+                          rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """``exact_quantiles`` over value counts from ``value_counts``."""
     c = add_blocks(counts, keys, double_position(F.col("_v")), rows_per_block)
     c = drop_blocks(block_running_sum(c, keys, [F.col("_v")], "_c", "_cum"))
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
@@ -181,8 +194,8 @@ def threshold_calibration(readings: DataFrame, measure: str = "co",
     one running sum in value order (a blocked scan, values before candidates
     on ties) gives each candidate the number of values at or below it."""
     quantiles = quantiles or [0.5, 0.9, 0.95, 0.99]
-    vals = readings.select("device", F.col(measure).cast("double").alias("value")).filter(F.col("value").isNotNull())
-    cands = exact_quantiles(vals, ["device"], "value", quantiles, rows_per_block)
+    per_device = value_counts(readings.select("device", F.col(measure).alias("value")), ["device"], "value")
+    cands = quantiles_from_counts(per_device, ["device"], quantiles, rows_per_block)
     cand_rows = cands.select(
         "device",
         F.inline(F.array(*[F.struct(F.lit(float(q)).alias("quantile"), F.col(f"q_{i}").alias("candidate"))
@@ -190,7 +203,7 @@ def threshold_calibration(readings: DataFrame, measure: str = "co",
     )
     # Count of values <= each candidate: union value counts and candidates in
     # one value-ordered scan over a single key, cut into blocks by value.
-    counts = vals.groupBy("value").agg(F.count(F.lit(1)).alias("_c"))
+    counts = per_device.groupBy(F.col("_v").alias("value")).agg(F.sum("_c").alias("_c"))
     total = counts.agg(F.sum("_c").alias("_total")).withColumn("_k", F.lit(0))
     events = counts.select("value", "_c", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("device"),
                            F.lit(None).cast("double").alias("quantile")).unionByName(
