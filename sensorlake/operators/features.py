@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..config import LAG_WINDOWS, ROWS_PER_BLOCK, WINDOW_METRICS
 from ..functions.devices import base_device, one_hot_columns
 from ..schemas import HISTORY, HISTORY_ELEMENT
-from .joins import join_summary
+from .joins import join_summary, written
 from .scans import add_blocks, block_row_number, block_running_sum, drop_blocks
 
 HISTORY_FIELDS = [f.name for f in HISTORY_ELEMENT.fields]
@@ -68,19 +68,21 @@ def asof_history(events: DataFrame, lag: int = LAG_WINDOWS, rows_per_block: int
     the number ``c`` of rollups it has seen; it then joins rollups
     ``c - lag + 1 .. c`` by ``(device, number)``."""
     is_rollup = F.col("event_type").eqNullSafe(F.lit(WINDOW_METRICS))
-    rollups = events.filter(is_rollup & F.col("device").isNotNull() & F.col("window_end").isNotNull())
     detections = events.filter(~is_rollup).withColumn("detection_time_ms", detection_time_ms())
-    scan = rollups.select(
-        "device", F.col("window_end").alias("_t"), F.lit(0).alias("_kind"), "msg_id", F.lit(1).alias("_one"),
-        history_element().alias("_e"),
-    ).unionByName(
-        detections.filter(F.col("device").isNotNull() & F.col("detection_time_ms").isNotNull()).select(
-            "device", F.col("detection_time_ms").alias("_t"), F.lit(1).alias("_kind"), "msg_id",
-            F.lit(0).alias("_one"), F.lit(None).cast(HISTORY_ELEMENT).alias("_e"),
-        )
+    # Rollups and detections come from one pass over the events.
+    scan = events.select(
+        "device", "msg_id", is_rollup.alias("_r"),
+        F.when(is_rollup, F.col("window_end")).otherwise(detection_time_ms()).alias("_t"),
+        F.when(is_rollup, history_element()).alias("_e"),
+    ).filter(F.col("device").isNotNull() & F.col("_t").isNotNull()).select(
+        "device", "_t", F.when(F.col("_r"), F.lit(0)).otherwise(F.lit(1)).alias("_kind"), "msg_id",
+        F.when(F.col("_r"), F.lit(1)).otherwise(F.lit(0)).alias("_one"), "_e",
     )
     d = add_blocks(scan, ["device"], F.col("_t"), rows_per_block)
     d = drop_blocks(block_running_sum(d, ["device"], [F.col("_t"), F.col("_kind"), F.col("msg_id")], "_one", "_c"))
+    # The numbered scan feeds both sides of the history join; writing it
+    # once keeps the events to one pass for the scan.
+    d = written(d, "asof_scan")
     numbered = d.filter(F.col("_kind") == 0).select("device", F.col("_c").alias("_n"), "_e")
     wants = d.filter((F.col("_kind") == 1) & (F.col("_c") > 0)).select(
         "msg_id", "device",
