@@ -15,7 +15,8 @@ The summary holds only hot keys' blocks.  A hot key has more than
 ``rows_per_block`` rows and is cut into about ``rows / rows_per_block``
 blocks, so the summary has at most about ``2 * total_rows / rows_per_block``
 rows: a proven bound, which is why it is broadcast.  Keys below the budget
-keep one block, so at small scale the plan is the plain per-key window.
+keep one block; when no key is over it, the block is a constant and the
+plan is the plain per-key window with a single pass over the input.
 
 Usage::
 
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 
 from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import floor_div
+from .joins import written
 
 BLOCK = "_blk"
 HOT = "_hot"
@@ -76,7 +78,13 @@ def add_blocks(df: DataFrame, keys: list[str], position: Column,
             ).cast("long").alias("_width"),
         )
     )
-    joined = d.join(F.broadcast(stats), on=keys, how="left")
+    # The hot keys' widths are written once and measured.  With no hot key
+    # the block and flag are constants, so the optimizer drops the per-block
+    # summaries and their extra passes over the input.
+    sizes = written(stats, "block_sizes")
+    if sizes.isEmpty():
+        return df.withColumn(HOT, F.lit(False)).withColumn(BLOCK, F.lit(0).cast("long"))
+    joined = d.join(F.broadcast(sizes), on=keys, how="left")
     return (
         joined.withColumn(HOT, F.col("_width").isNotNull())
         .withColumn(
