@@ -81,3 +81,19 @@ def test_join_summary_broadcasts_only_within_the_bound(spark, max_rows):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert ("Broadcast" in plan) == (max_rows > 0)
+
+
+def _file_scans(df) -> int:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return sum(1 for line in buf.getvalue().splitlines() if "FileScan parquet" in line)
+
+
+def test_no_hot_key_reads_the_input_once(spark):
+    """Below the budget the block is a constant, so the per-block summaries
+    fold away and the session scan reads its input once; with every device
+    hot, the split plan reads it again for its summaries."""
+    raw = read_table(spark, sf_dir("odd"), "readings")
+    assert _file_scans(W.rollup_session(raw, 5.0, 30.0, BIG)) == 1
+    assert _file_scans(W.rollup_session(raw, 5.0, 30.0, SMALL)) > 1
