@@ -71,7 +71,8 @@ def sampled(phrases: np.ndarray, window: int, phrase: int) -> np.ndarray:
     span = window - phrase + 1
     if len(phrases) < span:
         return np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(phrases, span)
+    # Ordered by another hash, so that the sampled ones spread over all values.
+    views = np.lib.stride_tricks.sliding_window_view(phrases * np.uint64(FACTOR), span)
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
