@@ -25,11 +25,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .recent import RecentWords
+
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 DOCS_AT_ONCE = 512
 CHARS_PER_INDEX = 400_000
-KNOWN_WORDS = 600_000
 LATEST = 1 << 30
 
 
@@ -64,7 +65,7 @@ class PieceModel:
         self.pairs, self.pair_ranks = (np.array(x, np.int64) for x in zip(*sorted(pairs)))
         self.unknown, self.space = size, ids.get(SPACE, -1)
         self.longest = max(len(self.pieces[i]) for i in self.edges)
-        self.known: dict[str, bytes] = {}
+        self.known = RecentWords(self.worked_out)
         self.runs: dict[int, list[int]] = {}
 
     @staticmethod
@@ -185,22 +186,20 @@ class PieceModel:
             return UNITS.findall(SPACE + text.replace(" ", SPACE))
         return [SPACE + w for w in text.split(" ")]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        units = [self.units(t) for t in texts]
-        fresh = list({u for words in units for u in words if u not in self.known})
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known.clear()
-            fresh = list({u for words in units for u in words})
-        fresh.sort(key=len)  # words of like length are relaxed in as many steps
+    def worked_out(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words, indexed together up to a number of characters."""
         group, size = [], 0
-        for unit in [*fresh, None]:
+        for unit in [*sorted(units, key=len), None]:  # words of like length are relaxed in as many steps
             if group and (unit is None or size + len(unit) > CHARS_PER_INDEX):
-                for word, ids in zip(group, self.encode_words(group)):
-                    self.known[word] = np.array(ids, "<i4").tobytes()
+                yield from ((word, np.array(ids, "<i4").tobytes()) for word, ids in zip(group, self.encode_words(group)))
                 group, size = [], 0
             if unit is not None:
                 group.append(unit)
                 size += len(unit) + 1
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        units = [self.units(t) for t in texts]
+        self.known.learn(units)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in units]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,20 +33,24 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import join_summary, written
 from ..session import new_run_dir
+from .recent import RecentWords
 
 MAGIC = b"PTOK"
 HEAD = struct.Struct("<4sIIQQQ")
 BLOCK_IDS = 8192
 IDS_PER_RECORD = 1 << 20
 TEXT_PER_FILE = 16 << 20
-# Texts tokenised at once, and distinct words whose ids are kept by a task.
+# Texts tokenised at once.
 DOCS_AT_ONCE = 256
-KNOWN_WORDS = 1_000_000
 NO_ID = -(2**63)
 
 # White space before which byte-level pre-tokenisation always cuts: one space before a word.
 CUT = re.compile(r" (?=\S)")
 PLAIN = re.compile(r" \s| $")
+LETTERS = re.compile(r"( ?[^\W\d_]+)([^\w\s]*)")
+# Byte-level models write a byte as itself if it is a printable Latin-1 character, else as the next character from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -127,20 +131,40 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known = RecentWords(self.worked_out)
 
     def units(self, text: str) -> list[str]:
         words = CUT.split(text) if PLAIN.search(text) else text.split(" ")
         return [words[0], *[" " + w for w in words[1:]]] if text else []
 
+    def merged(self, part: str) -> bytes:
+        """Ids of a part that pre-tokenisation leaves whole."""
+        if part.isascii():
+            written = part.replace(" ", chr(BYTE_LETTERS[32]))
+        else:
+            written = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+
+    def worked_out(self, units: list[str]) -> dict[str, bytes]:
+        """Ids of words.  Letters are cut from the signs that follow them, as
+        pre-tokenisation does, and merged once for all words that share them."""
+        found, rest, parts = {}, [], {"": b""}
+        for unit in units:
+            cut = LETTERS.fullmatch(unit)
+            if cut and cut[1].lstrip(" ").isalpha():
+                for part in cut.groups():
+                    if part not in parts:
+                        parts[part] = self.merged(part)
+                found[unit] = parts[cut[1]] + parts[cut[2]]
+            else:
+                rest.append(unit)
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        return found | {u: array("I", e.ids).tobytes() for u, e in zip(rest, encoded)}
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         units = [self.units(t) for t in texts]
-        fresh = list({u for words in units for u in words if u not in self.known})
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known.clear()
-            fresh = list({u for words in units for u in words})
-        for unit, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[unit] = np.array(found.ids, "<u4").tobytes()
+        self.known.learn(units)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in units]
 
 
