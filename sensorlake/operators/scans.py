@@ -12,9 +12,9 @@ from the windowed rows, which are already partitioned by ``(key, block)``,
 so it adds no shuffle of the data and shares the window's input exchange.
 
 The summary holds only hot keys' blocks.  A hot key has more than
-``rows_per_block`` rows and is cut into about ``rows / rows_per_block``
-blocks, so the summary has at most about ``2 * total_rows / rows_per_block``
-rows: a proven bound, which is why it is broadcast.  Keys below the budget
+``rows_per_block`` rows and is cut into at most ``rows / rows_per_block + 1``
+blocks, so the summary has at most ``2 * total_rows / rows_per_block`` rows:
+a proven bound, which is why it is broadcast.  Keys below the budget
 keep one block; when no key is over it, the block is a constant and the
 plan is the plain per-key window with a single pass over the input.
 
@@ -35,11 +35,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ROWS_PER_BLOCK
-from ..functions.numeric import floor_div
 from .joins import written
 
 BLOCK = "_blk"
 HOT = "_hot"
+# Most blocks of one key.
+QUANTILES = 512
 _MIN_LONG = -(2 ** 63)
 _MAX_LONG = 2 ** 63 - 1
 
@@ -60,40 +61,29 @@ def add_blocks(df: DataFrame, keys: list[str], position: Column,
                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add ``_blk`` (block of the row within its key) and ``_hot``.
 
-    Keys with at most ``rows_per_block`` rows get block 0.  A hotter key gets
-    blocks of equal width in ``position`` sized so that a block holds about
-    ``rows_per_block`` of its rows."""
-    pos = position.cast("long")
-    d = df.withColumn("_pos", pos)
-    stats = (
-        d.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-        .filter(F.col("_n") > F.lit(rows_per_block))
-        .select(
-            *keys,
-            F.greatest(
-                F.ceil((F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0))
-                * F.lit(float(rows_per_block)) / F.col("_n"),
-                F.lit(1),
-            ).cast("long").alias("_width"),
-        )
-    )
-    # The hot keys' widths are written once and measured.  With no hot key
-    # the block and flag are constants, so the optimizer drops the per-block
-    # summaries and their extra passes over the input.
-    sizes = written(stats, "block_sizes")
-    if sizes.isEmpty():
+    Keys with at most ``rows_per_block`` rows get block 0.  A hotter key is
+    cut at quantiles of ``position``, so that each block holds about
+    ``rows_per_block`` of its rows however uneven the positions are."""
+    d = df.withColumn("_pos", position.cast("long"))
+    counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(rows_per_block))
+    # The hot keys are written once and measured.  With no hot key the block
+    # and flag are constants, so the optimizer drops the per-block summaries
+    # and their extra passes over the input.
+    hot = written(counts, "block_sizes")
+    if hot.isEmpty():
         return df.withColumn(HOT, F.lit(False)).withColumn(BLOCK, F.lit(0).cast("long"))
-    joined = d.join(F.broadcast(sizes), on=keys, how="left")
+    cuts = d.join(F.broadcast(hot), on=keys).groupBy(*keys, "_n").agg(
+        F.percentile_approx("_pos", [i / QUANTILES for i in range(1, QUANTILES)], 20 * QUANTILES).alias("_q"))
+    blocks = F.least(F.ceil(F.col("_n") / F.lit(rows_per_block)), F.lit(QUANTILES))
+    chosen = F.transform(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1))),
+                         lambda i: F.element_at("_q", F.greatest(F.floor(i * QUANTILES / blocks), F.lit(1)).cast("int")))
+    bounds = written(cuts.select(*keys, F.coalesce(F.array_distinct(chosen), F.array().cast("array<bigint>")).alias("_bounds")), "block_bounds")
+    joined = d.join(F.broadcast(bounds), on=keys, how="left")
+    block = F.size(F.filter("_bounds", lambda b: b <= F.col("_pos"))).cast("long")
     return (
-        joined.withColumn(HOT, F.col("_width").isNotNull())
-        .withColumn(
-            BLOCK,
-            F.when(~F.col(HOT), F.lit(0).cast("long")).otherwise(
-                F.coalesce(floor_div(F.col("_pos"), F.col("_width")), F.lit(_MIN_LONG))
-            ),
-        )
-        .drop("_pos", "_width")
+        joined.withColumn(HOT, F.col("_bounds").isNotNull())
+        .withColumn(BLOCK, F.when(~F.col(HOT), F.lit(0).cast("long")).when(F.col("_pos").isNull(), F.lit(_MIN_LONG)).otherwise(block))
+        .drop("_pos", "_bounds")
     )
 
 

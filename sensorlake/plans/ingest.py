@@ -118,11 +118,11 @@ DECODED_EVENTS_SQL = DECODED_EVENTS
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading as its JSON telemetry payload, written as JSON lines."""
-    readings = read_table(spark, data_dir, "readings")
-    out = os.path.join(new_run_dir(spark, "encode_messages"), "telemetry")
-    M.encode_messages(readings).write.mode("overwrite").json(out)
-    return spark.read.schema("arrival_id BIGINT, payload STRING").json(out)
+    """Every reading as its JSON telemetry payload.  The payloads are written
+    as JSON lines, one telemetry object each."""
+    messages = M.encode_messages(read_table(spark, data_dir, "readings"))
+    messages.select("payload").write.text(os.path.join(new_run_dir(spark, "encode_messages"), "telemetry"))
+    return messages
 
 
 def idempotent_append(spark: SparkSession, data_dir: str) -> DataFrame:

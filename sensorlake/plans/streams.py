@@ -19,6 +19,7 @@ from ..functions.numeric import floor_div
 from ..operators import rules as R
 from ..operators import windows as W
 from ..schemas import ALERT_COLUMNS, READING_COLUMNS
+from ..operators.joins import written
 from ..session import new_run_dir
 from ..sources import messages as M
 from ..sources.tables import read_table
@@ -173,8 +174,6 @@ def rules_to_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.col("window_end")).alias("event_time_ms"),
         "window_start", "window_end", M.event_payload(events).alias("payload"),
     )
-    path = os.path.join(new_run_dir(spark, "rules_to_event_messages"), "events")
-    out.write.mode("overwrite").json(path)
-    return spark.read.schema(
-        "event_type STRING, device STRING, event_time_ms BIGINT, window_start BIGINT, window_end BIGINT, "
-        "payload STRING").json(path)
+    published = written(out, "rule-events")
+    published.select("payload").write.text(os.path.join(new_run_dir(spark, "rules_to_event_messages"), "events"))
+    return published

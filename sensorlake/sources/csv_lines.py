@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 CSV_FIELDS = ["ts", "device", "co", "humidity", "light", "lpg", "motion", "smoke", "temp"]
 _NUMERIC = {"ts", "co", "humidity", "lpg", "smoke", "temp"}
 _FLAGS = {"light", "motion"}
+# Numbers with a Java type suffix (``1.0d``), which a cast would accept.
+_SUFFIXED = r"(?i)[0-9.][df]\s*$"
 
 
 def csv_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -27,7 +29,7 @@ def csv_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     out = []
     for name in CSV_FIELDS:
         if name in _NUMERIC:
-            out.append(field[name].try_cast("double").alias(name))
+            out.append(F.when(~field[name].rlike(_SUFFIXED), field[name].try_cast("double")).alias(name))
         elif name in _FLAGS:
             out.append((field[name] == F.lit("true")).alias(name))
         else:

@@ -42,8 +42,14 @@ DECODED_EVENT_COLUMNS = [
 ]
 
 
+# "NaN" and the like are texts, not numbers.
+STRICT = {"allowNonNumericNumbers": "false"}
+
+
 def is_json_object(payload: Column) -> Column:
-    return F.json_object_keys(payload).isNotNull()
+    """Whether the payload is one JSON object with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.json_object_keys(payload).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def _string_field(payload: Column, parsed: Column, name: str) -> Column:
@@ -59,7 +65,7 @@ def decode_readings(messages: DataFrame, payload_col: str = "payload") -> DataFr
     payload = F.col(payload_col)
     first = [c for c in ("msg_id",) if c in messages.columns]
     last = [c for c in ("received_at_ms",) if c in messages.columns]
-    parsed = messages.filter(is_json_object(payload)).withColumn("_j", F.from_json(payload, TELEMETRY_JSON))
+    parsed = messages.filter(is_json_object(payload)).withColumn("_j", F.from_json(payload, TELEMETRY_JSON, STRICT))
     return parsed.select(
         *first,
         seconds_to_timestamp(F.col("_j.ts")).alias("ts"),
@@ -83,9 +89,9 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
     taken as seconds; all bounds become whole epoch milliseconds."""
     payload = F.col(payload_col)
     keys = F.json_object_keys(payload)
-    j = F.from_json(payload, EVENT_JSON)
+    j = F.from_json(payload, EVENT_JSON, STRICT)
     kept = messages.filter(
-        keys.isNotNull()
+        is_json_object(payload)
         & F.array_contains(keys, F.lit("device"))
         & F.array_contains(keys, F.lit("event_type"))
     ).select("msg_id", "received_at_ms", payload.alias("_payload"), j.alias("_j"))

@@ -14,12 +14,17 @@ END = "_end"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``data_dir`` read as a file stream."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``name`` of ``data_dir``, one file or a folder of part files,
+    read as a file stream."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    # A file source reads folders, so a single file is picked from its own.
+    if any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:

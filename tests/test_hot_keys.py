@@ -97,3 +97,15 @@ def test_no_hot_key_reads_the_input_once(spark):
     raw = read_table(spark, sf_dir("odd"), "readings")
     assert _file_scans(W.rollup_session(raw, 5.0, 30.0, BIG)) == 1
     assert _file_scans(W.rollup_session(raw, 5.0, 30.0, SMALL)) > 1
+
+
+def test_blocks_stay_even_with_outlying_positions(spark):
+    """A reset clock and a NaN time (made up) must not pull a hot device into one block."""
+    from pyspark.sql import functions as F
+
+    from sensorlake.operators.scans import BLOCK, add_blocks, double_position
+
+    rows = spark.range(2000).select(F.lit("d").alias("device"), (F.lit(1.7e9) + F.col("id")).alias("ts"))
+    odd = spark.createDataFrame([("d", 0.0), ("d", float("nan")), ("d", -5.0)], "device string, ts double")
+    sizes = add_blocks(rows.union(odd), ["device"], double_position(F.col("ts")), 100).groupBy(BLOCK).count().collect()
+    assert len(sizes) >= 18 and max(r["count"] for r in sizes) <= 220
