@@ -140,7 +140,7 @@ class WordEncoder:
 
     def merged(self, part: str) -> bytes:
         """Ids of a part that pre-tokenisation leaves whole."""
-        if part.isascii():
+        if part.isascii() and part.isprintable():
             written = part.replace(" ", chr(BYTE_LETTERS[32]))
         else:
             written = part.encode().decode("latin-1").translate(BYTE_LETTERS)
