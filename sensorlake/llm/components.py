@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from ..operators.joins import written
 
 
-# Links that one task contracts without a shuffle.
-LINKS_PER_TASK = 200_000
-
-
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Links every neighbour of a node (``larger``: the larger ones, else the
     node and its smaller ones) to the smallest node beside it."""
@@ -41,6 +37,4 @@ def components(links: DataFrame) -> DataFrame:
         if found == state or not found[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
         state = found
-        if found[0] <= LINKS_PER_TASK:
-            links = links.coalesce(1)
         links = written(_stars(_stars(links, True), False), "links")
