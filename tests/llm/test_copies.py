@@ -53,6 +53,17 @@ def test_links_join_what_all_pairs_join(spark):
         assert [label.get(p, p) for p in points] == [points[n] for n in names]
 
 
+def test_components_over_one_or_many_slices(spark):
+    rng = np.random.default_rng(8)
+    chain = rng.permutation(3000)  # one chain in no order, a star, and loose pairs
+    links = [*zip(chain[:-1], chain[1:]), *((5000, 5000 + i) for i in range(1, 400)), *((i + 1, i) for i in range(7000, 7100, 2)), (9000, 9000)]
+    expected = {int(n): 0 for n in range(1, 3000)} | {5000 + i: 5000 for i in range(1, 400)} | {i + 1: i for i in range(7000, 7100, 2)}
+    rows = spark.createDataFrame([(int(a), int(b)) for a, b in links], "a long, b long").repartition(7)
+    for per_slice in (1_000_000, 700):
+        assert {r.node: r.label for r in components(rows, per_slice).collect()} == expected
+    assert components(rows.limit(0)).count() == 0
+
+
 def test_recurring_passages(make_docs, odd_texts):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in enumerate(odd_texts)}
     counts = Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
