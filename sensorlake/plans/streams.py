@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import WINDOW_METRICS
 from ..functions.devices import device_list
 from ..functions.numeric import floor_div
 from ..operators import rules as R
@@ -61,38 +62,72 @@ def stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return SI.read_stream_store(spark, store).select(*READING_COLUMNS)
 
 
-def stream_rules(spark: SparkSession, data_dir: str, delay_seconds: float = 0.0) -> DataFrame:
-    """The rule set over the reading stream with a 10 s tumbling window and a
-    watermark of ``delay_seconds``; rows dropped as late are recorded in the
-    run's metrics."""
+def _closed_file_sink(df: DataFrame, run: str, out: str, time_col: str = "ts", time_type: str = "timestamp") -> list[dict]:
+    """Run a stream that has an end marker over all its data, then land the
+    marker and resume from the checkpoint, which closes the last windows."""
+    checkpoint = os.path.join(run, "checkpoint")
+    progress = _file_sink(df, out, checkpoint)
+    SC.write_end_marker(df.sparkSession, os.path.join(run, "end"), time_col, time_type)
+    return progress + _file_sink(df, out, checkpoint)
+
+
+def _marked_readings(spark: SparkSession, data_dir: str, run: str, files_per_batch: int) -> DataFrame:
+    return SC.with_end_marker(SC.table_stream(spark, data_dir, "readings", files_per_batch), spark, os.path.join(run, "end"))
+
+
+def _covering_delay(spark: SparkSession, data_dir: str, delay_seconds: float | None) -> float:
+    """The given delay, or else one by which no row of the table is late."""
+    if delay_seconds is not None:
+        return delay_seconds
+    return SC.largest_lateness(spark, data_dir, "readings", lambda d: d, F.col("ts"))
+
+
+def stream_rules(spark: SparkSession, data_dir: str, delay_seconds: float | None = None, step: float | None = None,
+                 files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
+    """The rule set over the reading stream with 10 s windows: tumbling, or
+    one every ``step`` seconds.  The watermark delay covers the table's
+    lateness unless it is given.  The run's metrics hold the readings'
+    places in windows and how many of them were lost to the watermark."""
     run = new_run_dir(spark, "stream_rules")
-    # Both branches of the union read the same rows; the stateless branch's
-    # own watermark must not hold back the window branch.
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
-    src = SC.with_end_marker(SC.table_stream(spark, data_dir, "readings"), spark, os.path.join(run, "end"))
     out = os.path.join(run, "events")
-    progress = _file_sink(SR.stream_rule_events(src, delay_seconds), out, os.path.join(run, "checkpoint"))
-    _write_metrics(spark, run, {"rows_dropped_by_watermark": SC.rows_dropped_by_watermark(progress)})
-    return spark.read.parquet(out)
+    delay = _covering_delay(spark, data_dir, delay_seconds)
+    events = SR.stream_rule_events(_marked_readings(spark, data_dir, run, files_per_batch), delay, "hopping" if step else "tumbling", 10.0, step)
+    _closed_file_sink(events, run, out)
+    found = spark.read.parquet(out)
+    # Spark's own figure counts partial aggregates, not readings.
+    places = read_table(spark, data_dir, "readings").count() * round(10.0 / (step or 10.0))
+    used = found.filter(F.col("event_type") == WINDOW_METRICS).agg(F.coalesce(F.sum("sample_count"), F.lit(0))).first()[0]
+    _write_metrics(spark, run, {"window_places": places, "late": places - used})
+    return found
+
+
+def stream_rules_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule set over the reading stream with 10 s windows every 5 s."""
+    return stream_rules(spark, data_dir, step=5.0)
 
 
-def _keyed(spark: SparkSession, data_dir: str, job: str, build) -> DataFrame:
+def _keyed(spark: SparkSession, data_dir: str, job: str, build, delay_seconds: float | None, files_per_batch: int) -> DataFrame:
+    """Rollups by ``build(stream, delay)``; late readings are in the run's metrics."""
     run = new_run_dir(spark, job)
-    src = SC.with_end_marker(SC.table_stream(spark, data_dir, "readings"), spark, os.path.join(run, "end"))
     out = os.path.join(run, "rollups")
-    _file_sink(build(src), out, os.path.join(run, "checkpoint"))
+    delay = _covering_delay(spark, data_dir, delay_seconds)
+    progress = _closed_file_sink(build(_marked_readings(spark, data_dir, run, files_per_batch), delay), run, out)
+    _write_metrics(spark, run, {"late": SC.rows_dropped_by_watermark(progress)})
     return spark.read.parquet(out)
 
 
-def stream_sliding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_rollup(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
+                          files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
     """One 10 s look-back rollup per reading over the reading stream."""
-    return _keyed(spark, data_dir, "stream_sliding_rollup", lambda s: SK.stream_sliding_rollup(s, 10.0, 0.0, 0.0))
+    return _keyed(spark, data_dir, "stream_sliding_rollup", lambda s, late: SK.stream_sliding_rollup(s, 10.0, 0.0, late),
+                  delay_seconds, files_per_batch)
 
 
-def stream_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_rollup(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
+                          files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
     """Session rollups (5 s gap, 60 s maximum) over the reading stream."""
     return _keyed(spark, data_dir, "stream_session_rollup",
-                  lambda s: SK.stream_session_rollup(s, 5.0, 60.0, 0.0))
+                  lambda s, late: SK.stream_session_rollup(s, 5.0, 60.0, late), delay_seconds, files_per_batch)
 
 
 STREAM_SESSION_ROLLUP_SQL = """
@@ -118,9 +153,11 @@ STREAM_SESSION_ROLLUP_SQL = """
 """
 
 
-def stream_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_rollup(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
+                        files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
     """Count rollups of 100 readings per device over the reading stream."""
-    return _keyed(spark, data_dir, "stream_count_rollup", lambda s: SK.stream_count_rollup(s, 100, 100, 0.0))
+    return _keyed(spark, data_dir, "stream_count_rollup", lambda s, late: SK.stream_count_rollup(s, 100, 100, late),
+                  delay_seconds, files_per_batch)
 
 
 def stream_seq_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,19 +183,23 @@ def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return SE.counters_table(spark, os.path.join(run, "counters"))
 
 
-def stream_alerts(spark: SparkSession, data_dir: str, delay_seconds: float = 3600.0) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
+                  files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
     """Predictive alerts over the event message stream with the trained
-    forest; keyed history state, alert table sink."""
+    forest; keyed history state, alert table sink.  The watermark delay covers
+    the table's lateness unless it is given."""
     from .forecast import trained_forecaster
 
     _, model, card = trained_forecaster(spark, data_dir)
     devices = device_list(read_table(spark, data_dir, "device_profiles"))
     run = new_run_dir(spark, "stream_alerts")
-    decoded = M.decode_events(SC.table_stream(spark, data_dir, "event_messages"))
+    decoded = M.decode_events(SC.table_stream(spark, data_dir, "event_messages", files_per_batch))
+    if delay_seconds is None:
+        delay_seconds = SC.largest_lateness(spark, data_dir, "event_messages", M.decode_events, F.timestamp_millis(SE.event_time_ms()))
     src = SC.with_end_marker(decoded, spark, os.path.join(run, "end"), "event_ts_ms", "bigint")
     alerts = SE.stream_alerts(src, devices, model, 4, delay_seconds, card["version"])
     out = os.path.join(run, "alerts")
-    _file_sink(alerts.select("msg_id", *ALERT_COLUMNS), out, os.path.join(run, "checkpoint"))
+    _closed_file_sink(alerts.select("msg_id", *ALERT_COLUMNS), run, out, "event_ts_ms", "bigint")
     return spark.read.parquet(out)
 
 

@@ -82,14 +82,12 @@ def test_seq_integrity_restart(spark, landed):
 
 def test_rules_restart(spark, landed):
     readings, chunks, schema, marker = landed
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
     out = _run(spark, chunks, schema, marker, lambda s: SR.stream_rule_events(s, DELAY), _file_sink, True)
     assert_same_spark(spark.read.parquet(out), R.rule_events(readings.drop("_end"), W.WindowSpec("tumbling", 10.0)))
 
 
 def test_hopping_rules_restart(spark, landed):
     readings, chunks, schema, marker = landed
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
 
     def build(stream):
         return SR.stream_rule_events(stream, DELAY, "hopping", 10.0, 5.0)
