@@ -5,6 +5,7 @@ CO_HIGH = 0.010
 SUSTAINED_TEMP = 25.0
 TEMP_HIGH = 28.0
 HUMIDITY_LOW = 40.0
+TEMP_RISE = 0.5
 
 # Default rollup window: tumbling, 10 seconds.
 WINDOW_SECONDS = 10.0
@@ -20,6 +21,7 @@ WINDOW_METRICS = "WINDOW_METRICS"
 HIGH_CO = "HIGH_CO"
 SUSTAINED_HIGH_TEMP = "SUSTAINED_HIGH_TEMP"
 HEAT_DRYING = "HEAT_DRYING"
+RATE_OF_CHANGE = "RATE_OF_CHANGE"
 
 # Forecaster hyper-parameters.
 FOREST_TREES = 150

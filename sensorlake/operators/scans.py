@@ -57,6 +57,27 @@ def double_position(value: Column, scale: float = 1e6) -> Column:
     )
 
 
+def block_bounds(d: DataFrame, keys: list[str], rows_per_block: int) -> DataFrame | None:
+    """``_bounds`` of the blocks of every key with more than ``rows_per_block``
+    rows, cut at quantiles of ``_pos``; none if there is no such key."""
+    counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(rows_per_block))
+    # The hot keys are written once and measured.
+    hot = written(counts, "block_sizes")
+    if hot.isEmpty():
+        return None
+    cuts = d.join(F.broadcast(hot), on=keys).groupBy(*keys, "_n").agg(
+        F.percentile_approx("_pos", [i / QUANTILES for i in range(1, QUANTILES)], 20 * QUANTILES).alias("_q"))
+    blocks = F.least(F.ceil(F.col("_n") / F.lit(rows_per_block)), F.lit(QUANTILES))
+    chosen = F.transform(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1))),
+                         lambda i: F.element_at("_q", F.greatest(F.floor(i * QUANTILES / blocks), F.lit(1)).cast("int")))
+    return written(cuts.select(*keys, F.coalesce(F.array_distinct(chosen), F.array().cast("array<bigint>")).alias("_bounds")), "block_bounds")
+
+
+def block_of(position: Column) -> Column:
+    """The block in which ``position`` lies, by the row's ``_bounds``."""
+    return F.size(F.filter("_bounds", lambda b: b <= position)).cast("long")
+
+
 def add_blocks(df: DataFrame, keys: list[str], position: Column,
                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add ``_blk`` (block of the row within its key) and ``_hot``.
@@ -65,24 +86,15 @@ def add_blocks(df: DataFrame, keys: list[str], position: Column,
     cut at quantiles of ``position``, so that each block holds about
     ``rows_per_block`` of its rows however uneven the positions are."""
     d = df.withColumn("_pos", position.cast("long"))
-    counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(rows_per_block))
-    # The hot keys are written once and measured.  With no hot key the block
-    # and flag are constants, so the optimizer drops the per-block summaries
-    # and their extra passes over the input.
-    hot = written(counts, "block_sizes")
-    if hot.isEmpty():
+    bounds = block_bounds(d, keys, rows_per_block)
+    # With no hot key the block and flag are constants, so the optimizer drops
+    # the per-block summaries and their extra passes over the input.
+    if bounds is None:
         return df.withColumn(HOT, F.lit(False)).withColumn(BLOCK, F.lit(0).cast("long"))
-    cuts = d.join(F.broadcast(hot), on=keys).groupBy(*keys, "_n").agg(
-        F.percentile_approx("_pos", [i / QUANTILES for i in range(1, QUANTILES)], 20 * QUANTILES).alias("_q"))
-    blocks = F.least(F.ceil(F.col("_n") / F.lit(rows_per_block)), F.lit(QUANTILES))
-    chosen = F.transform(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1))),
-                         lambda i: F.element_at("_q", F.greatest(F.floor(i * QUANTILES / blocks), F.lit(1)).cast("int")))
-    bounds = written(cuts.select(*keys, F.coalesce(F.array_distinct(chosen), F.array().cast("array<bigint>")).alias("_bounds")), "block_bounds")
     joined = d.join(F.broadcast(bounds), on=keys, how="left")
-    block = F.size(F.filter("_bounds", lambda b: b <= F.col("_pos"))).cast("long")
     return (
         joined.withColumn(HOT, F.col("_bounds").isNotNull())
-        .withColumn(BLOCK, F.when(~F.col(HOT), F.lit(0).cast("long")).when(F.col("_pos").isNull(), F.lit(_MIN_LONG)).otherwise(block))
+        .withColumn(BLOCK, F.when(~F.col(HOT), F.lit(0).cast("long")).when(F.col("_pos").isNull(), F.lit(_MIN_LONG)).otherwise(block_of(F.col("_pos"))))
         .drop("_pos", "_bounds")
     )
 

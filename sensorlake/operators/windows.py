@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..config import ROWS_PER_BLOCK, WINDOW_METRICS, WINDOW_SECONDS
 from ..functions.numeric import floor_div
 from ..schemas import ROLLUP_COLUMNS
-from .scans import add_blocks, block_previous, block_row_number, block_running_max, drop_blocks
+from .scans import add_blocks, block_bounds, block_of, block_previous, block_row_number, block_running_max, drop_blocks
 
 
 def _us(seconds: float) -> int:
@@ -104,37 +104,27 @@ def rollup_hopping(readings: DataFrame, size: float = WINDOW_SECONDS, step: floa
     )
 
 
+def with_neighbours(readings: DataFrame, before_us: int, after_us: int, rows_per_block: int) -> DataFrame:
+    """Rows with ``_us`` and a block ``_blk``, for frames that reach from
+    ``before_us`` before a row to ``after_us`` after it.  A device with more
+    than ``rows_per_block`` rows is cut into blocks, and each row is copied to
+    every block whose frames reach it: frames are whole where ``_blk`` is the
+    row's own block ``_home``."""
+    d = readings.withColumn("_us", F.unix_micros("ts"))
+    bounds = block_bounds(d.withColumn("_pos", F.col("_us")), ["device"], rows_per_block)
+    if bounds is None:
+        return d.withColumn("_home", F.lit(0).cast("long")).withColumn("_blk", F.lit(0).cast("long"))
+    d = d.join(F.broadcast(bounds), "device", "left").withColumn("_bounds", F.coalesce("_bounds", F.array().cast("array<bigint>")))
+    reached = F.sequence(block_of(F.col("_us") - F.lit(after_us)), block_of(F.col("_us") + F.lit(before_us)))
+    return d.withColumn("_home", block_of(F.col("_us"))).withColumn("_blk", F.explode(reached)).drop("_bounds")
+
+
 def rollup_sliding(readings: DataFrame, size: float = WINDOW_SECONDS, delay: float = 0.0,
                    rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """One rollup per reading over the device's readings with ``ts`` in
-    ``[ts - size, ts + delay]`` (both ends inclusive; equal times share a frame).
-
-    A range-framed window per device.  A device with more than
-    ``rows_per_block`` rows is cut into time blocks at least ``size + delay``
-    wide, and each reading is also copied into the neighbouring block whose
-    frames reach it, so every frame is complete inside its home block."""
+    ``[ts - size, ts + delay]`` (both ends inclusive; equal times share a frame)."""
     size_us, delay_us = _us(size), _us(delay)
-    us = F.unix_micros("ts")
-    d = readings.withColumn("_us", us)
-    stats = (
-        d.groupBy("device")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_us").alias("_lo"), F.max("_us").alias("_hi"))
-        .filter(F.col("_n") > F.lit(rows_per_block))
-        .select(
-            "device",
-            F.greatest(
-                F.ceil((F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0))
-                * F.lit(float(rows_per_block)) / F.col("_n"),
-                F.lit(size_us + delay_us + 1),
-            ).cast("long").alias("_width"),
-        )
-    )
-    d = d.join(F.broadcast(stats), "device", "left")
-    hot = F.col("_width").isNotNull()
-    home = F.when(hot, floor_div(F.col("_us"), F.col("_width"))).otherwise(F.lit(0).cast("long"))
-    first = F.when(hot, floor_div(F.col("_us") - F.lit(delay_us), F.col("_width"))).otherwise(F.lit(0).cast("long"))
-    last = F.when(hot, floor_div(F.col("_us") + F.lit(size_us), F.col("_width"))).otherwise(F.lit(0).cast("long"))
-    d = d.withColumn("_home", home).withColumn("_blk", F.explode(F.sequence(first, last)))
+    d = with_neighbours(readings, size_us, delay_us, rows_per_block)
     frame = Window.partitionBy("device", "_blk").orderBy("_us").rangeBetween(-size_us, delay_us)
     rolled = d.select(
         "arrival_id", "device", "_us", "_home", "_blk",

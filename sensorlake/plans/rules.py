@@ -105,6 +105,14 @@ def sliding_rollups_sql(size_s: float, delay_s: float = 0.0) -> str:
 SLIDING_ROLLUPS_SQL = sliding_rollups_sql(10.0, 0.0)
 
 
+def rollup_sliding_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rollup per reading over the 10 s before it and the 2.5 s after it."""
+    return W.rollup_sliding(_readings(spark, data_dir), 10.0, 2.5)
+
+
+DELAYED_SLIDING_ROLLUPS_SQL = sliding_rollups_sql(10.0, 2.5)
+
+
 def rollup_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split by more than 5 s of silence, per device."""
     return W.rollup_session(_readings(spark, data_dir), 5.0, None)
