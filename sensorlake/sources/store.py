@@ -4,9 +4,8 @@
 Appends are first-wins and idempotent: within a load the earliest arriving
 row of each key wins (``min_by`` on the arrival order, a hash aggregate on the
 high-cardinality key, so no device is gathered into one task), then keys the
-store already holds are removed with a ``left_anti`` join.  The join matches on
-``(date, ts, device)``: against the date-partitioned table Spark's dynamic
-partition pruning reads only the dates the load touches.
+store already holds are removed with a ``left_anti`` join.  The store is first
+cut to the days that the load touches, so older partitions are not read.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from ..operators.scans import add_blocks, block_row_number, drop_blocks
 from ..schemas import READING_COLUMNS, STORED_READING
 
 KEY = ["ts", "device"]
+DAY_MICROS = 86_400_000_000
 
 
 def first_wins(rows: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -51,18 +51,29 @@ def store_keys(store: DataFrame) -> DataFrame:
 
 def new_keys_only(candidates: DataFrame, store: DataFrame) -> DataFrame:
     """Candidates whose key the store does not hold yet, matched on
-    ``(date, ts, device)``: against a date-partitioned store, Spark's dynamic
-    partition pruning then reads only the dates the candidates touch."""
+    ``(date, ts, device)``."""
     cand = candidates if "date" in candidates.columns else candidates.withColumn("date", utc_date("ts"))
     return cand.join(store_keys(store), on=["date", *KEY], how="left_anti")
 
 
+def on_days_of(store: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the UTC days on which ``rows`` fall.  The days, at
+    most one per calendar day, become a filter on the store's partitions, or
+    on the range of ``ts`` if it has none."""
+    found = rows.select(F.unix_date(utc_date("ts")).alias("day")).filter(F.col("day").isNotNull()).distinct()
+    days = [r.day for r in found.collect()]
+    if "date" in store.columns:
+        return store.filter(F.unix_date("date").isin(days))
+    start, end = min(days, default=0) * DAY_MICROS, (max(days, default=-1) + 1) * DAY_MICROS
+    return store.filter((F.col("ts") >= F.timestamp_micros(F.lit(start))) & (F.col("ts") < F.timestamp_micros(F.lit(end))))
+
+
 def idempotent_append(rows: DataFrame, store: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
     """The rows a load appends: first-wins per key, keys already stored skipped.
 
     Applying the result to the store and running again yields nothing."""
     order_cols = order_cols or ["arrival_id"]
-    return new_keys_only(first_wins(rows, order_cols), store).select(*READING_COLUMNS)
+    return new_keys_only(first_wins(rows, order_cols), on_days_of(store, rows)).select(*READING_COLUMNS)
 
 
 def append_to_store(new_rows: DataFrame, store_path: str) -> None:

@@ -47,6 +47,12 @@ def test_one_file_per_batch_equals_batch(spark, parts, job):
     assert metrics(spark, job)["late"] == 0
 
 
+def test_hopping_rules_equal_batch(spark, parts):
+    expected = R.rule_events(read_table(spark, parts, "readings"), W.WindowSpec("hopping", 10.0, 5.0))
+    assert_same_spark(ST.stream_rules_hopping(spark, parts), expected)
+    assert metrics(spark, "stream_rules")["late"] == 0
+
+
 def test_late_readings_are_counted(spark, parts):
     n = read_table(spark, parts, "readings").count()
     kept = ST.stream_sliding_rollup(spark, parts, 0.0, 1).count()
