@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import monitoring as M
 from ..operators import rules as R
 from ..operators import windows as W
+from ..schemas import READING_COLUMNS
+from ..session import new_run_dir
+from ..sources import store as ST
 from ..sources.tables import read_table
+from .ingest import READINGS_INGEST_STORE_SQL, readings_ingest_store
 from .rules import RULE_EVENTS_SQL
 
 
@@ -90,3 +97,23 @@ STORE_RECONCILIATION_SQL = """
            count(*) FILTER (k.here IS NULL) AS unstored, count(*) FILTER (s.here IS NULL) AS undelivered
     FROM sent s FULL JOIN kept k ON s.ts = k.ts AND s.device = k.device GROUP BY 1, 2
 """
+
+
+def store_range_scan_partitioned(spark: SparkSession, data_dir: str, start: str = "2026-03-02 06:00:00+00:00",
+                                 end: str = "2026-03-02 18:00:00+00:00", device: str | None = None) -> DataFrame:
+    """A time range of the store after the ingest job, read from its date partitions."""
+    path = os.path.join(new_run_dir(spark, "partitioned-store"), "store")
+    columns = READING_COLUMNS
+    ST.append_to_store(read_table(spark, data_dir, "stored_readings").select(*columns), path)
+    ST.append_to_store(readings_ingest_store(spark, data_dir).select(*columns), path)
+    return ST.ranked_range(ST.read_store(spark, path), F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"), device)
+
+
+_COLUMNS = ", ".join(READING_COLUMNS)
+STORE_RANGE_SQL = f"""
+    WITH store AS (
+        SELECT {_COLUMNS} FROM stored_readings UNION ALL SELECT {_COLUMNS} FROM ({READINGS_INGEST_STORE_SQL})
+    )
+    SELECT device, row_number() OVER (PARTITION BY device ORDER BY ts DESC) AS rank, * EXCLUDE (device)
+    FROM store WHERE epoch_us(ts) >= 1772431200000000 AND epoch_us(ts) < 1772474400000000
+"""

@@ -10,7 +10,7 @@ cut to the days that the load touches, so older partitions are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,6 +100,18 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(store_path)
 
 
+def ranked_range(store: DataFrame, start: Column, end: Column, device: str | None = None,
+                 rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Every row of the date-partitioned store with ``start <= ts < end``, of one
+    device or of all; ``rank`` 1 is a device's latest.  Only the dates in range are read."""
+    rows = store.filter((F.col("ts") >= start) & (F.col("ts") < end) & F.col("date").between(utc_date(start), utc_date(end)))
+    if device is not None:
+        rows = rows.filter(F.col("device") == F.lit(device))
+    d = add_blocks(rows, ["device"], -F.unix_micros("ts"), rows_per_block)
+    d = drop_blocks(block_row_number(d, ["device"], [F.col("ts").desc()], "rank"))
+    return d.select("device", F.col("rank").cast("int").alias("rank"), *[c for c in READING_COLUMNS if c != "device"])
+
+
 def range_scan(store: DataFrame, device: str, start, end, limit: int = 1000) -> DataFrame:
     """One device's readings with ``start <= ts < end``, latest first, at most
     ``limit``; ``rank`` 1 is the latest.  ``start`` and ``end`` are timestamps

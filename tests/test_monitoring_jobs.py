@@ -14,6 +14,7 @@ CASES = [
     (P.rising_temp, P.RISING_TEMP_SQL),
     (P.watermark_choice, P.WATERMARK_CHOICE_SQL),
     (P.store_reconciliation, P.STORE_RECONCILIATION_SQL),
+    (P.store_range_scan_partitioned, P.STORE_RANGE_SQL),
 ]
 
 
