@@ -74,7 +74,7 @@ def _json_str(field: str) -> str:
     return f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN j->>'$.{field}' END"
 
 
-_DECODED_READINGS = f"""
+DECODED_READINGS = f"""
     SELECT msg_id,
            CASE WHEN json_type(j, '$.ts') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
                 THEN make_timestamp(round((j->>'$.ts')::DOUBLE * 1e6)::BIGINT) AT TIME ZONE 'UTC' END AS ts,
@@ -86,7 +86,7 @@ _DECODED_READINGS = f"""
     WHERE json_type(j) = 'OBJECT'
 """
 
-DECODED_READINGS_SQL = _DECODED_READINGS
+DECODED_READINGS_SQL = DECODED_READINGS
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,27 +288,20 @@ def readings_ingest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "sensor_messages")
     stored = read_table(spark, data_dir, "stored_readings")
     decoded = M.decode_readings(messages)
-    undecodable = M.undecodable_messages(messages).select("msg_id", "payload", F.lit("not_an_object").alias("reason"))
-    keyless = decoded.filter(~_storable()).join(messages.select("msg_id", "payload"), "msg_id").select(
-        "msg_id", "payload", F.lit("no_key").alias("reason"))
-    undecodable.unionByName(keyless).write.mode("overwrite").parquet(os.path.join(run, "quarantine"))
+    M.rejected_messages(messages).write.mode("overwrite").parquet(os.path.join(run, "quarantine"))
     S.seq_integrity(S.seq_classify(decoded, ["received_at_ms", "msg_id"], id_col="msg_id")) \
         .write.mode("overwrite").parquet(os.path.join(run, "sequence_audit"))
     Q.transport_latency(decoded).write.mode("overwrite").parquet(os.path.join(run, "latency_audit"))
 
-    stream = M.decode_readings(SC.table_stream(spark, data_dir, "sensor_messages")).filter(_storable())
+    stream = M.decode_readings(SC.table_stream(spark, data_dir, "sensor_messages")).filter(M.has_key())
     store_path = os.path.join(run, "store")
     SI.stream_store(stream, stored, store_path, os.path.join(run, "write_stats"), os.path.join(run, "checkpoint"),
                     ["received_at_ms", "msg_id"])
     return SI.read_stream_store(spark, store_path).select(*READING_COLUMNS)
 
 
-def _storable():
-    return F.col("ts").isNotNull() & F.col("device").isNotNull() & (F.col("device") != F.lit(""))
-
-
 READINGS_INGEST_STORE_SQL = f"""
-    WITH d AS ({_DECODED_READINGS}),
+    WITH d AS ({DECODED_READINGS}),
     w AS (
         SELECT *, row_number() OVER (PARTITION BY ts, device ORDER BY received_at_ms, msg_id) AS rn
         FROM d WHERE ts IS NOT NULL AND device IS NOT NULL AND device <> ''

@@ -31,13 +31,15 @@ from ..streaming import keyed as SK
 from ..streaming import rules as SR
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str) -> list[dict]:
-    q = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+def file_sink(df: DataFrame, path: str, checkpoint: str, kind: str = "parquet") -> list[dict]:
+    """Write what a stream holds now as files, each row exactly once."""
+    q = (df.writeStream.format(kind).option("path", path).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start())
     return SC.run_to_end(q)
 
 
-def _write_metrics(spark: SparkSession, run: str, metrics: dict) -> None:
+def write_metrics(spark: SparkSession, run: str, metrics: dict) -> None:
+    """Figures of a run, as one JSON line."""
     spark.createDataFrame([(json.dumps(metrics),)], "metrics STRING").coalesce(1).write.mode("overwrite").text(
         os.path.join(run, "metrics"))
 
@@ -66,9 +68,9 @@ def _closed_file_sink(df: DataFrame, run: str, out: str, time_col: str = "ts", t
     """Run a stream that has an end marker over all its data, then land the
     marker and resume from the checkpoint, which closes the last windows."""
     checkpoint = os.path.join(run, "checkpoint")
-    progress = _file_sink(df, out, checkpoint)
+    progress = file_sink(df, out, checkpoint)
     SC.write_end_marker(df.sparkSession, os.path.join(run, "end"), time_col, time_type)
-    return progress + _file_sink(df, out, checkpoint)
+    return progress + file_sink(df, out, checkpoint)
 
 
 def _marked_readings(spark: SparkSession, data_dir: str, run: str, files_per_batch: int) -> DataFrame:
@@ -97,7 +99,7 @@ def stream_rules(spark: SparkSession, data_dir: str, delay_seconds: float | None
     # Spark's own figure counts partial aggregates, not readings.
     places = read_table(spark, data_dir, "readings").count() * round(10.0 / (step or 10.0))
     used = found.filter(F.col("event_type") == WINDOW_METRICS).agg(F.coalesce(F.sum("sample_count"), F.lit(0))).first()[0]
-    _write_metrics(spark, run, {"window_places": places, "late": places - used})
+    write_metrics(spark, run, {"window_places": places, "late": places - used})
     return found
 
 
@@ -112,7 +114,7 @@ def _keyed(spark: SparkSession, data_dir: str, job: str, build, delay_seconds: f
     out = os.path.join(run, "rollups")
     delay = _covering_delay(spark, data_dir, delay_seconds)
     progress = _closed_file_sink(build(_marked_readings(spark, data_dir, run, files_per_batch), delay), run, out)
-    _write_metrics(spark, run, {"late": SC.rows_dropped_by_watermark(progress)})
+    write_metrics(spark, run, {"late": SC.rows_dropped_by_watermark(progress)})
     return spark.read.parquet(out)
 
 
@@ -164,7 +166,7 @@ def stream_seq_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sequence audit totals over the reading stream."""
     run = new_run_dir(spark, "stream_seq_integrity")
     out = os.path.join(run, "partials")
-    _file_sink(SK.stream_seq_counts(SC.table_stream(spark, data_dir, "readings")), out,
+    file_sink(SK.stream_seq_counts(SC.table_stream(spark, data_dir, "readings")), out,
                os.path.join(run, "checkpoint"))
     parts = spark.read.parquet(out)
     return parts.agg(
@@ -203,18 +205,20 @@ def stream_alerts(spark: SparkSession, data_dir: str, delay_seconds: float | Non
     return spark.read.parquet(out)
 
 
+def event_messages(events: DataFrame) -> DataFrame:
+    """Rule events with their time and their JSON message."""
+    is_co = F.col("event_type") == F.lit("HIGH_CO")
+    read_at = floor_div(F.round(F.col("ts") * F.lit(1e6)).cast("long"), 1000)
+    return events.select(
+        "event_type", "device", F.when(is_co, read_at).otherwise(F.col("window_end")).alias("event_time_ms"),
+        "window_start", "window_end", "avg_temp", "sample_count", "co", M.event_payload(events).alias("payload"))
+
+
 def rules_to_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rule set over all readings and publish every event as one JSON
     message, written as JSON lines to an events folder."""
     readings = read_table(spark, data_dir, "readings")
     events = R.rule_events(readings, W.WindowSpec("tumbling", 10.0))
-    is_co = F.col("event_type") == F.lit("HIGH_CO")
-    out = events.select(
-        "event_type", "device",
-        F.when(is_co, floor_div(F.round(F.col("ts") * F.lit(1e6)).cast("long"), 1000))
-        .otherwise(F.col("window_end")).alias("event_time_ms"),
-        "window_start", "window_end", M.event_payload(events).alias("payload"),
-    )
-    published = written(out, "rule-events")
+    published = written(event_messages(events).drop("avg_temp", "sample_count", "co"), "rule-events")
     published.select("payload").write.text(os.path.join(new_run_dir(spark, "rules_to_event_messages"), "events"))
     return published

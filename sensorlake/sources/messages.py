@@ -53,9 +53,11 @@ def is_json_object(payload: Column) -> Column:
 
 
 def _string_field(payload: Column, parsed: Column, name: str) -> Column:
-    """A text field only when the JSON value is a string.  ``from_json`` would
-    render a number or a list as text, so the raw payload is checked too."""
-    return F.when(payload.rlike(f'"{name}"\\s*:\\s*"'), parsed[name])
+    """A text field only when the JSON value is a string.  ``from_json`` renders
+    other values as text too, so the type of what reads like one is looked up."""
+    value = parsed[name]
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant"))
+    return F.when(~value.rlike(r"^(-?[0-9]|true$|false$|[\[{])"), value).when(kind == "STRING", value)
 
 
 def decode_readings(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -76,6 +78,23 @@ def decode_readings(messages: DataFrame, payload_col: str = "payload") -> DataFr
     )
 
 
+def has_key() -> Column:
+    """Whether a decoded reading has the time and device by which it is stored."""
+    return F.col("ts").isNotNull() & F.col("device").isNotNull() & (F.col("device") != F.lit(""))
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages without a storable reading, and why: ``not_an_object`` or
+    ``no_key`` (no time or no device)."""
+    payload = F.col("payload")
+    parsed = F.from_json(payload, TELEMETRY_JSON, STRICT)
+    keys = messages.select("msg_id", "payload", is_json_object(payload).alias("_object"), parsed.alias("_j")).select(
+        "msg_id", "payload", "_object", seconds_to_timestamp(F.col("_j.ts")).alias("ts"),
+        _string_field(payload, F.col("_j"), "device").alias("device"))
+    reason = F.when(~F.col("_object"), F.lit("not_an_object")).when(~has_key(), F.lit("no_key"))
+    return keys.select("msg_id", "payload", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def undecodable_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Messages whose payload is not a JSON object: the quarantine output."""
     return messages.filter(~is_json_object(F.col(payload_col)))

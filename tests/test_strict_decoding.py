@@ -9,6 +9,9 @@ def test_payloads(spark):
     texts = ['{"ts":1.5,"device":"a","temp":"NaN"}', '{"ts":1.5,"device":"a"} trailing', '{"ts":1.5,"device":"b","temp":2.5}']
     rows = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "msg_id long, received_at_ms long, payload string")
     assert [(r.device, r.temp) for r in decode_readings(rows).orderBy("msg_id").collect()] == [("a", None), ("b", 2.5)]
+    texts = ['{"device":7,"meta":{"device":"x"}}', '{"device":"7"}', '{"device":["a"]}', '{"device":"-a"}', '{"device":true}']
+    rows = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "msg_id long, received_at_ms long, payload string")
+    assert [r.device for r in decode_readings(rows).orderBy("msg_id").collect()] == [None, "7", None, "-a", None]
     texts = ['{"device":"a","event_type":"X","co":"NaN"}', '{"device":"a","event_type":"X"} {}']
     rows = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "msg_id long, received_at_ms long, payload string")
     assert [(r.device, r.co) for r in decode_events(rows).collect()] == [("a", None)]
