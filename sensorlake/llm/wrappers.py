@@ -8,9 +8,11 @@ without unions, the host's wrapper.  Beside it stand figures from all pages of
 the host: how much text a slot holds, how much of it is links, and whether it
 reads the same everywhere.
 
-From the wrapper, the main region is the innermost element that holds most of
-the text outside menus, headers, footers, sidebars, notices, adverts, forms
-and comments.  A page's text is that of the slots in this region.
+A page fills some of the wrapper's slots.  Among these, the main region is the
+innermost element that holds most of the text outside menus, headers, footers,
+sidebars, notices, adverts, forms and comments.  A page's text is that of the
+slots in this region, so pages of different templates on one host each have
+their own.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ REGION_SHARE = 0.8
 SAME_PAGES = 5
 STREAM_PARTS = 32
 SLOT = ">"
+# Path of text outside all elements.
+TOP = "page"
 
 
 def slots(page: str | None) -> list[tuple[str, str, int]]:
@@ -61,7 +65,7 @@ def slots(page: str | None) -> list[tuple[str, str, int]]:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            out.append((SLOT.join(name for _, name in stack), text, links))
+            out.append((SLOT.join(name for _, name in stack) or TOP, text, links))
         parts.clear()
         links = 0
 
@@ -100,7 +104,9 @@ def slots(page: str | None) -> list[tuple[str, str, int]]:
             elif stack[i][0] in SCOPES:
                 break
         names = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(token[4])) if token[4] else ""
-        stack.append((tag, f"{tag}.{names.replace(SLOT, ' ')}" if names else tag))
+        # One line, and free of the signs that wrappers are written with.
+        names = " ".join(names.replace(SLOT, " ").replace("?", " ").split())
+        stack.append((tag, f"{tag}.{names}" if names else tag))
     add(page[at:])
     flush()
     return out
@@ -142,23 +148,23 @@ def is_chrome(path: str) -> bool:
     return False
 
 
-def main_slots(wrapper: list[str], chars: dict[str, int], links: dict[str, int], same: set[str]) -> list[str]:
-    """Paths of a wrapper that make up the main text."""
-    own = [p for p in dict.fromkeys(wrapper) if not is_chrome(p) and p not in same and 2 * links.get(p, 0) <= chars.get(p, 0)]
+def main_slots(own: dict[str, float]) -> set[str]:
+    """Paths that make up the main text, of those that a page fills outside
+    its chrome.  ``own`` has the usual length of their text."""
     elements = [p.split(SLOT) for p in own]
-    total, depth = sum(chars.get(p, 0) for p in own), 0
+    total, depth = sum(own.values()), 0
     region: list[str] = []
-    article = [e for e in elements if {"article", "main"} & {x.partition(".")[0] for x in e}]
-    if article and 2 * sum(chars.get(SLOT.join(e), 0) for e in article) >= total:
-        return [SLOT.join(e) for e in article]
+    article = [SLOT.join(e) for e in elements if {"article", "main"} & {x.partition(".")[0] for x in e}]
+    if article and 2 * sum(own[p] for p in article) >= total:
+        return set(article)
     while True:
-        sums: dict[str, int] = {}
+        sums: dict[str, float] = {}
         for e in elements:
             if e[:depth] == region and len(e) > depth + 1:
-                sums[e[depth]] = sums.get(e[depth], 0) + chars.get(SLOT.join(e), 0)
+                sums[e[depth]] = sums.get(e[depth], 0) + own[SLOT.join(e)]
         best = max(sums, key=sums.get, default="")
         if not best or sums[best] < REGION_SHARE * total:
-            return [SLOT.join(e) for e in elements if e[:depth] == region]
+            return {SLOT.join(e) for e in elements if e[:depth] == region}
         region, depth = [*region, best], depth + 1
 
 
@@ -168,7 +174,8 @@ def host_of(url: Column) -> Column:
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, ``wrapper`` (slots in order, ``?`` after optional ones) and
-    ``main`` (paths of the main text), from all rows of ``host`` and ``html``."""
+    ``own`` (a line for each slot outside the host's chrome: the usual length
+    of its text, and its path), from all rows of ``host`` and ``html``."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, streams = {}, {}
@@ -205,28 +212,43 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     whole = streams.groupBy("host", "part").applyInPandas(infer, "host string, stream string, n long").groupBy("host").applyInPandas(infer, "host string, stream string, n long")
     figures = found.filter("path != ''").groupBy("host").agg(F.collect_list(F.struct("path", "n", "chars", "links", (F.col("low") == F.col("high")).alias("same"))).alias("slots"))
 
-    @F.pandas_udf("array<string>")
-    def main(streams: pd.Series, figures: pd.Series) -> pd.Series:
+    @F.pandas_udf("string")
+    def own(streams: pd.Series, figures: pd.Series) -> pd.Series:
         out = []
         for stream, rows in zip(streams, figures):
-            rows = [] if rows is None else rows
-            same = {r["path"] for r in rows if r["same"] and r["n"] >= SAME_PAGES}
-            paths = [s.removesuffix("?") for s in stream.split("\n")]
-            out.append(main_slots(paths, {r["path"]: r["chars"] for r in rows}, {r["path"]: r["links"] for r in rows}, same))
-        return pd.Series(out)
+            known = {r["path"]: r for r in rows} if rows is not None else {}
+            lines = []
+            for path in dict.fromkeys(s.removesuffix("?") for s in stream.split("\n")):
+                r = known.get(path)
+                if r and not is_chrome(path) and 2 * r["links"] <= r["chars"] and not (r["same"] and r["n"] >= SAME_PAGES):
+                    lines.append(f"{r['chars'] / r['n']:.3f} {path}")
+            out.append("\n".join(lines))
+        return pd.Series(out, dtype=object)
 
-    return whole.join(figures, "host", "left").select("host", F.col("stream").alias("wrapper"), main("stream", "slots").alias("main"))
+    return whole.join(figures, "host", "left").select("host", F.col("stream").alias("wrapper"), own("stream", "slots").alias("own"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id``, ``url`` and main ``text`` of every page; null or empty pages
     have an empty text, and pages without a host share one wrapper."""
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(F.col(url_col)).alias("host"))
-    wrappers = host_wrappers(rows.select("host", "html")).select("host", "main")
+    wrappers = host_wrappers(rows.select("host", "html")).select("host", "own")
 
     @F.pandas_udf("string")
-    def text(pages: pd.Series, mains: pd.Series) -> pd.Series:
-        kept = [set(main) if main is not None else set() for main in mains]
-        return pd.Series([" ".join(t for p, t, _ in slots(page) if p in own) for page, own in zip(pages, kept)], dtype=object)
-
-    return join_summary(rows, wrappers, ["host"], "left", name="host-wrappers").select("id", "url", text("html", "main").alias("text"))
+    def text(pages: pd.Series, owns: pd.Series) -> pd.Series:
+        hosts: dict[str, dict[str, float]] = {}
+        mains: dict[tuple[str, frozenset[str]], set[str]] = {}
+        out = []
+        for page, own in zip(pages, owns):
+            own = own or ""
+            if own not in hosts:
+                hosts[own] = {path: float(chars) for chars, _, path in (line.partition(" ") for line in own.split("\n") if line)}
+            found = slots(page)
+            filled = frozenset(p for p, _, _ in found)
+            main = mains.get((own, filled))
+            if main is None:
+                main = mains[own, filled] = main_slots({p: chars for p, chars in hosts[own].items() if p in filled})
+            out.append(" ".join(t for p, t, _ in found if p in main))
+        return pd.Series(out, dtype=object)
+
+    return join_summary(rows, wrappers, ["host"], "left", name="host-wrappers").select("id", "url", text("html", "own").alias("text"))

@@ -18,6 +18,15 @@ def test_page_texts(spark):
     assert found == {**{i: f"T {i} First & {i} line boldly x {i} y" for i in range(8)}, 8: "", 9: "", 10: "plain text"}
 
 
+def test_page_texts_of_several_templates_on_one_host(spark):
+    pages = ['<body><article><h1>T {0}</h1><p>' + 'long text {0} ' * 20 + '</p></article></body>'] * 20
+    pages += ['<body><div class="menu">Home</div><div\nclass="entry\n wide"><h2>Note {0}</h2><p>short {0}</p></div></body>'] * 3 + ["plain {0}"]
+    for url in ("http://a.example/x", None):
+        rows = [(i, url, page.format(i)) for i, page in enumerate(pages)]
+        found = {r.id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+        assert found == {**{i: f"T {i} " + " ".join([f"long text {i}"] * 20) for i in range(20)}, **{i: f"Note {i} short {i}" for i in range(20, 23)}, 23: "plain 23"}
+
+
 def test_secrets(make_docs):
     # Made-up credentials.
     access, secret = "AKIA" + "A1B2" * 4, "aB3" * 12
