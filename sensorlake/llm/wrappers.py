@@ -6,13 +6,14 @@ aligned one after the other, the most frequent first: what both have stays,
 what only one has becomes optional.  The result is a regular expression
 without unions, the host's wrapper.  Beside it stand figures from all pages of
 the host: how much text a slot holds, how much of it is links, and whether it
-reads the same everywhere.
+reads the same on pages that otherwise differ.
 
 A page fills some of the wrapper's slots.  Among these, the main region is the
 innermost element that holds most of the text outside menus, headers, footers,
 sidebars, notices, adverts, forms and comments.  A page's text is that of the
 slots in this region, so pages of different templates on one host each have
-their own.
+their own.  Text that never changes belongs to the page frame only where no
+element sets the main text apart.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import xxhash
@@ -44,7 +46,7 @@ CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?
 
 # Share of the text outside chrome that the main region holds at least.
 REGION_SHARE = 0.8
-# A slot that reads the same on so many pages of a host belongs to its frame.
+# A slot that reads the same on so many different pages of a host is fixed.
 SAME_PAGES = 5
 STREAM_PARTS = 32
 SLOT = ">"
@@ -140,6 +142,7 @@ def aligned(wrapper: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> l
     return [(s, s not in must) for s in kept]
 
 
+@lru_cache(1 << 16)
 def is_chrome(path: str) -> bool:
     for element in path.split(SLOT):
         tag, _, names = element.partition(".")
@@ -148,23 +151,32 @@ def is_chrome(path: str) -> bool:
     return False
 
 
-def main_slots(own: dict[str, float]) -> set[str]:
+def main_slots(own: dict[str, float], fixed: set[str]) -> set[str]:
     """Paths that make up the main text, of those that a page fills outside
-    its chrome.  ``own`` has the usual length of their text."""
+    its chrome.  ``own`` has the usual length of their text; ``fixed`` are
+    those that read the same on different pages."""
     elements = [p.split(SLOT) for p in own]
-    total, depth = sum(own.values()), 0
+    article = {SLOT.join(e) for e in elements if {"article", "main"} & {x.partition(".")[0] for x in e}}
+    frame = fixed - article
+    if 2 * sum(own[p] for p in own if p in frame) >= sum(own.values()):
+        # Too much for a frame: copies of one text look like this too.
+        frame = set()
+        if not article:
+            return set(own)
+    sizes = {p: 0 if p in frame else chars for p, chars in own.items()}
+    total, depth = sum(sizes.values()), 0
     region: list[str] = []
-    article = [SLOT.join(e) for e in elements if {"article", "main"} & {x.partition(".")[0] for x in e}]
-    if article and 2 * sum(own[p] for p in article) >= total:
-        return set(article)
+    if article and 2 * sum(sizes[p] for p in article) >= total:
+        return article
     while True:
         sums: dict[str, float] = {}
         for e in elements:
             if e[:depth] == region and len(e) > depth + 1:
-                sums[e[depth]] = sums.get(e[depth], 0) + own[SLOT.join(e)]
+                sums[e[depth]] = sums.get(e[depth], 0) + sizes[SLOT.join(e)]
         best = max(sums, key=sums.get, default="")
         if not best or sums[best] < REGION_SHARE * total:
-            return {SLOT.join(e) for e in elements if e[:depth] == region}
+            whole = not region or region[-1].partition(".")[0] in ("html", "body")
+            return {SLOT.join(e) for e in elements if e[:depth] == region} - (frame if whole else set())
         region, depth = [*region, best], depth + 1
 
 
@@ -175,7 +187,8 @@ def host_of(url: Column) -> Column:
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, ``wrapper`` (slots in order, ``?`` after optional ones) and
     ``own`` (a line for each slot outside the host's chrome: the usual length
-    of its text, and its path), from all rows of ``host`` and ``html``."""
+    of its text, 1 if it is fixed, and its path), from all rows of ``host``
+    and ``html``."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, streams = {}, {}
@@ -189,15 +202,20 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                     x[0] += len(text)
                     x[1] += links
                     x[2].append(text)
+                # Copies of a text count as one page, whatever stands in their chrome.
+                whole = xxhash.xxh3_64_intdigest("\n".join(t for p, t, _ in found if not is_chrome(p))) >> 1
                 for path, (chars, links, texts) in seen.items():
                     digest = xxhash.xxh3_64_intdigest("\n".join(texts)) >> 1
-                    x = rows.setdefault((host, path), [0, 0, 0, digest, digest])
-                    x[:] = x[0] + 1, x[1] + chars, x[2] + links, min(x[3], digest), max(x[4], digest)
-            yield pd.DataFrame([(h, "", s, n, 0, 0, 0, 0) for (h, s), n in streams.items()] + [(h, p, "", *x) for (h, p), x in rows.items()],
-                               columns=["host", "path", "stream", "n", "chars", "links", "low", "high"])
+                    x = rows.setdefault((host, path), [0, 0, 0, digest, digest, set()])
+                    x[:5] = x[0] + 1, x[1] + chars, x[2] + links, min(x[3], digest), max(x[4], digest)
+                    if len(x[5]) < SAME_PAGES:
+                        x[5].add(whole)
+            yield pd.DataFrame([(h, "", s, n, 0, 0, 0, 0, []) for (h, s), n in streams.items()] + [(h, p, "", *x[:5], list(x[5]) if x[3] == x[4] else []) for (h, p), x in rows.items()],
+                               columns=["host", "path", "stream", "n", "chars", "links", "low", "high", "pages"])
 
-    found = written(pages.mapInPandas(read, "host string, path string, stream string, n long, chars long, links long, low long, high long")
-                    .groupBy("host", "path", "stream").agg(*[F.sum(c).alias(c) for c in ("n", "chars", "links")], F.min("low").alias("low"), F.max("high").alias("high")), "page-slots")
+    found = written(pages.mapInPandas(read, "host string, path string, stream string, n long, chars long, links long, low long, high long, pages array<long>")
+                    .groupBy("host", "path", "stream").agg(*[F.sum(c).alias(c) for c in ("n", "chars", "links")], F.min("low").alias("low"), F.max("high").alias("high"),
+                         F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).alias("pages")), "page-slots")
 
     def infer(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[tuple[str, bool]] = []
@@ -210,7 +228,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     # A host's streams are aligned in parts first, so none is gathered whole.
     streams = found.filter("path = ''").select("host", "stream", "n", F.pmod(F.xxhash64("stream"), F.lit(STREAM_PARTS)).alias("part"))
     whole = streams.groupBy("host", "part").applyInPandas(infer, "host string, stream string, n long").groupBy("host").applyInPandas(infer, "host string, stream string, n long")
-    figures = found.filter("path != ''").groupBy("host").agg(F.collect_list(F.struct("path", "n", "chars", "links", (F.col("low") == F.col("high")).alias("same"))).alias("slots"))
+    figures = found.filter("path != ''").groupBy("host").agg(F.collect_list(F.struct("path", "n", "chars", "links", ((F.col("low") == F.col("high")) & (F.col("pages") >= SAME_PAGES)).alias("fixed"))).alias("slots"))
 
     @F.pandas_udf("string")
     def own(streams: pd.Series, figures: pd.Series) -> pd.Series:
@@ -220,8 +238,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             lines = []
             for path in dict.fromkeys(s.removesuffix("?") for s in stream.split("\n")):
                 r = known.get(path)
-                if r and not is_chrome(path) and 2 * r["links"] <= r["chars"] and not (r["same"] and r["n"] >= SAME_PAGES):
-                    lines.append(f"{r['chars'] / r['n']:.3f} {path}")
+                if r and not is_chrome(path) and 2 * r["links"] <= r["chars"]:
+                    lines.append(f"{r['chars'] / r['n']:.3f} {r['fixed']:d} {path}")
             out.append("\n".join(lines))
         return pd.Series(out, dtype=object)
 
@@ -236,18 +254,19 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     @F.pandas_udf("string")
     def text(pages: pd.Series, owns: pd.Series) -> pd.Series:
-        hosts: dict[str, dict[str, float]] = {}
+        hosts: dict[str, list[list[str]]] = {}
         mains: dict[tuple[str, frozenset[str]], set[str]] = {}
         out = []
         for page, own in zip(pages, owns):
             own = own or ""
             if own not in hosts:
-                hosts[own] = {path: float(chars) for chars, _, path in (line.partition(" ") for line in own.split("\n") if line)}
+                hosts[own] = [line.split(" ", 2) for line in own.split("\n") if line]
             found = slots(page)
             filled = frozenset(p for p, _, _ in found)
             main = mains.get((own, filled))
             if main is None:
-                main = mains[own, filled] = main_slots({p: chars for p, chars in hosts[own].items() if p in filled})
+                here = [x for x in hosts[own] if x[2] in filled]
+                main = mains[own, filled] = main_slots({p: float(chars) for chars, _, p in here}, {p for _, fixed, p in here if fixed == "1"})
             out.append(" ".join(t for p, t, _ in found if p in main))
         return pd.Series(out, dtype=object)
 

@@ -27,6 +27,17 @@ def test_page_texts_of_several_templates_on_one_host(spark):
         assert found == {**{i: f"T {i} " + " ".join([f"long text {i}"] * 20) for i in range(20)}, **{i: f"Note {i} short {i}" for i in range(20, 23)}, 23: "plain 23"}
 
 
+def test_page_texts_that_never_change(spark):
+    copy = "<body><nav>Home {0}</nav><div class='entry'><h1>One</h1><p>and the same text</p></div></body>"
+    headed = "<body><article><h2 class='kind'>Report</h2><p>on number {0}</p></article></body>"
+    entry = "<body><div class='entry'><h2>Report</h2><p>of some greater length on number {0}, told in full</p></div><div class='legal'>All rights</div></body>"
+    pages = {"a": (copy, "One and the same text"), "b": (headed, "Report on number {0}"), "c": (entry, "Report of some greater length on number {0}, told in full")}
+    for n in (4, 9):
+        rows = [(f"{host}{i}", f"http://{host}.example/", page.format(i)) for host, (page, _) in pages.items() for i in range(n)]
+        found = {r.id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+        assert found == {f"{host}{i}": text.format(i) for host, (_, text) in pages.items() for i in range(n)}
+
+
 def test_secrets(make_docs):
     # Made-up credentials.
     access, secret = "AKIA" + "A1B2" * 4, "aB3" * 12
