@@ -4,7 +4,8 @@ Texts become templates: numbers, capitalised names and units give way to typed
 placeholders.  Windows of a template are hashed and joined with those of the
 benchmark items.  Where windows meet, the words behind the placeholders are
 compared: an item's number or name must stand for one and the same word
-throughout the copy.  Items most of whose windows are met so are reported.
+throughout the copy.  Windows that hold one which does not are met only if
+they read the same.  Items most of whose windows are met are reported.
 
 Windows of mostly placeholders say little and are left out on both sides.
 Items shorter than a window are never found, and null texts hold nothing.
@@ -88,10 +89,22 @@ def template_windows(rows: DataFrame, window: int, known: np.ndarray | None) ->
                 if bits is not None and n:
                     place = hashes >> np.uint64(64 - FILTER_BITS)
                     telling = telling & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0)
-                out += [(id_, h, at, n, [w.strip(EDGES) or w for w in words[at:at + window]]) for at, h in zip(np.flatnonzero(telling).tolist(), hashes[telling].view(np.int64).tolist())]
+                out += [(id_, h, at, n, " ".join([w.strip(EDGES) or w for w in words[at:at + window]])) for at, h in zip(np.flatnonzero(telling).tolist(), hashes[telling].view(np.int64).tolist())]
             yield pd.DataFrame(out, columns=["id", "hash", "at", "n", "words"])
 
-    return rows.mapInPandas(cut, f"id {rows.schema['id'].dataType.simpleString()}, hash long, at int, n int, words array<string>")
+    return rows.mapInPandas(cut, f"id {rows.schema['id'].dataType.simpleString()}, hash long, at int, n int, words string")
+
+
+def steady(asked: list[str], given: list[str]) -> list[bool]:
+    """Which windows of a copy are met: those that read the same, and those
+    whose every word in ``asked`` stands for one word throughout the copy."""
+    if asked == given:
+        return [True] * len(asked)
+    pairs = [list(zip(a.split(" "), b.split(" "))) for a, b in zip(asked, given)]
+    stands: dict[str, set[str]] = {}
+    for a, b in {p for window in pairs for p in window}:
+        stands.setdefault(a, set()).add(b)
+    return [x == y or all(len(stands[a]) == 1 for a, _ in window) for x, y, window in zip(asked, given, pairs)]
 
 
 def find_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
@@ -107,13 +120,15 @@ def find_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
         bits[row.byte] = row.bits
     asked = asked.select(F.col("id").alias("item"), "hash", F.col("at").alias("item_at"), F.col("n").alias("item_n"), F.col("words").alias("item_words"))
     met = template_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window, bits).drop("n").join(asked, "hash")
-    # Windows of one copy lie at one distance from the item's.
-    pairs = F.explode(F.arrays_zip(F.col("item_words").alias("a"), F.col("words").alias("b")))
-    slots = met.select("id", "item", "item_n", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", pairs.alias("slot"))
-    copies = slots.groupBy("id", "item", "item_n", "shift").agg(
-        F.collect_set("item_at").alias("places"), F.count_distinct("slot.a").alias("asked"), F.count_distinct("slot").alias("pairs"),
-        F.max(F.col("slot.a") != F.col("slot.b")).alias("changed"))
-    found = copies.filter(F.col("asked") == F.col("pairs")).groupBy("id", "item", "item_n").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.max("changed").alias("changed"))
+    # Windows of one copy lie at one distance from the item's, so a copy has no more of them than the item.
+    copies = met.groupBy("id", "item", "item_n", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_list(F.struct("item_at", "item_words", "words")).alias("met"))
+
+    @F.pandas_udf("array<int>")
+    def places(at: pd.Series, asked: pd.Series, given: pd.Series) -> pd.Series:
+        return pd.Series([[int(i) for i, ok in zip(x, steady(list(a), list(b))) if ok] for x, a, b in zip(at, asked, given)], dtype=object)
+
+    copies = copies.select("id", "item", "item_n", places("met.item_at", "met.item_words", "met.words").alias("places"), (F.col("met.item_words") != F.col("met.words")).alias("changed"))
+    found = copies.filter(F.size("places") > 0).groupBy("id", "item", "item_n").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.max("changed").alias("changed"))
     share = F.size("places") / F.col("item_n")
     return found.filter(share >= similarity).select("id", "item", share.alias("share"), "changed")
 

@@ -84,3 +84,12 @@ def test_benchmark_items_with_other_values(spark, make_docs):
     found = {(r.id, r.item, r.changed) for r in decontaminate.find_benchmark(docs, items).collect()}
     assert found == {(3, 1, False), (4, 1, True)}
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [0, 1, 2, 5, 6]
+
+
+def test_benchmark_item_with_one_of_two_names_changed(spark, make_docs):
+    words = [f"w{chr(97 + i // 6)}{chr(97 + i % 6)}" for i in range(38)]
+    words[4] = words[30] = "Anna"
+    docs = make_docs([" ".join(words[:30] + ["Boris"] + words[31:]), " ".join(words[:12])])
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    found = decontaminate.find_benchmark(docs, items).collect()
+    assert [(r.id, r.item, round(r.share, 3), r.changed) for r in found] == [(0, 1, round(29 / 34, 3), True)]
