@@ -7,8 +7,9 @@ compared: an item's number or name must stand for one and the same word
 throughout the copy.  Windows that hold one which does not are met only if
 they read the same.  Items most of whose windows are met are reported.
 
-Windows of mostly placeholders say little and are left out on both sides.
-Items shorter than a window are never found, and null texts hold nothing.
+Windows of mostly placeholders say little, so these meet by their exact words
+only, and an item shorter than a window is one window of exact words.  Scripts
+without spaces are read character by character.  Null texts hold nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import written
 from .phrases import run_hashes
 
 WINDOW = 5
@@ -36,63 +38,102 @@ NUMBER = re.compile(r"[$€£+-]?\d[\d.,:/]*(?:st|nd|rd|th|%)?")
 UNITS = set("""mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds
 ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
 cent cents dollar dollars euro euros percent degree degrees volt volts watt watts kb mb gb""".split())
+# Characters of scripts that put no spaces between words.
+SPACELESS = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 EDGES = ".,;:!?\"'()[]{}«»“”‘’…"
 
 PLAIN, NUMERIC, NAME, UNIT = range(4)
+PLACEHOLDERS = np.array([xxhash.xxh3_64_intdigest(f"<{kind}>") for kind in range(4)], np.uint64)
 
 
 class _Tokens(dict):
-    """Hash of a word as it stands in a template; the lowest two bits hold its kind."""
+    """Hash of a word; the lowest two bits hold its kind."""
 
     def __missing__(self, word: str) -> int:
         core = word.strip(EDGES) or word
         kind = NUMERIC if NUMBER.fullmatch(core) else NAME if core[0].isupper() else UNIT if core in UNITS else PLAIN
         if len(self) > KNOWN_WORDS:
             self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(core if kind in (PLAIN, UNIT) else f"<{kind}>") & ~3 | kind
+        self[word] = found = xxhash.xxh3_64_intdigest(core.encode("utf-8", "surrogatepass")) & ~3 | kind
         return found
 
 
 _tokens = _Tokens()
 
 
-def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words, template hashes and kinds of a text.  A unit counts as one only after a number."""
-    words = (text or "").split()
+def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a text, their hashes, those of its template, and the words'
+    kinds.  A unit counts as one only after a number."""
+    text = text or ""
+    words = (text if text.isascii() else SPACELESS.sub(r" \1 ", text)).split()
     found = np.fromiter(map(_tokens.__getitem__, words), np.uint64, len(words))
     kinds = (found & np.uint64(3)).astype(np.int8)
     after = np.zeros(len(words), bool)
     after[1:] = kinds[:-1] == NUMERIC
     kinds = np.where((kinds == UNIT) & ~after, PLAIN, kinds)
-    return words, np.where(kinds == UNIT, np.uint64(UNIT), found | np.uint64(3)), kinds
+    exact = found | np.uint64(3)
+    return words, exact, np.where(kinds == PLAIN, exact, PLACEHOLDERS[kinds]), kinds
 
 
-def windows(text: str | None, window: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words, hashes of a text's windows, and which windows are telling."""
-    words, hashes, kinds = template(text)
+def windows(text: str | None, window: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Words and their hashes, hashes of a text's windows, and which windows
+    are telling; the others are hashed by their exact words."""
+    words, exact, hashes, kinds = template(text)
     plain = np.concatenate([[0], np.cumsum(kinds == PLAIN)])
-    return words, run_hashes(hashes, window), plain[window:] - plain[:-window] >= LEAST_PLAIN if len(words) >= window else np.zeros(0, bool)
+    telling = plain[window:] - plain[:-window] >= LEAST_PLAIN if len(words) >= window else np.zeros(0, bool)
+    return words, exact, np.where(telling, run_hashes(hashes, window), run_hashes(exact, window)), telling
 
 
-def template_windows(rows: DataFrame, window: int, known: np.ndarray | None) -> DataFrame:
-    """``id``, ``hash``, ``at``, ``words`` of the telling windows, and their
-    number ``n`` in the text; with ``known``, of those in this filter."""
-    shared = rows.sparkSession.sparkContext.broadcast(known)
+def first_of_each(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return at[np.unique(hashes[at], return_index=True)[1]]
+
+
+def item_windows(items: DataFrame, window: int) -> DataFrame:
+    """``item``, ``hash``, ``item_at``, ``telling``, ``item_words`` and
+    ``size`` (in words) of all windows, and how many of them (``item_n``) and
+    of the telling ones (``item_told``) the item has."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for id_, text in zip(batch["id"], batch["text"]):
+                words, exact, hashes, telling = windows(text, window)
+                size = min(window, len(words))
+                if 0 < size < window:
+                    hashes, telling = run_hashes(exact, size), np.zeros(1, bool)
+                told = int(telling.sum())
+                out += [(id_, h, at, t, " ".join([w.strip(EDGES) or w for w in words[at:at + size]]), size, len(hashes), told) for at, (h, t) in enumerate(zip(hashes.view(np.int64).tolist(), telling.tolist()))]
+            yield pd.DataFrame(out, columns=["item", "hash", "item_at", "telling", "item_words", "size", "item_n", "item_told"])
+
+    return items.mapInPandas(cut, f"item {items.schema['id'].dataType.simpleString()}, hash long, item_at int, telling boolean, item_words string, size int, item_n int, item_told int")
+
+
+def known_windows(docs: DataFrame, window: int, known: np.ndarray, sizes: list[int]) -> DataFrame:
+    """``id``, ``hash``, ``at`` and ``words`` of the windows in the filter
+    ``known``, with those of exact words in the given smaller ``sizes``.  Of
+    equal windows of exact words in a text, one is enough."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = shared.value
+
+        def among(hashes: np.ndarray) -> np.ndarray:
+            place = hashes >> np.uint64(64 - FILTER_BITS)
+            return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) > 0
+
         for batch in batches:
             out = []
             for id_, text in zip(batch["id"], batch["text"]):
-                words, hashes, telling = windows(text, window)
-                n = int(telling.sum())
-                if bits is not None and n:
-                    place = hashes >> np.uint64(64 - FILTER_BITS)
-                    telling = telling & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0)
-                out += [(id_, h, at, n, " ".join([w.strip(EDGES) or w for w in words[at:at + window]])) for at, h in zip(np.flatnonzero(telling).tolist(), hashes[telling].view(np.int64).tolist())]
-            yield pd.DataFrame(out, columns=["id", "hash", "at", "n", "words"])
+                words, exact, hashes, telling = windows(text, window)
+                met = among(hashes)
+                found = [(hashes, np.concatenate([np.flatnonzero(met & telling), first_of_each(hashes, np.flatnonzero(met & ~telling))]), window)]
+                for size in sizes:
+                    runs = run_hashes(exact, size)
+                    found.append((runs, first_of_each(runs, np.flatnonzero(among(runs))), size))
+                for runs, places, size in found:
+                    out += [(id_, h, at, " ".join([w.strip(EDGES) or w for w in words[at:at + size]])) for at, h in zip(places.tolist(), runs[places].view(np.int64).tolist())]
+            yield pd.DataFrame(out, columns=["id", "hash", "at", "words"])
 
-    return rows.mapInPandas(cut, f"id {rows.schema['id'].dataType.simpleString()}, hash long, at int, n int, words string")
+    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, hash long, at int, words string")
 
 
 def steady(asked: list[str], given: list[str]) -> list[bool]:
@@ -110,26 +151,29 @@ def steady(asked: list[str], given: list[str]) -> list[bool]:
 def find_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                    window: int = WINDOW, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document and item found in it: ``id``, ``item``,
-    ``share`` of the item's windows that are met, and ``changed``, whether
-    numbers, names or units differ."""
-    asked = template_windows(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), window, None)
+    ``share`` of the item's windows that are met (of all or of the telling
+    ones, whichever is larger), and ``changed``, whether numbers, names or
+    units differ."""
+    asked = written(item_windows(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), window), "benchmark-windows")
+    sizes = sorted(r["size"] for r in asked.filter(F.col("size") < window).select("size").distinct().collect())
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     place = asked.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"))
     parts = place.groupBy(F.expr("shiftright(place, 3)").alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(place % 8 as int)))").alias("bits"))
     for row in parts.toLocalIterator():
         bits[row.byte] = row.bits
-    asked = asked.select(F.col("id").alias("item"), "hash", F.col("at").alias("item_at"), F.col("n").alias("item_n"), F.col("words").alias("item_words"))
-    met = template_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window, bits).drop("n").join(asked, "hash")
-    # Windows of one copy lie at one distance from the item's, so a copy has no more of them than the item.
-    copies = met.groupBy("id", "item", "item_n", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_list(F.struct("item_at", "item_words", "words")).alias("met"))
+    met = known_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window, bits, sizes).join(asked, "hash")
+    # Windows of one copy lie at one distance from the item's, so a copy has no more of them than the item.  Exact words are met anywhere.
+    item = ["id", "item", "item_n", "item_told"]
+    copies = met.groupBy(*item, F.when(F.col("telling"), F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_list(F.struct("item_at", "item_words", "words")).alias("met"))
 
     @F.pandas_udf("array<int>")
     def places(at: pd.Series, asked: pd.Series, given: pd.Series) -> pd.Series:
         return pd.Series([[int(i) for i, ok in zip(x, steady(list(a), list(b))) if ok] for x, a, b in zip(at, asked, given)], dtype=object)
 
-    copies = copies.select("id", "item", "item_n", places("met.item_at", "met.item_words", "met.words").alias("places"), (F.col("met.item_words") != F.col("met.words")).alias("changed"))
-    found = copies.filter(F.size("places") > 0).groupBy("id", "item", "item_n").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.max("changed").alias("changed"))
-    share = F.size("places") / F.col("item_n")
+    copies = copies.select(*item, F.col("shift").isNotNull().alias("telling"), places("met.item_at", "met.item_words", "met.words").alias("places"), (F.col("met.item_words") != F.col("met.words")).alias("changed"))
+    count = lambda of: F.size(F.array_distinct(F.flatten(F.collect_list(F.when(of, F.col("places"))))))
+    found = copies.filter(F.size("places") > 0).groupBy(*item).agg(count(F.col("telling")).alias("told"), count(~F.col("telling")).alias("exact"), F.max("changed").alias("changed"))
+    share = F.greatest(F.try_divide("told", "item_told"), (F.col("told") + F.col("exact")) / F.col("item_n"))
     return found.filter(share >= similarity).select("id", "item", share.alias("share"), "changed")
 
 

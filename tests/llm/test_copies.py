@@ -93,3 +93,11 @@ def test_benchmark_item_with_one_of_two_names_changed(spark, make_docs):
     items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
     found = decontaminate.find_benchmark(docs, items).collect()
     assert [(r.id, r.item, round(r.share, 3), r.changed) for r in found] == [(0, 1, round(29 / 34, 3), True)]
+
+
+def test_benchmark_items_of_numbers_names_few_words_or_no_spaces(spark, make_docs):
+    given = ["3 14 15 92 65 35 89 79", "Anna Boris Clara David Emil Frida Gustav Hanna", "Who wrote Faust?", "今天天气很好我们去公园散步吧", "12 + 30 = 42 and 7 * 8 = 56"]
+    docs = make_docs([f"Before {text} after" for text in given[:3]] + [f"昨天{given[3]}。", "13 + 31 = 44 and 6 * 9 = 54", "3 14 15 92 66 36 80 70", "Anna Boris Carl", "Who wrote it?", "今天"])
+    items = spark.createDataFrame(list(enumerate(given)), "item_id int, text string")
+    found = decontaminate.find_benchmark(docs, items).collect()
+    assert sorted((r.id, r.item, r.share, r.changed) for r in found) == [(i, i, 1.0, i == 4) for i in range(5)]
