@@ -71,15 +71,17 @@ def linked(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak parts whose complementary parts stand within ``scope``.
 
     ``parts`` has ``id``, ``hash``, ``start``, ``rank``, ``end``.  Texts are
-    cut into cells of ``scope`` code points and parts near each other meet in
-    one of a cell and its neighbours, so no text's parts are all paired."""
+    cut into cells of ``scope`` code points.  A weak part lies in all cells that
+    it touches, the others in all that they touch when widened by ``scope``, so
+    parts near each other share a cell and no text's parts are all paired."""
     roles = F.array(*[F.lit(k[1]) for k in KINDS])
-    rows = parts.withColumn("role", F.get(roles, F.col("rank"))).withColumn("cell", F.floor(F.col("start") / scope))
-    weak = rows.filter(F.col("rank") >= len(STRONG))
+    rows = parts.withColumn("role", F.get(roles, F.col("rank")))
+    cells = lambda wider: F.explode(F.sequence(F.floor((F.col("start") - wider) / scope), F.floor((F.col("end") + wider) / scope)))
+    weak = rows.filter(F.col("rank") >= len(STRONG)).withColumn("cell", cells(0))
     # Per cell and role the nearest parts on either side decide, so one row a role is enough for whole cells; edges are checked exactly.
     other = rows.select(
         F.col("id").alias("o_id"), F.col("hash").alias("o_hash"), F.col("role").alias("o_role"), F.col("start").alias("o_start"), F.col("end").alias("o_end"),
-        F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("o_cell"),
+        cells(scope).alias("o_cell"),
     ).groupBy("o_id", "o_hash", "o_cell", "o_role").agg(F.sort_array(F.collect_set(F.struct("o_start", "o_end"))).alias("places"))
     near = F.exists("places", lambda p: (p["o_start"] <= F.col("end") + scope) & (p["o_end"] >= F.col("start") - scope))
     on = (F.col("id").eqNullSafe(F.col("o_id"))) & (F.col("hash") == F.col("o_hash")) & (F.col("cell") == F.col("o_cell")) & (F.col("role") != F.col("o_role"))

@@ -55,6 +55,16 @@ def test_secrets(make_docs):
     assert clean[0] is None and clean[3] == "[secret] and [secret]" and clean[4] == given[4]
 
 
+def test_secrets_are_linked_wherever_they_stand(make_docs):
+    # Made-up credentials.
+    secret, login = "aB3" * 20 + "x", "login=somebody"
+    places = [(at, gap) for at in (0, 1, 150, 199, 200, 201) for gap in (1, 195, 200, 201)]
+    texts = [" " * at + a + " " * gap + b for at, gap in places for a, b in ((secret, login), (login, secret))]
+    long = ["aB3" * 300 + " " * 150 + login, login + " " * 150 + "aB3" * 300]
+    found = [r.spans for r in credentials.report(make_docs(texts + long)).orderBy("doc_id").collect()]
+    assert [len(s.split(",")) if s else 0 for s in found] == [2 * (gap <= 200) for _, gap in places for _ in range(2)] + [2, 2]
+
+
 def test_fingerprints(make_docs, odd_texts):
     for per_block in (1000, 3):
         rows = merkle.with_next_text(make_docs(odd_texts), "doc_id", "text", docs_per_block=per_block).orderBy("id").collect()
