@@ -89,26 +89,26 @@ def first_of_each(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
-    """``item``, ``hash``, ``item_at``, ``telling``, ``item_words`` and
+    """``item``, ``item_text`` (a hash), ``hash``, ``item_at``, ``telling``, ``item_words`` and
     ``size`` (in words) of all windows, and how many of them (``item_n``) and
     of the telling ones (``item_told``) the item has."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for id_, text in zip(batch["id"], batch["text"]):
+            for id_, key, text in zip(batch["id"], batch["key"], batch["text"]):
                 words, exact, hashes, telling = windows(text, window)
                 size = min(window, len(words))
                 if 0 < size < window:
                     hashes, telling = run_hashes(exact, size), np.zeros(1, bool)
                 told = int(telling.sum())
-                out += [(id_, h, at, t, " ".join([w.strip(EDGES) or w for w in words[at:at + size]]), size, len(hashes), told) for at, (h, t) in enumerate(zip(hashes.view(np.int64).tolist(), telling.tolist()))]
-            yield pd.DataFrame(out, columns=["item", "hash", "item_at", "telling", "item_words", "size", "item_n", "item_told"])
+                out += [(id_, key, h, at, t, " ".join([w.strip(EDGES) or w for w in words[at:at + size]]), size, len(hashes), told) for at, (h, t) in enumerate(zip(hashes.view(np.int64).tolist(), telling.tolist()))]
+            yield pd.DataFrame(out, columns=["item", "item_text", "hash", "item_at", "telling", "item_words", "size", "item_n", "item_told"])
 
-    return items.mapInPandas(cut, f"item {items.schema['id'].dataType.simpleString()}, hash long, item_at int, telling boolean, item_words string, size int, item_n int, item_told int")
+    return items.mapInPandas(cut, f"item {items.schema['id'].dataType.simpleString()}, item_text long, hash long, item_at int, telling boolean, item_words string, size int, item_n int, item_told int")
 
 
 def known_windows(docs: DataFrame, window: int, known: np.ndarray, sizes: list[int]) -> DataFrame:
-    """``id``, ``hash``, ``at`` and ``words`` of the windows in the filter
+    """``id``, ``text_hash``, ``hash``, ``at`` and ``words`` of the windows in the filter
     ``known``, with those of exact words in the given smaller ``sizes``.  Of
     equal windows of exact words in a text, one is enough."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
@@ -122,7 +122,7 @@ def known_windows(docs: DataFrame, window: int, known: np.ndarray, sizes: list[i
 
         for batch in batches:
             out = []
-            for id_, text in zip(batch["id"], batch["text"]):
+            for id_, key, text in zip(batch["id"], batch["key"], batch["text"]):
                 words, exact, hashes, telling = windows(text, window)
                 met = among(hashes)
                 found = [(hashes, np.concatenate([np.flatnonzero(met & telling), first_of_each(hashes, np.flatnonzero(met & ~telling))]), window)]
@@ -130,10 +130,10 @@ def known_windows(docs: DataFrame, window: int, known: np.ndarray, sizes: list[i
                     runs = run_hashes(exact, size)
                     found.append((runs, first_of_each(runs, np.flatnonzero(among(runs))), size))
                 for runs, places, size in found:
-                    out += [(id_, h, at, " ".join([w.strip(EDGES) or w for w in words[at:at + size]])) for at, h in zip(places.tolist(), runs[places].view(np.int64).tolist())]
-            yield pd.DataFrame(out, columns=["id", "hash", "at", "words"])
+                    out += [(id_, key, h, at, " ".join([w.strip(EDGES) or w for w in words[at:at + size]])) for at, h in zip(places.tolist(), runs[places].view(np.int64).tolist())]
+            yield pd.DataFrame(out, columns=["id", "text_hash", "hash", "at", "words"])
 
-    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, hash long, at int, words string")
+    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, text_hash long, hash long, at int, words string")
 
 
 def steady(asked: list[str], given: list[str]) -> list[bool]:
@@ -151,19 +151,21 @@ def steady(asked: list[str], given: list[str]) -> list[bool]:
 def find_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                    window: int = WINDOW, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document and item found in it: ``id``, ``item``,
-    ``share`` of the item's windows that are met (of all or of the telling
+    ``text_hash`` of the document, ``share`` of the item's windows that are met (of all or of the telling
     ones, whichever is larger), and ``changed``, whether numbers, names or
-    units differ."""
-    asked = written(item_windows(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")), window), "benchmark-windows")
+    units differ.  Rows that share an id, or have none, are told apart by
+    their texts."""
+    keyed = lambda rows, id_, text: rows.select(F.col(id_).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    asked = written(item_windows(keyed(items, item_col, item_text_col), window), "benchmark-windows")
     sizes = sorted(r["size"] for r in asked.filter(F.col("size") < window).select("size").distinct().collect())
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     place = asked.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"))
     parts = place.groupBy(F.expr("shiftright(place, 3)").alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(place % 8 as int)))").alias("bits"))
     for row in parts.toLocalIterator():
         bits[row.byte] = row.bits
-    met = known_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window, bits, sizes).join(asked, "hash")
+    met = known_windows(keyed(docs, id_col, text_col), window, bits, sizes).join(asked, "hash")
     # Windows of one copy lie at one distance from the item's, so a copy has no more of them than the item.  Exact words are met anywhere.
-    item = ["id", "item", "item_n", "item_told"]
+    item = ["id", "text_hash", "item", "item_text", "item_n", "item_told"]
     copies = met.groupBy(*item, F.when(F.col("telling"), F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_list(F.struct("item_at", "item_words", "words")).alias("met"))
 
     @F.pandas_udf("array<int>")
@@ -174,10 +176,10 @@ def find_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     count = lambda of: F.size(F.array_distinct(F.flatten(F.collect_list(F.when(of, F.col("places"))))))
     found = copies.filter(F.size("places") > 0).groupBy(*item).agg(count(F.col("telling")).alias("told"), count(~F.col("telling")).alias("exact"), F.max("changed").alias("changed"))
     share = F.greatest(F.try_divide("told", "item_told"), (F.col("told") + F.col("exact")) / F.col("item_n"))
-    return found.filter(share >= similarity).select("id", "item", share.alias("share"), "changed")
+    return found.filter(share >= similarity).select("id", "text_hash", "item", share.alias("share"), "changed")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = find_benchmark(docs, items, id_col, text_col).select(F.col("id").alias("_found")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["_found"]), "left_anti")
+    found = find_benchmark(docs, items, id_col, text_col).select(F.col("id").alias("_found"), F.col("text_hash").alias("_text")).distinct()
+    return docs.join(found, docs[id_col].eqNullSafe(found["_found"]) & (F.xxhash64(docs[text_col]) == found["_text"]), "left_anti")

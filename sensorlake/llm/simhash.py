@@ -135,6 +135,14 @@ def fingerprint_links(prints: DataFrame, distance: int = 3, per_slice: int = POI
     return dealt.mapInPandas(link, "a long, b long").distinct()
 
 
+def grouped(prints: DataFrame, first: Column, distance: int) -> DataFrame:
+    """``print``, ``label`` of its group, and ``low``, the smallest ``first``
+    among the rows of ``prints`` with this fingerprint."""
+    points = prints.groupBy("print").agg(F.min(first).alias("low"))
+    labels = components(fingerprint_links(prints, distance)).withColumnRenamed("node", "print")
+    return points.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, distance: int = 3) -> DataFrame:
     """``id``, ``print`` and ``component_id``: the smallest id among all
     documents reachable over links of at most ``distance`` differing bits.
@@ -143,9 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows without an id are grouped too, but never name a group.
     """
     prints = written(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), words).alias("print")), "simhash-prints")
-    points = prints.groupBy("print").agg(F.min("id").alias("low"))
-    labels = components(fingerprint_links(prints, distance)).withColumnRenamed("node", "print")
-    placed = points.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
+    placed = grouped(prints, F.col("id"), distance)
     names = placed.groupBy("label").agg(F.min("low").alias("component_id"))
     named = written(placed.join(names, "label").select("print", "component_id"), "simhash-groups")
     return prints.join(named, "print").select("id", "print", "component_id")
@@ -157,8 +163,11 @@ def hex_digits(print_: Column) -> Column:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id.
-    Of rows that repeat this id, one stays; a group without ids keeps one row."""
-    kept = near_duplicates(docs, id_col, text_col, words, distance).filter(F.col("id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("id").alias("_kept")).distinct()
-    rows = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
-    return rows.dropDuplicates([id_col])
+    Rows without an id come last; rows that share an id are told apart by
+    their texts, and of rows equal in both one stays."""
+    rows = docs.withColumn("_text", F.xxhash64(text_col))
+    prints = written(rows.select(F.col(id_col).alias("id"), F.col("_text").alias("text"), fingerprint(F.col(text_col), words).alias("print")), "simhash-prints")
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text")
+    kept = grouped(prints, first, distance).groupBy("label").agg(F.min("low").alias("_kept")).select("_kept")
+    on = rows[id_col].eqNullSafe(kept["_kept"]["id"]) & (rows["_text"] == kept["_kept"]["text"])
+    return rows.join(kept, on, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")

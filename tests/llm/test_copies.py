@@ -101,3 +101,17 @@ def test_benchmark_items_of_numbers_names_few_words_or_no_spaces(spark, make_doc
     items = spark.createDataFrame(list(enumerate(given)), "item_id int, text string")
     found = decontaminate.find_benchmark(docs, items).collect()
     assert sorted((r.id, r.item, r.share, r.changed) for r in found) == [(i, i, 1.0, i == 4) for i in range(5)]
+
+
+def test_rows_without_or_with_repeated_ids_are_judged_by_their_text(spark, odd_texts):
+    item = "where the quiet river bends twice before the old stone mill"
+    texts = [odd_texts[9], odd_texts[10], odd_texts[-1], f"so {item} stands"]
+    rows = [(id_, text, "x") for id_ in (None, 7) for text in texts] + [(None, texts[0], "x"), (7, texts[0], "x"), (3, texts[1], "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(7, texts[0]), (3, texts[1]), (7, texts[2]), (7, texts[3])])
+    unnamed = docs.filter("doc_id is null")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(unnamed).collect()) == sorted(texts)
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert decontaminate.drop_contaminated(docs, items).count() == len(rows) - 2
