@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of Parquet tables: ``(spark, data_dir) -> DataFrame``.
 
 Tables: ``documents`` (``doc_id``, ``text``, ...), ``pages`` (``page_id``,
-``url``, ``html``), ``benchmark`` (``item_id``, ``text``) and ``labels``
-(``doc_id``, ``quality``, ``toxic``).  Tokenizer files lie in the folder that
+``url``, ``html``), ``benchmark`` (``item_id``, ``text``), ``labels``
+(``doc_id``, ``quality``, ``toxic``) and ``embeddings`` (``vec_id``,
+``embedding``).  Tokenizer files lie in the folder that
 the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import credentials, decontaminate, merkle, phrases, pieces, quality, simhash, token_files, toxicity, wrappers
+from . import credentials, decontaminate, filter_audit, merkle, phrases, pieces, quality, simhash, token_files, toxicity, vector_search, wrappers
 
 SIMHASH_WORDS = 3
 SIMHASH_DISTANCE = 3
@@ -97,3 +98,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited copy, compared."""
     return merkle.edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each corpus filter removes by language, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    found = vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
