@@ -8,16 +8,16 @@ matching tags) and appends the per-reading ``HIGH_CO`` detections with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import (
-    CO_HIGH, HEAT_DRYING, HIGH_CO, HUMIDITY_LOW, RATE_OF_CHANGE, ROWS_PER_BLOCK, SUSTAINED_HIGH_TEMP, SUSTAINED_TEMP,
+    CO_HIGH, HEAT_DRYING, HIGH_CO, HUMIDITY_LOW, RATE_OF_CHANGE, SUSTAINED_HIGH_TEMP, SUSTAINED_TEMP,
     TEMP_HIGH, TEMP_RISE, WINDOW_METRICS, WINDOW_SECONDS,
 )
 from ..functions.numeric import ts_seconds
 from ..schemas import EVENT_COLUMNS, ROLLUP_COLUMNS
-from .windows import WindowSpec, with_neighbours
+from .windows import WindowSpec, over_frames
 
 
 def high_co(readings: DataFrame, threshold: float = CO_HIGH) -> DataFrame:
@@ -29,17 +29,14 @@ def high_co(readings: DataFrame, threshold: float = CO_HIGH) -> DataFrame:
     )
 
 
-def rising_temp(readings: DataFrame, size: float = WINDOW_SECONDS, rise: float = TEMP_RISE,
-                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def rising_temp(readings: DataFrame, size: float = WINDOW_SECONDS, rise: float = TEMP_RISE) -> DataFrame:
     """One event per reading more than ``rise`` °C warmer than its device's
     lowest temperature in the ``size`` seconds before it.  Dropouts (no
     temperature, or exactly 0.0) are ignored."""
-    size_us = round(size * 1e6)
-    d = with_neighbours(readings.filter(F.col("temp") != F.lit(0.0)), size_us, 0, rows_per_block)
-    before = Window.partitionBy("device", "_blk").orderBy("_us").rangeBetween(-size_us, -1)
-    return d.withColumn("low", F.min("temp").over(before)).filter(
-        (F.col("_blk") == F.col("_home")) & (F.col("temp") - F.col("low") > F.lit(rise))
-    ).select("arrival_id", "device", ts_seconds("ts").alias("ts"), "temp", "low", F.lit(RATE_OF_CHANGE).alias("event_type"))
+    known = readings.filter(F.col("temp") != F.lit(0.0))
+    lows = over_frames(known, round(size * 1e6), -1, ["arrival_id", "device", "ts", "temp"], [("low", "min", "temp")])
+    return lows.filter(F.col("temp") - F.col("low") > F.lit(rise)).select(
+        "arrival_id", "device", ts_seconds("ts").alias("ts"), "temp", "low", F.lit(RATE_OF_CHANGE).alias("event_type"))
 
 
 def sustained_predicate(threshold: float = SUSTAINED_TEMP) -> Column:

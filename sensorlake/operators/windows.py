@@ -9,9 +9,10 @@ Aggregates ignore nulls; ``sample_count`` counts every row.
 Tumbling and hopping windows are epoch-aligned ``[start, start + size)``
 buckets computed with integer arithmetic on epoch microseconds, then a plain
 ``groupBy(device, start)``: partial aggregation happens before the shuffle
-and the key spreads a busy device over many windows.  Sliding, session and
-count windows are ordered scans; they use the block helpers of
-``sensorlake.operators.scans`` so no device is gathered into one task.
+and the key spreads a busy device over many windows.  Sliding windows run over
+short slices of time.  Session and count windows are ordered scans; they use the
+block helpers of ``sensorlake.operators.scans`` so no device is gathered into
+one task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from ..config import ROWS_PER_BLOCK, WINDOW_METRICS, WINDOW_SECONDS
 from ..functions.numeric import floor_div
 from ..schemas import ROLLUP_COLUMNS
-from .scans import add_blocks, block_bounds, block_of, block_previous, block_row_number, block_running_max, drop_blocks
+from .scans import add_blocks, block_previous, block_row_number, block_running_max, drop_blocks
 
 
 def _us(seconds: float) -> int:
@@ -104,34 +105,50 @@ def rollup_hopping(readings: DataFrame, size: float = WINDOW_SECONDS, step: floa
     )
 
 
-def with_neighbours(readings: DataFrame, before_us: int, after_us: int, rows_per_block: int) -> DataFrame:
-    """Rows with ``_us`` and a block ``_blk``, for frames that reach from
-    ``before_us`` before a row to ``after_us`` after it.  A device with more
-    than ``rows_per_block`` rows is cut into blocks, and each row is copied to
-    every block whose frames reach it: frames are whole where ``_blk`` is the
-    row's own block ``_home``."""
-    d = readings.withColumn("_us", F.unix_micros("ts"))
-    bounds = block_bounds(d.withColumn("_pos", F.col("_us")), ["device"], rows_per_block)
-    if bounds is None:
-        return d.withColumn("_home", F.lit(0).cast("long")).withColumn("_blk", F.lit(0).cast("long"))
-    d = d.join(F.broadcast(bounds), "device", "left").withColumn("_bounds", F.coalesce("_bounds", F.array().cast("array<bigint>")))
-    reached = F.sequence(block_of(F.col("_us") - F.lit(after_us)), block_of(F.col("_us") + F.lit(before_us)))
-    return d.withColumn("_home", block_of(F.col("_us"))).withColumn("_blk", F.explode(reached)).drop("_bounds")
-
-
-def rollup_sliding(readings: DataFrame, size: float = WINDOW_SECONDS, delay: float = 0.0,
-                   rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def over_frames(readings: DataFrame, before_us: int, after_us: int, keep: list[str],
+                measures: list[tuple[str, str, str]]) -> DataFrame:
+    """Aggregates of each reading's frame: its device's readings from
+    ``before_us`` before it to ``after_us`` after it, both ends included.
+
+    ``measures`` are triples of a name, an aggregate (``sum``, ``count``,
+    ``min`` or ``max``) and a column.  ``keep`` are the columns to return
+    beside them; together they identify a reading.
+
+    Time is cut into slices as long as a frame, so a frame is always the end
+    of one slice and the beginning of the next.  Running aggregates from both
+    sides of a slice give these two parts, and cost the same however many
+    readings a frame holds."""
+    length = before_us + after_us
+    if length <= 0:
+        raise ValueError("frames need a length")
+    # A record at each end of the frame, and one at the reading unless its frame ends there.
+    places = [(-before_us, "from", False), (after_us, "to", after_us == 0)] + [(0, "at", True)] * (after_us != 0)
+    us = F.unix_micros("ts")
+    ends = F.explode(F.array(*[F.struct((us + F.lit(by)).alias("us"), F.lit(kind).alias("kind"), F.lit(holds).alias("holds")) for by, kind, holds in places]))
+    d = readings.withColumn("_end", ends).withColumn("_slice", floor_div(F.col("_end.us"), length))
+    order, first = F.col("_end.us"), Window.unboundedPreceding
+    slices = Window.partitionBy("device", "_slice")
+    before, after = slices.orderBy(order).rangeBetween(first, 0), slices.orderBy(order.desc()).rangeBetween(first, 0)
+    part = lambda how, c, frame: getattr(F, how)(F.when(F.col("_end.holds"), F.col(c))).over(frame)
+    parts = d.select(*keep, "_end", *[
+        F.when(F.col("_end.kind") == "to", part(how, c, before)).otherwise(part(how, c, after)).alias(f"_{name}") for name, how, c in measures])
+    merged = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+    return parts.filter(F.col("_end.kind") != "at").groupBy(*keep).agg(*[merged[how](f"_{name}").alias(name) for name, how, _ in measures])
+
+
+def rollup_sliding(readings: DataFrame, size: float = WINDOW_SECONDS, delay: float = 0.0) -> DataFrame:
     """One rollup per reading over the device's readings with ``ts`` in
-    ``[ts - size, ts + delay]`` (both ends inclusive; equal times share a frame)."""
+    ``[ts - size, ts + delay]`` (both ends inclusive; equal times share a frame).
+    ``arrival_id`` identifies a reading."""
     size_us, delay_us = _us(size), _us(delay)
-    d = with_neighbours(readings, size_us, delay_us, rows_per_block)
-    frame = Window.partitionBy("device", "_blk").orderBy("_us").rangeBetween(-size_us, delay_us)
-    rolled = d.select(
-        "arrival_id", "device", "_us", "_home", "_blk",
-        *[expr.over(frame).alias(name) for name, expr in rollup_aggregate_pairs()],
-    ).filter(F.col("_blk") == F.col("_home"))
+    means = ["temp", "humidity", "co", "lpg", "smoke"]
+    rows = readings.filter(F.col("ts").isNotNull()).withColumns({"_us": F.unix_micros("ts"), "_one": F.lit(1)})
+    rolled = over_frames(rows, size_us, delay_us, ["arrival_id", "device", "_us"], [
+        *[(f"{how}_{c}", how, c) for c in means for how in ("sum", "count")],
+        ("max_temp", "max", "temp"), ("min_temp", "min", "temp"), ("sample_count", "count", "_one")])
     return _finish(
-        rolled.withColumn("window_start", floor_div(F.col("_us") - F.lit(size_us), 1000))
+        rolled.withColumns({f"avg_{c}": F.try_divide(f"sum_{c}", f"count_{c}") for c in means})
+        .withColumn("window_start", floor_div(F.col("_us") - F.lit(size_us), 1000))
         .withColumn("window_end", floor_div(F.col("_us") + F.lit(delay_us), 1000)),
         extra_first=["arrival_id"],
     )
@@ -237,7 +254,7 @@ class WindowSpec:
                 raise ValueError("hopping windows need a step")
             return rollup_hopping(readings, self.size, self.step)
         if self.kind == "sliding":
-            return rollup_sliding(readings, self.size, self.delay, rows_per_block).drop("arrival_id")
+            return rollup_sliding(readings, self.size, self.delay).drop("arrival_id")
         if self.kind == "session":
             return rollup_session(readings, self.gap, self.max_duration, rows_per_block)
         if self.kind == "count":

@@ -35,7 +35,6 @@ def events(spark):
 
 CASES = {
     "seq_classify": lambda r, e, n: S.seq_classify(r, rows_per_block=n),
-    "sliding": lambda r, e, n: W.rollup_sliding(r, 10.0, 2.0, n),
     "session": lambda r, e, n: W.rollup_session(r, 5.0, 30.0, n),
     "count": lambda r, e, n: W.rollup_count(r, 10, 3, rows_per_block=n),
     "profile": lambda r, e, n: Q.sensor_profile(r, n),

@@ -30,5 +30,4 @@ def test_split_devices_give_the_same(spark):
     readings = read_table(spark, data, "readings")
     events = R.rule_events(readings, W.WindowSpec("tumbling", 10.0))
     assert_same_rows(M.alert_incidents(events, rows_per_block=7), duckdb_frame(P.ALERT_INCIDENTS_SQL, data))
-    assert_same_rows(R.rising_temp(readings, rows_per_block=50), duckdb_frame(P.RISING_TEMP_SQL, data))
     assert_same_rows(M.watermark_choice(readings, rows_per_block=50), duckdb_frame(P.WATERMARK_CHOICE_SQL, data))
