@@ -106,13 +106,14 @@ def rollup_hopping(readings: DataFrame, size: float = WINDOW_SECONDS, step: floa
 
 
 def over_frames(readings: DataFrame, before_us: int, after_us: int, keep: list[str],
-                measures: list[tuple[str, str, str]]) -> DataFrame:
+                measures: list[tuple[str, str, str]], wanted: Column | None = None) -> DataFrame:
     """Aggregates of each reading's frame: its device's readings from
     ``before_us`` before it to ``after_us`` after it, both ends included.
 
     ``measures`` are triples of a name, an aggregate (``sum``, ``count``,
     ``min`` or ``max``) and a column.  ``keep`` are the columns to return
-    beside them; together they identify a reading.
+    beside them; together they identify a reading.  Readings for which
+    ``wanted`` does not hold are in the frames of others, but have none.
 
     Time is cut into slices as long as a frame, so a frame is always the end
     of one slice and the beginning of the next.  Running aggregates from both
@@ -124,8 +125,9 @@ def over_frames(readings: DataFrame, before_us: int, after_us: int, keep: list[s
     # A record at each end of the frame, and one at the reading unless its frame ends there.
     places = [(-before_us, "from", False), (after_us, "to", after_us == 0)] + [(0, "at", True)] * (after_us != 0)
     us = F.unix_micros("ts")
-    ends = F.explode(F.array(*[F.struct((us + F.lit(by)).alias("us"), F.lit(kind).alias("kind"), F.lit(holds).alias("holds")) for by, kind, holds in places]))
-    d = readings.withColumn("_end", ends).withColumn("_slice", floor_div(F.col("_end.us"), length))
+    records = lambda ends: F.array(*[F.struct((us + F.lit(by)).alias("us"), F.lit(kind).alias("kind"), F.lit(holds).alias("holds")) for by, kind, holds in ends])
+    ends = records(places) if wanted is None else F.when(wanted, records(places)).otherwise(records([(0, "at", True)]))
+    d = readings.withColumn("_end", F.explode(ends)).withColumn("_slice", floor_div(F.col("_end.us"), length))
     order, first = F.col("_end.us"), Window.unboundedPreceding
     slices = Window.partitionBy("device", "_slice")
     before, after = slices.orderBy(order).rangeBetween(first, 0), slices.orderBy(order.desc()).rangeBetween(first, 0)
@@ -136,16 +138,16 @@ def over_frames(readings: DataFrame, before_us: int, after_us: int, keep: list[s
     return parts.filter(F.col("_end.kind") != "at").groupBy(*keep).agg(*[merged[how](f"_{name}").alias(name) for name, how, _ in measures])
 
 
-def rollup_sliding(readings: DataFrame, size: float = WINDOW_SECONDS, delay: float = 0.0) -> DataFrame:
-    """One rollup per reading over the device's readings with ``ts`` in
-    ``[ts - size, ts + delay]`` (both ends inclusive; equal times share a frame).
-    ``arrival_id`` identifies a reading."""
+def rollup_sliding(readings: DataFrame, size: float = WINDOW_SECONDS, delay: float = 0.0, wanted: Column | None = None) -> DataFrame:
+    """One rollup per reading (for which ``wanted`` holds) over the device's
+    readings with ``ts`` in ``[ts - size, ts + delay]`` (both ends inclusive;
+    equal times share a frame).  ``arrival_id`` identifies a reading."""
     size_us, delay_us = _us(size), _us(delay)
     means = ["temp", "humidity", "co", "lpg", "smoke"]
     rows = readings.filter(F.col("ts").isNotNull()).withColumns({"_us": F.unix_micros("ts"), "_one": F.lit(1)})
     rolled = over_frames(rows, size_us, delay_us, ["arrival_id", "device", "_us"], [
         *[(f"{how}_{c}", how, c) for c in means for how in ("sum", "count")],
-        ("max_temp", "max", "temp"), ("min_temp", "min", "temp"), ("sample_count", "count", "_one")])
+        ("max_temp", "max", "temp"), ("min_temp", "min", "temp"), ("sample_count", "count", "_one")], wanted)
     return _finish(
         rolled.withColumns({f"avg_{c}": F.try_divide(f"sum_{c}", f"count_{c}") for c in means})
         .withColumn("window_start", floor_div(F.col("_us") - F.lit(size_us), 1000))
@@ -189,24 +191,28 @@ def rollup_session(readings: DataFrame, gap: float = 5.0, max_duration: float |
 def rollup_count(readings: DataFrame, size: int = 100, step: int | None = None,
                  order_col: str = "arrival_id", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Windows of ``size`` readings per device, one ending at every ``step``-th
-    reading; only full windows.
+    reading; only full windows.  Readings are numbered per device by
+    ``(ts, order_col)``."""
+    order = [F.col("ts"), F.col(order_col)]
+    d = add_blocks(readings, ["device"], F.unix_micros("ts"), rows_per_block)
+    return count_windows(drop_blocks(block_row_number(d, ["device"], order, "_n")), size, step)
+
 
-    Readings are numbered ``n`` per device by ``(ts, order_col)``.  Each row is
-    copied to the windows that hold it (``ceil(size / step)`` at most) and the
-    copies are grouped by ``(device, end_n)``, which spreads a busy device over
-    many groups instead of framing it in one task."""
+def count_windows(numbered: DataFrame, size: int, step: int | None = None) -> DataFrame:
+    """The count windows of readings that have their device's number ``_n``.
+
+    Each row is copied to the windows that hold it (``ceil(size / step)`` at
+    most) and the copies are grouped by ``(device, end_n)``, which spreads a busy
+    device over many groups instead of framing it in one task."""
     step = size if step is None else step
     if size < 1 or step < 1:
         raise ValueError("count windows need size >= 1 and step >= 1")
-    order = [F.col("ts"), F.col(order_col)]
-    d = add_blocks(readings, ["device"], F.unix_micros("ts"), rows_per_block)
-    d = drop_blocks(block_row_number(d, ["device"], order, "_n"))
     # Window ends e with e >= size, (e - size) % step == 0 and n <= e <= n + size - 1.
     lo = F.greatest(F.col("_n"), F.lit(size))
     first_end = lo + F.pmod(F.lit(size) - lo, F.lit(step))
     last_end = F.col("_n") + F.lit(size - 1)
     ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, F.lit(step).cast("long")))
-    expanded = d.withColumn("end_n", F.explode(ends))
+    expanded = numbered.withColumn("end_n", F.explode(ends))
     grouped = expanded.groupBy("device", "end_n").agg(
         *rollup_aggregates(), F.min("ts").alias("_first"), F.max("ts").alias("_last")
     ).filter(F.col("sample_count") == F.lit(size))

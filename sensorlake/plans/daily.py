@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from ..functions.numeric import floor_div
 from ..session import new_run_dir
 from ..sources import messages as M
 from ..sources.tables import read_table
-from ..streaming.ingest import store_batch
+from ..streaming.ingest import finished_loads, store_batch
 from .ingest import DECODED_READINGS
 
 ARRIVAL = ["received_at_ms", "msg_id"]
@@ -22,14 +21,6 @@ def _load_date() -> Column:
     return F.date_from_unix_date(floor_div(F.col("received_at_ms"), 86_400_000).cast("int"))
 
 
-def _finished(spark: SparkSession, stats: str) -> set[int]:
-    try:
-        return {r.batch_no for r in spark.read.parquet(stats).select("batch_no").collect()}
-    except AnalysisException:
-        # Nothing has been loaded yet.
-        return set()
-
-
 def daily_store_loads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the telemetry messages day by day into one store, then every day
     once more, and report what each load added.
@@ -49,7 +40,7 @@ def daily_store_loads(spark: SparkSession, data_dir: str, folder: str | None = N
     loads = [(i, *load) for i, load in enumerate(((p, d.day, d.n) for p in (1, 2) for d in days), 1)]
 
     first = read_table(spark, data_dir, "stored_readings")
-    finished = _finished(spark, stats)
+    finished = {r.batch_no for r in finished_loads(spark, stats).collect()}
     if 0 not in finished:
         store_batch(spark, first, 0, first.limit(0), store, stats, ["ts"])
     for n, _, day, _ in loads:
@@ -58,7 +49,7 @@ def daily_store_loads(spark: SparkSession, data_dir: str, folder: str | None = N
             store_batch(spark, rows.drop("load_date"), n, first.limit(0), store, stats, ARRIVAL)
 
     report = spark.createDataFrame(loads, "batch_no BIGINT, pass_no INT, load_date DATE, messages BIGINT")
-    done = spark.read.parquet(stats).select("batch_no", "received", "stored", "conflicts")
+    done = finished_loads(spark, stats)
     # One row per load, so one ordered scan is enough.
     rows_after = F.sum("stored").over(Window.orderBy("batch_no"))
     return done.withColumn("store_rows", rows_after).join(F.broadcast(report), "batch_no").select(

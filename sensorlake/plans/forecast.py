@@ -324,10 +324,13 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 
 def trained_forecaster(spark: SparkSession, data_dir: str, **params):
-    """Train (once per session, data folder and parameters), evaluate, save with card and
+    """Train (once per session, replay lines and parameters), evaluate, save with card and
     return ``(path, model, card)``.  A saved model is reloaded through the
     card checks."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(sorted(params.items())))
+    # Files that changed make another model.
+    lines = read_table(spark, data_dir, "csv_lines").select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    files = lines.agg(F.count("*"), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, tuple(files), tuple(sorted(params.items())))
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
@@ -411,12 +414,12 @@ def score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-engine event messages to predictive alerts with the trained forest.
 
-    Undecodable payloads are counted; the alerts are written as a table and
+    Payloads that hold no event are counted; the alerts are written as a table and
     read back."""
     _, model, card = trained_forecaster(spark, data_dir)
     run = new_run_dir(spark, "event_alerts_job")
     messages = read_table(spark, data_dir, "event_messages")
-    messages.filter(~M.is_json_object(F.col("payload"))).agg(F.count(F.lit(1)).alias("undecodable")) \
+    messages.agg(F.count_if(~M.holds_event(F.col("payload"))).alias("undecodable")) \
         .write.mode("overwrite").parquet(os.path.join(run, "undecodable_count"))
     events = M.decode_events(messages)
     alerts = AL.predictive_alerts(FT.asof_history(events, 4), _devices(spark, data_dir), model, 4, card["version"])

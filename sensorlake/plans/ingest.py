@@ -259,8 +259,11 @@ def clean_reading_counts(readings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay readings kept for training: known base devices, no dropouts."""
-    return clean_readings_frame(csv_readings(spark, data_dir), read_table(spark, data_dir, "device_profiles"))
+    """Replay readings kept for training: known base devices, no dropouts.  The
+    numbers of rows kept and left out are written to the run's folder."""
+    readings, profiles = csv_readings(spark, data_dir), read_table(spark, data_dir, "device_profiles")
+    clean_reading_counts(readings, profiles).write.mode("overwrite").parquet(os.path.join(new_run_dir(spark, "clean_readings"), "counts"))
+    return clean_readings_frame(readings, profiles)
 
 
 CLEAN_READINGS_SQL = f"""
@@ -270,7 +273,7 @@ CLEAN_READINGS_SQL = f"""
 """
 
 
-def readings_ingest_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_ingest_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the telemetry messages into the store and return the appended rows.
 
     Payloads that are not JSON objects, or lack a time or device, go to a
@@ -279,12 +282,13 @@ def readings_ingest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     and stored through the checkpointed first-wins store: the earliest
     arrival (``received_at_ms``, ``msg_id``) of each new key is appended to
     the date-partitioned store, with write statistics per micro-batch, and a
-    stopped load resumes from its checkpoint without duplicates."""
+    stopped load resumes from its checkpoint without duplicates.  Called again
+    with the same ``folder``, the job appends only what is new."""
     from ..operators import quality as Q
     from ..streaming import common as SC
     from ..streaming import ingest as SI
 
-    run = new_run_dir(spark, "readings_ingest_store")
+    run = folder or new_run_dir(spark, "readings_ingest_store")
     messages = read_table(spark, data_dir, "sensor_messages")
     stored = read_table(spark, data_dir, "stored_readings")
     decoded = M.decode_readings(messages)
@@ -294,10 +298,10 @@ def readings_ingest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     Q.transport_latency(decoded).write.mode("overwrite").parquet(os.path.join(run, "latency_audit"))
 
     stream = M.decode_readings(SC.table_stream(spark, data_dir, "sensor_messages")).filter(M.has_key())
-    store_path = os.path.join(run, "store")
-    SI.stream_store(stream, stored, store_path, os.path.join(run, "write_stats"), os.path.join(run, "checkpoint"),
+    store_path, stats = os.path.join(run, "store"), os.path.join(run, "write_stats")
+    SI.stream_store(stream, stored, store_path, stats, os.path.join(run, "checkpoint"),
                     ["received_at_ms", "msg_id"])
-    return SI.read_stream_store(spark, store_path).select(*READING_COLUMNS)
+    return SI.read_stream_store(spark, store_path, stats).select(*READING_COLUMNS)
 
 
 READINGS_INGEST_STORE_SQL = f"""
@@ -324,13 +328,16 @@ def backfill_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def csv_backfill_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_backfill_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Backfill the store from the replay CSV lines and return the appended rows.
 
     Rejected lines (no time or device) are counted into a table beside the
     store.  Appending is first-wins by (ts, device) in file and line order, so
-    repeated lines store once and a rerun appends nothing."""
-    run = new_run_dir(spark, "csv_backfill_store")
+    repeated lines store once.  Called again with the same ``folder``, the job
+    appends only what is new, and replaces a load that broke off."""
+    from ..streaming import ingest as SI
+
+    run = folder or new_run_dir(spark, "csv_backfill_store")
     lines = read_table(spark, data_dir, "csv_lines")
     parsed = C.csv_readings(lines)
     rejected = parsed.filter(
@@ -340,10 +347,10 @@ def csv_backfill_store(spark: SparkSession, data_dir: str) -> DataFrame:
         rejected.agg(F.lit("rejected").alias("outcome"), F.count(F.lit(1)).alias("lines")))
      .write.mode("overwrite").parquet(os.path.join(run, "line_counts")))
     rows = backfill_rows(parsed)
-    new_rows = ST.idempotent_append(rows, read_table(spark, data_dir, "stored_readings"), ["file_name", "line_no"])
-    store_path = os.path.join(run, "store")
-    ST.append_to_store(new_rows, store_path)
-    return ST.read_store(spark, store_path).select(*READING_COLUMNS)
+    store_path, stats = os.path.join(run, "store"), os.path.join(run, "write_stats")
+    load = SI.finished_loads(spark, stats).count()
+    SI.store_batch(spark, rows, load, read_table(spark, data_dir, "stored_readings"), store_path, stats, ["file_name", "line_no"])
+    return SI.read_stream_store(spark, store_path, stats).select(*READING_COLUMNS)
 
 
 CSV_BACKFILL_STORE_SQL = f"""

@@ -29,6 +29,7 @@ from ..streaming import events as SE
 from ..streaming import ingest as SI
 from ..streaming import keyed as SK
 from ..streaming import rules as SR
+from ..streaming import steps as SS
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, kind: str = "parquet") -> list[dict]:
@@ -54,14 +55,15 @@ def stream_decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store(spark: SparkSession, data_dir: str, files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None) -> DataFrame:
     """Store the reading stream first-wins by (ts, device); returns every row
-    the stream appended.  Per-batch stats are written beside the store."""
-    run = new_run_dir(spark, "stream_store")
-    store = os.path.join(run, "store")
-    SI.stream_store(SC.table_stream(spark, data_dir, "readings"), read_table(spark, data_dir, "stored_readings"),
-                    store, os.path.join(run, "stats"), os.path.join(run, "checkpoint"))
-    return SI.read_stream_store(spark, store).select(*READING_COLUMNS)
+    the stream appended.  Per-batch stats are written beside the store.  Called
+    again with the same ``folder``, it appends what is new."""
+    run = folder or new_run_dir(spark, "stream_store")
+    store, stats = os.path.join(run, "store"), os.path.join(run, "stats")
+    SI.stream_store(SC.table_stream(spark, data_dir, "readings", files_per_batch), read_table(spark, data_dir, "stored_readings"),
+                    store, stats, os.path.join(run, "checkpoint"))
+    return SI.read_stream_store(spark, store, stats).select(*READING_COLUMNS)
 
 
 def _closed_file_sink(df: DataFrame, run: str, out: str, time_col: str = "ts", time_type: str = "timestamp") -> list[dict]:
@@ -108,28 +110,42 @@ def stream_rules_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_rules(spark, data_dir, step=5.0)
 
 
-def _keyed(spark: SparkSession, data_dir: str, job: str, build, delay_seconds: float | None, files_per_batch: int) -> DataFrame:
-    """Rollups by ``build(stream, delay)``; late readings are in the run's metrics."""
-    run = new_run_dir(spark, job)
-    out = os.path.join(run, "rollups")
+def _readings_in_steps(spark: SparkSession, data_dir: str, job: str, step: SS.Step, delay_seconds: float | None, files_per_batch: int,
+                       folder: str | None, ended: bool) -> DataFrame:
+    """The results of a step over the reading stream.  ``folder`` keeps its
+    state for a later call; pass ``ended=False`` while more readings are to come.
+    The metrics of an ended run tell how many readings came too late."""
+    folder = folder or new_run_dir(spark, job)
     delay = _covering_delay(spark, data_dir, delay_seconds)
-    progress = _closed_file_sink(build(_marked_readings(spark, data_dir, run, files_per_batch), delay), run, out)
-    write_metrics(spark, run, {"late": SC.rows_dropped_by_watermark(progress)})
-    return spark.read.parquet(out)
+    readings = SS.in_time_order(_marked_readings(spark, data_dir, folder, files_per_batch), delay)
+    steps = SS.run_in_steps(readings, folder, step)
+    if ended:
+        SC.write_end_marker(spark, os.path.join(folder, "end"))
+        SS.run_in_steps(readings, folder, step)
+        SS.close_steps(steps, step)
+        used = steps.log().agg(F.coalesce(F.sum("read"), F.lit(0))).first()[0]
+        write_metrics(spark, folder, {"late": read_table(spark, data_dir, "readings").count() - used})
+    return steps.results()
 
 
 def stream_sliding_rollup(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
-                          files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
+                          files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None, ended: bool = True) -> DataFrame:
     """One 10 s look-back rollup per reading over the reading stream."""
-    return _keyed(spark, data_dir, "stream_sliding_rollup", lambda s, late: SK.stream_sliding_rollup(s, 10.0, 0.0, late),
-                  delay_seconds, files_per_batch)
+    return _readings_in_steps(spark, data_dir, "stream_sliding_rollup", SK.sliding_step(10.0), delay_seconds, files_per_batch, folder, ended)
 
 
 def stream_session_rollup(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
-                          files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
+                          files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None, ended: bool = True) -> DataFrame:
     """Session rollups (5 s gap, 60 s maximum) over the reading stream."""
-    return _keyed(spark, data_dir, "stream_session_rollup",
-                  lambda s, late: SK.stream_session_rollup(s, 5.0, 60.0, late), delay_seconds, files_per_batch)
+    return _readings_in_steps(spark, data_dir, "stream_session_rollup", SK.session_step(5.0, 60.0), delay_seconds, files_per_batch, folder, ended)
+
+
+def stream_rules_session(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
+                         files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None, ended: bool = True,
+                         window: W.WindowSpec = W.WindowSpec("session", gap=5.0, max_duration=60.0)) -> DataFrame:
+    """The rule set over the reading stream with session windows, or with
+    sliding or count windows."""
+    return _readings_in_steps(spark, data_dir, "stream_rules_session", SR.rule_step(window), delay_seconds, files_per_batch, folder, ended)
 
 
 STREAM_SESSION_ROLLUP_SQL = """
@@ -156,53 +172,52 @@ STREAM_SESSION_ROLLUP_SQL = """
 
 
 def stream_count_rollup(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
-                        files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
+                        files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None, ended: bool = True) -> DataFrame:
     """Count rollups of 100 readings per device over the reading stream."""
-    return _keyed(spark, data_dir, "stream_count_rollup", lambda s, late: SK.stream_count_rollup(s, 100, 100, late),
-                  delay_seconds, files_per_batch)
+    return _readings_in_steps(spark, data_dir, "stream_count_rollup", SK.count_step(100), delay_seconds, files_per_batch, folder, ended)
 
 
-def stream_seq_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_seq_integrity(spark: SparkSession, data_dir: str, files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None) -> DataFrame:
     """Running sequence audit totals over the reading stream."""
-    run = new_run_dir(spark, "stream_seq_integrity")
-    out = os.path.join(run, "partials")
-    file_sink(SK.stream_seq_counts(SC.table_stream(spark, data_dir, "readings")), out,
-               os.path.join(run, "checkpoint"))
-    parts = spark.read.parquet(out)
+    readings = SC.table_stream(spark, data_dir, "readings", files_per_batch)
+    parts = SS.run_in_steps(readings, folder or new_run_dir(spark, "stream_seq_integrity"), SK.sequence_step()).results()
     return parts.agg(
-        F.count_distinct(F.when(F.col("received") > 0, F.col("device"))).alias("devices"),
+        F.count_distinct("device").alias("devices"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
           for c in ("received", "missing", "gaps", "duplicates", "out_of_order")],
     )
 
 
-def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counters(spark: SparkSession, data_dir: str, files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None) -> DataFrame:
     """Running latency, event-type and history-depth counters."""
-    run = new_run_dir(spark, "stream_counters")
-    readings = SC.table_stream(spark, data_dir, "readings")
-    events = M.decode_events(SC.table_stream(spark, data_dir, "event_messages"))
-    SE.stream_counters(readings, events, os.path.join(run, "counters"), os.path.join(run, "checkpoint"))
-    return SE.counters_table(spark, os.path.join(run, "counters"))
+    folder = folder or new_run_dir(spark, "stream_counters")
+    readings = SC.table_stream(spark, data_dir, "readings", files_per_batch)
+    events = M.decode_events(SC.table_stream(spark, data_dir, "event_messages", files_per_batch))
+    SE.stream_counters(readings, events, os.path.join(folder, "counters"), os.path.join(folder, "checkpoint"))
+    return SE.counters_table(spark, os.path.join(folder, "counters"))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
-                  files_per_batch: int = SC.FILES_PER_BATCH) -> DataFrame:
-    """Predictive alerts over the event message stream with the trained
-    forest; keyed history state, alert table sink.  The watermark delay covers
+                  files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None, ended: bool = True) -> DataFrame:
+    """Predictive alerts over the event message stream with the trained forest.
+    ``folder`` keeps each device's history for a later call; pass
+    ``ended=False`` while more messages are to come.  The watermark delay covers
     the table's lateness unless it is given."""
     from .forecast import trained_forecaster
 
     _, model, card = trained_forecaster(spark, data_dir)
     devices = device_list(read_table(spark, data_dir, "device_profiles"))
-    run = new_run_dir(spark, "stream_alerts")
+    folder = folder or new_run_dir(spark, "stream_alerts")
     decoded = M.decode_events(SC.table_stream(spark, data_dir, "event_messages", files_per_batch))
     if delay_seconds is None:
         delay_seconds = SC.largest_lateness(spark, data_dir, "event_messages", M.decode_events, F.timestamp_millis(SE.event_time_ms()))
-    src = SC.with_end_marker(decoded, spark, os.path.join(run, "end"), "event_ts_ms", "bigint")
-    alerts = SE.stream_alerts(src, devices, model, 4, delay_seconds, card["version"])
-    out = os.path.join(run, "alerts")
-    _closed_file_sink(alerts.select("msg_id", *ALERT_COLUMNS), run, out, "event_ts_ms", "bigint")
-    return spark.read.parquet(out)
+    events = SE.events_in_order(SC.with_end_marker(decoded, spark, os.path.join(folder, "end"), "event_ts_ms", "bigint"), delay_seconds)
+    step = SE.alert_step(devices, model, 4, card["version"])
+    steps = SS.run_in_steps(events, folder, step)
+    if ended:
+        SC.write_end_marker(spark, os.path.join(folder, "end"), "event_ts_ms", "bigint")
+        SS.run_in_steps(events, folder, step)
+    return steps.results().select("msg_id", *ALERT_COLUMNS)
 
 
 def event_messages(events: DataFrame) -> DataFrame:

@@ -100,6 +100,13 @@ def undecodable_messages(messages: DataFrame, payload_col: str = "payload") -> D
     return messages.filter(~is_json_object(F.col(payload_col)))
 
 
+def holds_event(payload: Column) -> Column:
+    """Whether a payload is a JSON object with a ``device`` and an ``event_type`` key."""
+    keys = F.json_object_keys(payload)
+    named = F.array_contains(keys, F.lit("device")) & F.array_contains(keys, F.lit("event_type"))
+    return F.coalesce(is_json_object(payload) & named, F.lit(False))
+
+
 def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Rule-engine events from JSON payloads.
 
@@ -107,13 +114,8 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
     JSON null value passes and gives null).  Window bounds below 1e12 are
     taken as seconds; all bounds become whole epoch milliseconds."""
     payload = F.col(payload_col)
-    keys = F.json_object_keys(payload)
     j = F.from_json(payload, EVENT_JSON, STRICT)
-    kept = messages.filter(
-        is_json_object(payload)
-        & F.array_contains(keys, F.lit("device"))
-        & F.array_contains(keys, F.lit("event_type"))
-    ).select("msg_id", "received_at_ms", payload.alias("_payload"), j.alias("_j"))
+    kept = messages.filter(holds_event(payload)).select("msg_id", "received_at_ms", payload.alias("_payload"), j.alias("_j"))
     return kept.select(
         "msg_id", "received_at_ms",
         _string_field(F.col("_payload"), F.col("_j"), "device").alias("device"),

@@ -11,19 +11,23 @@ late and the result must equal the batch operator over the whole table.
 import os
 import tempfile
 
+import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import assert_same_spark, sf_dir
 from sensorlake.operators import rules as R
 from sensorlake.operators import sequence as S
 from sensorlake.operators import windows as W
+from sensorlake.schemas import ROLLUP_COLUMNS
 from sensorlake.sources import store as ST
 from sensorlake.sources.tables import read_table
 from sensorlake.streaming import common as SC
 from sensorlake.streaming import ingest as SI
 from sensorlake.streaming import keyed as SK
 from sensorlake.streaming import rules as SR
+from sensorlake.streaming import steps as SS
 
 PARTS = 8
 DELAY = 3 * 86400.0
@@ -70,11 +74,15 @@ def _file_sink(df, out, ck):
     assert len([p for p in progress if p["numInputRows"] > 0]) >= 2
 
 
+def _step_sink(step):
+    return lambda df, out, ck: SS.run_in_steps(df, out, step)
+
+
 def test_seq_integrity_restart(spark, landed):
     readings, chunks, schema, marker = landed
-    out = _run(spark, chunks, schema, marker, SK.stream_seq_counts, _file_sink, False)
-    parts = spark.read.parquet(out)
-    got = parts.agg(F.count_distinct(F.when(F.col("received") > 0, F.col("device"))).alias("devices"),
+    out = _run(spark, chunks, schema, marker, lambda s: s, _step_sink(SK.sequence_step(rows_per_block=20)), False)
+    parts = SS.StepFolder(spark, out).results()
+    got = parts.agg(F.count_distinct("device").alias("devices"),
                     *[F.sum(c).cast("long").alias(c) for c in ("received", "missing", "gaps", "duplicates",
                                                                "out_of_order")])
     assert_same_spark(got, S.seq_integrity(S.seq_classify(readings)))
@@ -97,17 +105,64 @@ def test_hopping_rules_restart(spark, landed):
     assert_same_spark(spark.read.parquet(out), expected)
 
 
-@pytest.mark.parametrize("kind", ["sliding", "session", "count"])
-def test_keyed_windows_restart(spark, landed, kind):
+WINDOWS = {
+    "sliding ahead": W.WindowSpec("sliding", 10.0, delay=7.0),
+    "short sessions": W.WindowSpec("session", gap=60.0, max_duration=7.0),
+    "whole sessions": W.WindowSpec("session", gap=600.0),
+    "count": W.WindowSpec("count", 20, 5),
+}
+
+
+@pytest.mark.parametrize("kind, delay", [("whole sessions", DELAY), *[(kind, 8 * 3600.0) for kind in ("sliding ahead", "short sessions", "count")]])
+def test_windows_restart(spark, landed, kind, delay):
+    """With the shorter delay rows leave in many steps, and the few late ones are left out on both sides."""
     readings, chunks, schema, marker = landed
-    base = readings.drop("_end")
-    build, expected = {
-        "sliding": (lambda s: SK.stream_sliding_rollup(s, 10.0, 0.0, DELAY), W.rollup_sliding(base, 10.0, 0.0)),
-        "session": (lambda s: SK.stream_session_rollup(s, 5.0, 60.0, DELAY), W.rollup_session(base, 5.0, 60.0)),
-        "count": (lambda s: SK.stream_count_rollup(s, 20, 5, DELAY), W.rollup_count(base, 20, 5)),
-    }[kind]
-    out = _run(spark, chunks, schema, marker, build, _file_sink, True)
-    assert_same_spark(spark.read.parquet(out), expected)
+    window = WINDOWS[kind]
+    step = SK.window_step(window)
+    reads = []
+
+    def watched(rows, carried, upto):
+        reads.append(rows.select("arrival_id").toPandas())
+        return step(rows, carried, upto)
+
+    out = _run(spark, chunks, schema, marker, lambda s: SS.in_time_order(s, delay), _step_sink(watched), True)
+    steps = SS.StepFolder(spark, out)
+    SS.close_steps(steps, step)
+    used = readings.drop("_end").join(F.broadcast(spark.createDataFrame(pd.concat(reads))), "arrival_id")
+    assert used.count() == readings.count() if delay == DELAY else len(reads) > 2
+    assert_same_spark(steps.results().select(*ROLLUP_COLUMNS), window.apply(used).select(*ROLLUP_COLUMNS))
+
+
+def test_windows_of_one_reading(spark, landed):
+    readings = landed[0].drop("_end")
+    early, late = readings.filter("ts < '2026-03-03'"), readings.filter("ts >= '2026-03-03'")
+    first, carried = SK.count_step(1)(early, None, 0)
+    second, _ = SK.count_step(1)(late, carried, 0)
+    assert second.count() > 0
+    assert_same_spark(first.unionByName(second), W.rollup_count(readings, 1))
+
+
+def test_a_broken_step_is_not_seen_and_run_again(spark, landed):
+    readings, chunks, schema, marker = landed
+    step, broken = SK.sliding_step(), []
+
+    def failing(rows, carried, upto):
+        results, carry = step(rows, carried, upto)
+        if not broken:
+            broken.append(1)
+            return results, carry.select("*", F.raise_error(F.lit("disk full")).alias("lost"))
+        return results, carry
+
+    def sink(df, out, ck):
+        try:
+            SS.run_in_steps(df, out, failing)
+        except StreamingQueryException:
+            assert SS.StepFolder(spark, out).results("arrival_id long").count() == 0
+            SS.run_in_steps(df, out, failing)
+
+    out = _run(spark, chunks, schema, marker, lambda s: SS.in_time_order(s, DELAY), sink, True)
+    assert broken
+    assert_same_spark(SS.StepFolder(spark, out).results(), W.rollup_sliding(readings.drop("_end")))
 
 
 def test_store_restart(spark, landed):
@@ -120,7 +175,34 @@ def test_store_restart(spark, landed):
         SI.stream_store(df.drop("_end"), stored, store, stats, ck)
 
     _run(spark, chunks, schema, marker, lambda s: s, sink, False)
-    got = SI.read_stream_store(spark, store).select(*ST.READING_COLUMNS)
+    got = SI.read_stream_store(spark, store, stats).select(*ST.READING_COLUMNS)
     assert_same_spark(got, ST.idempotent_append(readings, stored))
     per_batch = spark.read.parquet(stats).agg(F.sum("received"), F.sum("stored")).first()
     assert per_batch[0] == readings.count() and per_batch[1] == got.count()
+
+
+def test_a_broken_load_is_not_seen_and_replayed(spark, landed, monkeypatch):
+    readings, chunks, schema, marker = landed
+    root, real, broken = tempfile.mkdtemp(prefix="store-broken-"), SI.log_load, []
+    store, stats = os.path.join(root, "store"), os.path.join(root, "stats")
+
+    def breaks(spark, path, number, *figures):
+        if number == 2 and not broken:
+            broken.append(spark.read.parquet(store).filter("load_batch = 2").count())
+            raise OSError("made up for the test")
+        real(spark, path, number, *figures)
+
+    def sink(df, out, ck):
+        rows = df.drop("_end")
+        try:
+            SI.stream_store(rows, rows.sparkSession.createDataFrame([], readings.drop("_end").schema), store, stats, ck)
+        except StreamingQueryException:
+            seen = SI.read_stream_store(spark, store, stats)
+            assert broken[0] > 0 and seen.count() > 0 and seen.filter("load_batch = 2").count() == 0
+            sink(df, out, ck)
+
+    monkeypatch.setattr(SI, "log_load", breaks)
+    _run(spark, chunks, schema, marker, lambda s: s, sink, False)
+    assert broken
+    got = SI.read_stream_store(spark, store, stats).select(*ST.READING_COLUMNS)
+    assert_same_spark(got, ST.idempotent_append(readings, readings.limit(0)))
