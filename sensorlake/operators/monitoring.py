@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import HIGH_CO, ROWS_PER_BLOCK, WINDOW_METRICS, WINDOW_SECONDS
 from ..functions.numeric import floor_div, utc_date
-from .scans import add_blocks, block_running_max, block_running_sum
+from .scans import add_blocks, block_running_max, block_running_sum, order_blocks
 
 MEASURES = ["co", "humidity", "light", "lpg", "motion", "smoke", "temp"]
 CANDIDATE_DELAYS = [0, 1, 10, 60, 600, 3600, 21600]
@@ -38,9 +38,9 @@ def watermark_choice(readings: DataFrame, delays: list[int] = CANDIDATE_DELAYS,
     """For each watermark delay in seconds, the readings that a stream with
     tumbling windows would drop as late, and the windows that this damages or loses."""
     us, size_us = F.unix_micros("ts"), round(size * 1e6)
-    rows = readings.select(F.lit(0).alias("all"), "device", "received_at_ms", "arrival_id", us.alias("us"), floor_div(us, size_us).alias("window"))
+    rows = readings.select("device", "received_at_ms", "arrival_id", us.alias("us"), floor_div(us, size_us).alias("window"))
     order = [F.col("received_at_ms"), F.col("arrival_id")]
-    seen = block_running_max(add_blocks(rows, ["all"], F.col("received_at_ms"), rows_per_block), ["all"], order, "us", "latest")
+    seen = block_running_max(order_blocks(rows, ["received_at_ms", "arrival_id"], rows_per_block), [], order, "us", "latest")
     behind = F.col("latest") - (F.col("window") + 1) * F.lit(size_us)
     late = [F.count_if(behind >= F.lit(s * 1_000_000)).alias(f"late_{s}") for s in delays]
     windows = seen.groupBy("device", "window").agg(F.count("*").alias("n"), *late)

@@ -9,7 +9,7 @@ from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import floor_div, round_half_up
 from ..schemas import MEASURES
 from .joins import join_summary, written
-from .scans import add_blocks, block_previous, block_running_sum, double_position, drop_blocks
+from .scans import add_blocks, block_previous, block_running_sum, double_position, drop_blocks, order_blocks
 
 
 def transport_latency(readings: DataFrame) -> DataFrame:
@@ -133,13 +133,6 @@ def quantiles_from_counts(counts: DataFrame, keys: list[str], quantiles: list[fl
     )
 
 
-def _profile_stats(long: DataFrame, keys: list[str]) -> DataFrame:
-    return long.groupBy(*keys).agg(
-        F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.avg("value").alias("mean"),
-    )
-
-
 def _with_overall(long: DataFrame) -> DataFrame:
     """Per-device rows plus a copy of every row in the overall group.
 
@@ -160,10 +153,14 @@ def _group_device() -> Column:
 def sensor_profile(readings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per device and measure, and over all devices: n, min, max, mean and the
     exact median and 95th percentile (continuous, linear interpolation)."""
-    long = _with_overall(long_measures(readings))
+    # The readings are reduced to value counts per device once; the overall rows are made from these.
+    counts = long_measures(readings).groupBy("device", "measure", "value").agg(F.count("value").alias("n"))
+    groups = _with_overall(counts.withColumn("value", F.struct("value", "n")))
     keys = ["_group", "is_overall", "measure"]
-    stats = _profile_stats(long, keys)
-    q = exact_quantiles(long, keys, "value", [0.5, 0.95], rows_per_block)
+    groups = written(groups.groupBy(*keys, F.col("value.value").alias("_v")).agg(F.sum("value.n").alias("_c")), "profile_counts")
+    n = F.sum("_c")
+    stats = groups.groupBy(*keys).agg(n.alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"), F.try_divide(F.sum(F.col("_v") * F.col("_c")), n).alias("mean"))
+    q = quantiles_from_counts(groups.filter(F.col("_v").isNotNull()), keys, [0.5, 0.95], rows_per_block)
     return stats.join(q, on=keys, how="left").select(
         _group_device(), "is_overall", "measure", "n", "min", "max", "mean",
         F.col("q_0").alias("median"), F.col("q_1").alias("p95"))
@@ -202,18 +199,15 @@ def threshold_calibration(readings: DataFrame, measure: str = "co",
                            for i, q in enumerate(quantiles)])),
     )
     # Count of values <= each candidate: union value counts and candidates in
-    # one value-ordered scan over a single key, cut into blocks by value.
+    # one value-ordered scan, cut into ranges of values.
     counts = per_device.groupBy(F.col("_v").alias("value")).agg(F.sum("_c").alias("_c"))
     total = counts.agg(F.sum("_c").alias("_total")).withColumn("_k", F.lit(0))
     events = counts.select("value", "_c", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("device"),
                            F.lit(None).cast("double").alias("quantile")).unionByName(
         cand_rows.select(F.col("candidate").alias("value"), F.lit(0).cast("long").alias("_c"), F.lit(1).alias("_kind"),
                          "device", "quantile"))
-    events = events.withColumn("_all", F.lit(0))
-    scanned = block_running_sum(
-        add_blocks(events, ["_all"], double_position(F.col("value")), rows_per_block),
-        ["_all"], [F.col("value"), F.col("_kind")], "_c", "_at_or_below",
-    )
+    order = ["value", "_kind"]
+    scanned = block_running_sum(order_blocks(events, order, rows_per_block), [], [F.col(c) for c in order], "_c", "_at_or_below")
     fired = drop_blocks(scanned).filter(F.col("_kind") == 1).withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
     return fired.select(
         "device", "quantile", F.col("value").alias("candidate"),

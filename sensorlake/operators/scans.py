@@ -16,7 +16,9 @@ The summary holds only hot keys' blocks.  A hot key has more than
 blocks, so the summary has at most ``2 * total_rows / rows_per_block`` rows:
 a proven bound, which is why it is broadcast.  Keys below the budget
 keep one block; when no key is over it, the block is a constant and the
-plan is the plain per-key window with a single pass over the input.
+plan is the plain per-key window with a single pass over the input.  A key has at
+most ``QUANTILES`` blocks.  A scan of a whole table has no such limit: it takes
+``order_blocks`` and an empty list of keys.
 
 Usage::
 
@@ -99,6 +101,17 @@ def add_blocks(df: DataFrame, keys: list[str], position: Column,
     )
 
 
+def order_blocks(df: DataFrame, order: list[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Blocks for one scan of the whole table, used with no keys: ``df`` written
+    in ranges of ``order`` of about ``rows_per_block`` rows, as many as it takes."""
+    rows = written(df, "unordered")
+    blocks = -(-rows.count() // rows_per_block)
+    if blocks <= 1:
+        return rows.withColumn(HOT, F.lit(False)).withColumn(BLOCK, F.lit(0).cast("long"))
+    ranges = rows.repartitionByRange(blocks, *order).withColumn(BLOCK, F.spark_partition_id().cast("long"))
+    return written(ranges, "ordered").withColumn(HOT, F.lit(True))
+
+
 def drop_blocks(df: DataFrame) -> DataFrame:
     return df.drop(BLOCK, HOT)
 

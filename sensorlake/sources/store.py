@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import utc_date
-from ..operators.scans import add_blocks, block_row_number, drop_blocks
+from ..operators.scans import add_blocks, block_row_number, drop_blocks, order_blocks
 from ..schemas import READING_COLUMNS, STORED_READING
 
 KEY = ["ts", "device"]
@@ -138,18 +138,17 @@ def write_stats(rows: DataFrame, store: DataFrame, batch_size: int = 500, order_
     other with first-wins rules.
 
     A key is stored by the batch holding its first arrival, unless the store
-    already had it.  Arrival positions are numbered with the blocked scan, so
+    already had it.  Arrival positions are numbered range by range, so
     the global order never passes through one task."""
-    d = rows.withColumn("_all", F.lit(0))
-    d = add_blocks(d, ["_all"], F.col(order_col), rows_per_block)
-    d = drop_blocks(block_row_number(d, ["_all"], [F.col(order_col)], "_pos"))
+    d = order_blocks(rows.select(*dict.fromkeys([*KEY, order_col])), [order_col], rows_per_block)
+    d = drop_blocks(block_row_number(d, [], [F.col(order_col)], "_pos"))
     d = d.withColumn("batch_no", F.floor((F.col("_pos") - F.lit(1)) / F.lit(batch_size)).cast("long") + F.lit(1))
     received = d.groupBy("batch_no").agg(F.count(F.lit(1)).alias("received"))
     firsts = (
         d.filter(F.col("ts").isNotNull() & F.col("device").isNotNull())
         .groupBy(utc_date("ts").alias("date"), *KEY).agg(F.min("batch_no").alias("batch_no"))
     )
-    stored = new_keys_only(firsts, store).groupBy("batch_no").agg(F.count(F.lit(1)).alias("stored"))
+    stored = new_keys_only(firsts, on_days_of(store, rows)).groupBy("batch_no").agg(F.count(F.lit(1)).alias("stored"))
     out = received.join(stored, "batch_no", "left").withColumn("stored", F.coalesce("stored", F.lit(0)).cast("long"))
     # The last batch number is a one-row aggregate, joined on a constant key.
     last = received.agg(F.max("batch_no").alias("_last")).withColumn("_k", F.lit(0))
