@@ -18,7 +18,8 @@ class RecentWords(dict):
 
     def learn(self, texts: list[list[str]]) -> None:
         """Makes sure that every word of ``texts`` has its result."""
-        unknown = set().union(*texts) - self.keys()
+        # Word by word: a difference of sets would go through all words kept.
+        unknown = {w for w in set().union(*texts) if w not in self}
         if len(self) + len(unknown) > self.limit:
             self.former = dict(self)
             self.clear()

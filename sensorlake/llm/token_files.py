@@ -129,7 +129,8 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Strings that have an id of their own wherever they stand.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.model = self.tokenizer.model
         self.known = RecentWords(self.worked_out)
@@ -163,9 +164,13 @@ class WordEncoder:
         return found | {u: array("I", e.ids).tobytes() for u, e in zip(rest, encoded)}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        units = [self.units(t) for t in texts]
+        whole = {i for special in self.special for i, t in enumerate(texts) if special in t}
+        units = [[] if i in whole else self.units(t) for i, t in enumerate(texts)]
         self.known.learn(units)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in units]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in units]
+        for i in whole:
+            ids[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4")
+        return ids
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from sensorlake.llm import pieces, token_files
 
@@ -34,8 +35,8 @@ def test_pieces_equal_the_library(make_docs, odd_texts):
 
 def test_words_equal_the_library():
     encoder = token_files.WordEncoder(path("byte_bpe_50k.json"))
-    given = texts(5000)
-    whole = encoder.tokenizer.encode_batch(given, add_special_tokens=False)
+    given = texts(5000) + ["a <|endoftext|> b", "\u2028x \x1cy\x85 z\xa0", " ", "a\r\nb"]
+    whole = Tokenizer.from_file(path("byte_bpe_50k.json")).encode_batch(given, add_special_tokens=False)
     assert [x.tolist() for x in encoder.encode(given)] == [e.ids for e in whole]
 
 
