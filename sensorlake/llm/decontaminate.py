@@ -40,6 +40,8 @@ ml l liter liters litre litres gallon gallons second seconds minute minutes hour
 cent cents dollar dollars euro euros percent degree degrees volt volts watt watts kb mb gb""".split())
 # Characters of scripts that put no spaces between words.
 SPACELESS = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+# A number and the unit written onto it.
+GLUED = re.compile(rf"(\d)({'|'.join(sorted(UNITS, key=len, reverse=True))})\b")
 EDGES = ".,;:!?\"'()[]{}«»“”‘’…"
 
 PLAIN, NUMERIC, NAME, UNIT = range(4)
@@ -64,7 +66,7 @@ _tokens = _Tokens()
 def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Words of a text, their hashes, those of its template, and the words'
     kinds.  A unit counts as one only after a number."""
-    text = text or ""
+    text = GLUED.sub(r"\1 \2", text or "")
     words = (text if text.isascii() else SPACELESS.sub(r" \1 ", text)).split()
     found = np.fromiter(map(_tokens.__getitem__, words), np.uint64, len(words))
     kinds = (found & np.uint64(3)).astype(np.int8)
@@ -88,10 +90,11 @@ def first_of_each(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return at[np.unique(hashes[at], return_index=True)[1]]
 
 
-def item_windows(items: DataFrame, window: int) -> DataFrame:
+def item_windows(items: DataFrame, window: int, similarity: float) -> DataFrame:
     """``item``, ``item_text`` (a hash), ``hash``, ``item_at``, ``telling``, ``item_words`` and
     ``size`` (in words) of all windows, and how many of them (``item_n``) and
-    of the telling ones (``item_told``) the item has."""
+    of the telling ones (``item_told``) the item has; 0 if these cover less
+    than ``similarity`` of its words, as they then say little about the rest."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -100,7 +103,8 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
                 size = min(window, len(words))
                 if 0 < size < window:
                     hashes, telling = run_hashes(exact, size), np.zeros(1, bool)
-                told = int(telling.sum())
+                covered = len(np.unique(np.flatnonzero(telling)[:, None] + np.arange(window)))
+                told = int(telling.sum()) if covered >= similarity * len(words) else 0
                 out += [(id_, key, h, at, t, " ".join([w.strip(EDGES) or w for w in words[at:at + size]]), size, len(hashes), told) for at, (h, t) in enumerate(zip(hashes.view(np.int64).tolist(), telling.tolist()))]
             yield pd.DataFrame(out, columns=["item", "item_text", "hash", "item_at", "telling", "item_words", "size", "item_n", "item_told"])
 
@@ -151,12 +155,12 @@ def steady(asked: list[str], given: list[str]) -> list[bool]:
 def find_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                    window: int = WINDOW, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document and item found in it: ``id``, ``item``,
-    ``text_hash`` of the document, ``share`` of the item's windows that are met (of all or of the telling
-    ones, whichever is larger), and ``changed``, whether numbers, names or
+    ``text_hash`` of the document, ``share`` of the item's windows that are met (of all or, where they cover
+    the item, of the telling ones, whichever is larger), and ``changed``, whether numbers, names or
     units differ.  Rows that share an id, or have none, are told apart by
     their texts."""
     keyed = lambda rows, id_, text: rows.select(F.col(id_).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
-    asked = written(item_windows(keyed(items, item_col, item_text_col), window), "benchmark-windows")
+    asked = written(item_windows(keyed(items, item_col, item_text_col), window, similarity), "benchmark-windows")
     sizes = sorted(r["size"] for r in asked.filter(F.col("size") < window).select("size").distinct().collect())
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     place = asked.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"))

@@ -103,6 +103,20 @@ def test_benchmark_items_of_numbers_names_few_words_or_no_spaces(spark, make_doc
     assert sorted((r.id, r.item, r.share, r.changed) for r in found) == [(i, i, 1.0, i == 4) for i in range(5)]
 
 
+def test_another_question_with_the_same_opening_is_no_copy(spark, make_docs):
+    item = "Which of the following is in Europe: Paris London Rome Berlin Oslo Madrid Lisbon Vienna"
+    docs = make_docs(["Which of the following is in Asia: Tokyo is one", f"Say: {item}"])
+    found = decontaminate.find_benchmark(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert [(r.id, r.changed) for r in found.collect()] == [(1, False)]
+
+
+def test_units_written_onto_their_numbers(spark, make_docs):
+    item = "a train that runs 12km in 10 minutes needs how long for the next 30km of its way"
+    docs = make_docs(["a train that runs 15 km in 12 minutes needs how long for the next 45km of its way", "a train that runs late needs 12km more"])
+    found = decontaminate.find_benchmark(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert [(r.id, r.changed) for r in found.collect()] == [(0, True)]
+
+
 def test_rows_without_or_with_repeated_ids_are_judged_by_their_text(spark, odd_texts):
     item = "where the quiet river bends twice before the old stone mill"
     texts = [odd_texts[9], odd_texts[10], odd_texts[-1], f"so {item} stands"]
