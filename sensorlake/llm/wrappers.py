@@ -44,6 +44,9 @@ SCOPES = set("article aside body div footer form header html main nav ol section
 CHROME_TAGS = set("nav header footer aside form menu dialog".split())
 CHROME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav(?:bar|igation)?|menu|breadcrumbs?|header|footer|masthead|side-?bar|widgets?|comments?|disqus|respond|replies|reply|cookies?|consent|notices?|alerts?|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|toolbar|pagination|pager|complementary|contentinfo|search)(?=$|[\s_-])", re.I)
 
+# Numbers in names tell pages and entries apart, not kinds of blocks.
+NUMBER = re.compile(r"\d+")
+
 # Share of the text outside chrome that the main region holds at least.
 REGION_SHARE = 0.8
 # A slot that reads the same on so many different pages of a host is fixed.
@@ -107,7 +110,7 @@ def slots(page: str | None) -> list[tuple[str, str, int]]:
                 break
         names = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(token[4])) if token[4] else ""
         # One line, and free of the signs that wrappers are written with.
-        names = " ".join(names.replace(SLOT, " ").replace("?", " ").split())
+        names = " ".join(NUMBER.sub("0", names).replace(SLOT, " ").replace("?", " ").split())
         stack.append((tag, f"{tag}.{names}" if names else tag))
     add(page[at:])
     flush()
@@ -144,19 +147,28 @@ def aligned(wrapper: list[tuple[str, bool]], other: list[tuple[str, bool]]) -> l
 
 @lru_cache(1 << 16)
 def is_chrome(path: str) -> bool:
-    for element in path.split(SLOT):
-        tag, _, names = element.partition(".")
-        if tag in CHROME_TAGS or names and CHROME_NAMES.search(names):
+    """Whether a block belongs to the page's frame.  What holds the whole page
+    does not: ``<html>``, ``<body>``, and a form around further containers right below."""
+    elements = [e.partition(".")[::2] for e in path.split(SLOT)]
+    for i, (tag, names) in enumerate(elements):
+        if tag in ("html", "body"):
+            continue
+        around = tag == "form" and elements[i - 1][0] in ("html", "body", "form") and len(elements) > i + 2
+        if tag in CHROME_TAGS and not around or names and CHROME_NAMES.search(names):
             return True
     return False
 
 
+def in_article(path: str) -> bool:
+    return not {"article", "main"}.isdisjoint(e.partition(".")[0] for e in path.split(SLOT))
+
+
 def main_slots(own: dict[str, float], fixed: set[str]) -> set[str]:
     """Paths that make up the main text, of those that a page fills outside
     its chrome.  ``own`` has the usual length of their text; ``fixed`` are
     those that read the same on different pages."""
     elements = [p.split(SLOT) for p in own]
-    article = {SLOT.join(e) for e in elements if {"article", "main"} & {x.partition(".")[0] for x in e}}
+    article = {p for p in own if in_article(p)}
     frame = fixed - article
     if 2 * sum(own[p] for p in own if p in frame) >= sum(own.values()):
         # Too much for a frame: copies of one text look like this too.
@@ -238,7 +250,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             lines = []
             for path in dict.fromkeys(s.removesuffix("?") for s in stream.split("\n")):
                 r = known.get(path)
-                if r and not is_chrome(path) and 2 * r["links"] <= r["chars"]:
+                if r and not is_chrome(path) and (2 * r["links"] <= r["chars"] or in_article(path)):
                     lines.append(f"{r['chars'] / r['n']:.3f} {r['fixed']:d} {path}")
             out.append("\n".join(lines))
         return pd.Series(out, dtype=object)

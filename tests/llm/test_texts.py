@@ -38,6 +38,16 @@ def test_page_texts_that_never_change(spark):
         assert found == {f"{host}{i}": text.format(i) for host, (_, text) in pages.items() for i in range(n)}
 
 
+def test_page_texts_within_containers_of_the_whole_page(spark):
+    article = '<article class="post-{0}"><h1>T {0}</h1><p>text {0}</p><ul><li><a href="/a">one {0}</a></li></ul></article>'
+    pages = {"a": '<html><body class="home no-sidebar">%s</body></html>', "b": '<html><body><form id="page"><div class="menu">Home</div><div>%s</div></form></body></html>'}
+    rows = [(f"{host}{i}", f"http://{host}.example/", (page % article).format(i)) for host, page in pages.items() for i in range(12)]
+    table = spark.createDataFrame(rows, "page_id string, url string, html string")
+    assert {r.id: r.text for r in wrappers.extract_text(table).collect()} == {f"{host}{i}": f"T {i} text {i} one {i}" for host in pages for i in range(12)}
+    known = wrappers.host_wrappers(table.selectExpr("'a' AS host", "html")).first()
+    assert len(known.wrapper) < 500
+
+
 def test_secrets(make_docs):
     # Made-up credentials.
     access, secret = "AKIA" + "A1B2" * 4, "aB3" * 12
