@@ -227,7 +227,7 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
                 part = batch.iloc[at:at + DOCS_AT_ONCE]
                 texts = [t or "" for t in part["text"]]
                 ids = pieces.encode(texts)
-                yield pd.DataFrame({"id": part["id"].to_numpy(), "ids": ids, "n_ids": [len(x) for x in ids], "restored": [pieces.decode(x) == t.replace(SPACE, " ") for x, t in zip(ids, texts)]})
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "ids": ids, "n_ids": [len(x) for x in ids], "restored": [pieces.decode(x) == t for x, t in zip(ids, texts)]})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(encoded, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, n_ids long, restored boolean")

@@ -165,9 +165,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each group, the one with the smallest id.
     Rows without an id come last; rows that share an id are told apart by
     their texts, and of rows equal in both one stays."""
-    rows = docs.withColumn("_text", F.xxhash64(text_col))
-    prints = written(rows.select(F.col(id_col).alias("id"), F.col("_text").alias("text"), fingerprint(F.col(text_col), words).alias("print")), "simhash-prints")
+    text = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    rows = docs.withColumn(text, F.xxhash64(text_col))
+    prints = written(rows.select(F.col(id_col).alias("id"), F.col(text).alias("text"), fingerprint(F.col(text_col), words).alias("print")), "simhash-prints")
     first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text")
     kept = grouped(prints, first, distance).groupBy("label").agg(F.min("low").alias("_kept")).select("_kept")
-    on = rows[id_col].eqNullSafe(kept["_kept"]["id"]) & (rows["_text"] == kept["_kept"]["text"])
-    return rows.join(kept, on, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")
+    on = rows[id_col].eqNullSafe(kept["_kept"]["id"]) & (rows[text] == kept["_kept"]["text"])
+    return rows.join(kept, on, "left_semi").dropDuplicates([id_col, text]).drop(text)

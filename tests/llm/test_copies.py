@@ -121,7 +121,7 @@ def test_rows_without_or_with_repeated_ids_are_judged_by_their_text(spark, odd_t
     item = "where the quiet river bends twice before the old stone mill"
     texts = [odd_texts[9], odd_texts[10], odd_texts[-1], f"so {item} stands"]
     rows = [(id_, text, "x") for id_ in (None, 7) for text in texts] + [(None, texts[0], "x"), (7, texts[0], "x"), (3, texts[1], "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _text string")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(7, texts[0]), (3, texts[1]), (7, texts[2]), (7, texts[3])])

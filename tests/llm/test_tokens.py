@@ -29,6 +29,8 @@ def test_pieces_equal_the_library(make_docs, odd_texts):
     assert [x.tolist() for x in ids] == model.library.encode(given)
     assert [model.decode(x) for x in ids] == given
     rows = pieces.encode_pieces(make_docs(odd_texts), path("piece_bpe_32k.model"))
+    marked = pieces.encode_pieces(make_docs(["a b", "a\u2581b"]), path("piece_bpe_32k.model"))
+    assert [r.restored for r in marked.orderBy("id").collect()] == [True, False]
     back = {r.id: r.text for r in pieces.decode_pieces(rows, path("piece_bpe_32k.model")).collect()}
     assert back == {i: t or "" for i, t in enumerate(odd_texts)} and rows.filter("restored").count() == len(odd_texts)
 
