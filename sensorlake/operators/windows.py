@@ -198,8 +198,9 @@ def rollup_count(readings: DataFrame, size: int = 100, step: int | None = None,
     return count_windows(drop_blocks(block_row_number(d, ["device"], order, "_n")), size, step)
 
 
-def count_windows(numbered: DataFrame, size: int, step: int | None = None) -> DataFrame:
+def count_windows(numbered: DataFrame, size: int, step: int | None = None, last_id: str | None = None) -> DataFrame:
     """The count windows of readings that have their device's number ``_n``.
+    ``last_id`` names a column for the ``arrival_id`` of a window's last reading.
 
     Each row is copied to the windows that hold it (``ceil(size / step)`` at
     most) and the copies are grouped by ``(device, end_n)``, which spreads a busy
@@ -213,14 +214,16 @@ def count_windows(numbered: DataFrame, size: int, step: int | None = None) -> Da
     last_end = F.col("_n") + F.lit(size - 1)
     ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, F.lit(step).cast("long")))
     expanded = numbered.withColumn("end_n", F.explode(ends))
+    ids = [] if last_id is None else [last_id]
     grouped = expanded.groupBy("device", "end_n").agg(
-        *rollup_aggregates(), F.min("ts").alias("_first"), F.max("ts").alias("_last")
+        *rollup_aggregates(), F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        *[F.max_by("arrival_id", "_n").alias(name) for name in ids]
     ).filter(F.col("sample_count") == F.lit(size))
     return _finish(
         grouped.withColumn("window_start", floor_div(F.unix_micros("_first"), 1000))
         .withColumn("window_end", floor_div(F.unix_micros("_last"), 1000)),
-        extra_first=["end_n"],
-    ).select("device", "end_n", *[c for c in ROLLUP_COLUMNS if c != "device"])
+        extra_first=["end_n", *ids],
+    ).select("device", "end_n", *[c for c in ROLLUP_COLUMNS if c != "device"], *ids)
 
 
 def training_windows(clean: DataFrame, size: float = WINDOW_SECONDS) -> DataFrame:

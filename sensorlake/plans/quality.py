@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.devices import base_device, device_list, one_hot_columns
 from ..operators import quality as Q
 from ..operators import sequence as S
+from ..operators.repair import interpolate_dropouts
 from ..sources.tables import read_table
 
 
@@ -257,3 +258,22 @@ CONFLICTING_COPIES_SQL = """
            count(*) FILTER (WHERE diff > 0) AS conflicting_keys, sum(diff)::BIGINT AS conflicting_copies
     FROM k GROUP BY device
 """
+
+
+def dropout_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored temperatures, with dropouts and missing values interpolated over time."""
+    return interpolate_dropouts(read_table(spark, data_dir, "stored_readings"))
+
+
+DROPOUT_INTERPOLATION_SQL = """
+    WITH r AS (
+        SELECT ts, device, temp, epoch_us(ts) AS us, coalesce(temp <> 0.0 AND NOT isnan(temp), false) AS sound FROM stored_readings
+    ), near AS (
+        SELECT *, last_value(CASE WHEN sound THEN {'us': us, 'temp': temp} END IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a,
+               first_value(CASE WHEN sound THEN {'us': us, 'temp': temp} END IGNORE NULLS) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b
+        FROM r WINDOW w AS (PARTITION BY device ORDER BY us)
+    )
+    SELECT ts, device, CASE WHEN sound THEN temp ELSE a.temp + (b.temp - a.temp) * (us - a.us) / (b.us - a.us) END AS temp,
+           NOT sound AND a IS NOT NULL AND b IS NOT NULL AS repaired
+    FROM near
+"""

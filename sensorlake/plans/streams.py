@@ -14,12 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import WINDOW_METRICS
+from ..config import CO_HIGH, HUMIDITY_LOW, SUSTAINED_TEMP, TEMP_HIGH, WINDOW_METRICS
 from ..functions.devices import device_list
 from ..functions.numeric import floor_div
 from ..operators import rules as R
 from ..operators import windows as W
-from ..schemas import ALERT_COLUMNS, READING_COLUMNS
+from ..schemas import ALERT_COLUMNS, EVENT_COLUMNS, READING_COLUMNS
 from ..operators.joins import written
 from ..session import new_run_dir
 from ..sources import messages as M
@@ -30,6 +30,7 @@ from ..streaming import ingest as SI
 from ..streaming import keyed as SK
 from ..streaming import rules as SR
 from ..streaming import steps as SS
+from .rules import COUNT_ROLLUPS_SQL, SLIDING_ROLLUPS_SQL
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, kind: str = "parquet") -> list[dict]:
@@ -145,7 +146,26 @@ def stream_rules_session(spark: SparkSession, data_dir: str, delay_seconds: floa
                          window: W.WindowSpec = W.WindowSpec("session", gap=5.0, max_duration=60.0)) -> DataFrame:
     """The rule set over the reading stream with session windows, or with
     sliding or count windows."""
-    return _readings_in_steps(spark, data_dir, "stream_rules_session", SR.rule_step(window), delay_seconds, files_per_batch, folder, ended)
+    found = _readings_in_steps(spark, data_dir, "stream_rules_session", SR.rules_step({window.kind: window}), delay_seconds, files_per_batch, folder, ended)
+    return found.select(*EVENT_COLUMNS)
+
+
+LIVE_WINDOWS = {
+    "session": W.WindowSpec("session", gap=5.0, max_duration=60.0),
+    "sliding": W.WindowSpec("sliding", 10.0),
+    "count": W.WindowSpec("count", 100),
+}
+
+
+def stream_rules_window_types(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
+                              files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None, ended: bool = True) -> DataFrame:
+    """The rule set over the reading stream under session, sliding and count
+    windows, each event with its window type and the reading that fired it.
+    The readings are read once for all windows."""
+    found = _readings_in_steps(spark, data_dir, "stream_rules_window_types", SR.rules_step(LIVE_WINDOWS), delay_seconds, files_per_batch, folder, ended)
+    return found.select(
+        "window_type", "event_type", "device", "trigger_id", "window_start", "window_end",
+        *[c for c in EVENT_COLUMNS if c not in ("event_type", "device", "window_start", "window_end")])
 
 
 STREAM_SESSION_ROLLUP_SQL = """
@@ -170,6 +190,33 @@ STREAM_SESSION_ROLLUP_SQL = """
     FROM pieces GROUP BY device, sid, piece
 """
 
+_MEANS = "avg_temp, max_temp, min_temp, avg_humidity, avg_co, avg_lpg, avg_smoke, sample_count"
+
+STREAM_RULES_WINDOW_TYPES_SQL = f"""
+    WITH numbered AS (
+        SELECT arrival_id, device, row_number() OVER (PARTITION BY device ORDER BY ts, arrival_id) AS end_n FROM readings
+    ), r AS (
+        SELECT 'session' AS window_type, NULL::BIGINT AS trigger_id, device, window_start, window_end, {_MEANS}
+        FROM ({STREAM_SESSION_ROLLUP_SQL})
+        UNION ALL
+        SELECT 'sliding', arrival_id, device, window_start, window_end, {_MEANS} FROM ({SLIDING_ROLLUPS_SQL})
+        UNION ALL
+        SELECT 'count', arrival_id, device, window_start, window_end, {_MEANS}
+        FROM ({COUNT_ROLLUPS_SQL}) JOIN numbered USING (device, end_n)
+    ), fired AS (
+        SELECT 'WINDOW_METRICS' AS event_type, * FROM r
+        UNION ALL SELECT 'SUSTAINED_HIGH_TEMP', * FROM r WHERE avg_temp > {SUSTAINED_TEMP}
+        UNION ALL SELECT 'HEAT_DRYING', * FROM r WHERE avg_temp > {TEMP_HIGH} AND avg_humidity < {HUMIDITY_LOW}
+    )
+    SELECT window_type, event_type, device, trigger_id, window_start, window_end, {_MEANS},
+           NULL::DOUBLE AS co, NULL::DOUBLE AS temp, NULL::DOUBLE AS ts
+    FROM fired
+    UNION ALL
+    SELECT NULL, 'HIGH_CO', device, arrival_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+           co, temp, epoch_us(ts) / 1e6
+    FROM readings WHERE co > {CO_HIGH}
+"""
+
 
 def stream_count_rollup(spark: SparkSession, data_dir: str, delay_seconds: float | None = None,
                         files_per_batch: int = SC.FILES_PER_BATCH, folder: str | None = None, ended: bool = True) -> DataFrame:
