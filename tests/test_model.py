@@ -39,6 +39,13 @@ def test_same_seed_same_predictions(spark, trained):
     samples.unpersist()
 
 
+def test_partitions_do_not_grow_with_the_training_rows():
+    assert [FC.training_partitions(n) for n in (0, 999, 5_000)] == [1, 1, 6]
+    assert FC.training_partitions(900_000) == FC.training_partitions(20_000) == 8
+    # Partitions of a huge table stay below a size.
+    assert 50_000_000 / FC.training_partitions(50_000_000) <= 1_000_000
+
+
 def test_reload_and_refusal(spark, trained):
     path, model, card = trained
     reloaded = FC.load_forecaster(spark, path)
