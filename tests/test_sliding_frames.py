@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_spark, sf_dir
 from sensorlake.operators import rules as R
 from sensorlake.operators import windows as W
+from sensorlake.operators.scans import spread
 from sensorlake.schemas import ROLLUP_COLUMNS
 from sensorlake.sources.tables import read_table
 
@@ -35,6 +36,14 @@ def test_rises_equal_range_frames(readings):
     assert_same_spark(found, expected)
 
 
+def test_large_tables_get_more_partitions(spark, readings):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = readings.count()
+    assert spread(readings, ["device"], rows, rows) is readings
+    assert spread(readings, ["device"], rows, rows // (3 * usual)).rdd.getNumPartitions() >= 3 * usual
+    assert_same_spark(W.rollup_sliding(readings, 10.0, 0.0, rows // (3 * usual)), W.rollup_sliding(readings, 10.0))
+
+
 def test_frames_need_a_length(readings):
     with pytest.raises(ValueError):
         W.rollup_sliding(readings, 0.0)
