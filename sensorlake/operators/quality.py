@@ -9,7 +9,9 @@ from ..config import ROWS_PER_BLOCK
 from ..functions.numeric import floor_div, round_half_up
 from ..schemas import MEASURES
 from .joins import join_summary, written
-from .scans import add_blocks, block_previous, block_running_sum, double_position, drop_blocks, order_blocks
+from .scans import (
+    BLOCK, ROWS_PER_TASK, add_blocks, block_previous, block_running_sum, double_position, drop_blocks, order_blocks, spread,
+)
 
 
 def transport_latency(readings: DataFrame) -> DataFrame:
@@ -106,6 +108,7 @@ def quantiles_from_counts(counts: DataFrame, keys: list[str], quantiles: list[fl
                           rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """``exact_quantiles`` over value counts from ``value_counts``."""
     c = add_blocks(counts, keys, double_position(F.col("_v")), rows_per_block)
+    c = spread(c, [*keys, BLOCK], counts.count(), ROWS_PER_TASK)
     c = drop_blocks(block_running_sum(c, keys, [F.col("_v")], "_c", "_cum"))
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     targets = []
@@ -150,14 +153,18 @@ def _group_device() -> Column:
     return F.when(F.col("is_overall"), F.lit(None).cast("string")).otherwise(F.col("_group")).alias("device")
 
 
-def sensor_profile(readings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def sensor_profile(readings: DataFrame, rows_per_block: int = ROWS_PER_TASK) -> DataFrame:
     """Per device and measure, and over all devices: n, min, max, mean and the
-    exact median and 95th percentile (continuous, linear interpolation)."""
+    exact median and 95th percentile (continuous, linear interpolation).  A task
+    counts or sorts about ``ROWS_PER_TASK`` values."""
+    values = readings.count() * len(MEASURES)
     # The readings are reduced to value counts per device once; the overall rows are made from these.
-    counts = long_measures(readings).groupBy("device", "measure", "value").agg(F.count("value").alias("n"))
+    counts = spread(long_measures(readings), ["device", "measure", "value"], values, ROWS_PER_TASK).groupBy("device", "measure", "value").agg(F.count("value").alias("n"))
     groups = _with_overall(counts.withColumn("value", F.struct("value", "n")))
     keys = ["_group", "is_overall", "measure"]
-    groups = written(groups.groupBy(*keys, F.col("value.value").alias("_v")).agg(F.sum("value.n").alias("_c")), "profile_counts")
+    groups = groups.select(*keys, F.col("value.value").alias("_v"), F.col("value.n").alias("_c"))
+    groups = spread(groups, [*keys, "_v"], 2 * values, ROWS_PER_TASK)
+    groups = written(groups.groupBy(*keys, "_v").agg(F.sum("_c").alias("_c")), "profile_counts")
     n = F.sum("_c")
     stats = groups.groupBy(*keys).agg(n.alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"), F.try_divide(F.sum(F.col("_v") * F.col("_c")), n).alias("mean"))
     q = quantiles_from_counts(groups.filter(F.col("_v").isNotNull()), keys, [0.5, 0.95], rows_per_block)

@@ -14,6 +14,7 @@ from sensorlake.operators import quality as Q
 from sensorlake.operators import reports as RP
 from sensorlake.operators import sequence as S
 from sensorlake.operators import windows as W
+from sensorlake.operators.scans import spread
 from sensorlake.plans import ingest as I
 from sensorlake.sources import messages as M
 from sensorlake.sources import store as ST
@@ -108,3 +109,13 @@ def test_blocks_stay_even_with_outlying_positions(spark):
     odd = spark.createDataFrame([("d", 0.0), ("d", float("nan")), ("d", -5.0)], "device string, ts double")
     sizes = add_blocks(rows.union(odd), ["device"], double_position(F.col("ts")), 100).groupBy(BLOCK).count().collect()
     assert len(sizes) >= 18 and max(r["count"] for r in sizes) <= 220
+
+
+def test_profile_of_a_large_table_equals_the_plain_one(spark, readings, monkeypatch):
+    plain = Q.sensor_profile(readings)
+    monkeypatch.setattr(Q, "ROWS_PER_TASK", readings.count() // 10)
+    parts = []
+    monkeypatch.setattr(Q, "spread", lambda df, *a: parts.append(spread(df, *a)) or parts[-1])
+    assert_same_spark(Q.sensor_profile(readings), plain)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts[0].rdd.getNumPartitions() > usual and parts[1].rdd.getNumPartitions() > usual
