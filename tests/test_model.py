@@ -46,6 +46,18 @@ def test_partitions_do_not_grow_with_the_training_rows():
     assert 50_000_000 / FC.training_partitions(50_000_000) <= 1_000_000
 
 
+def test_training_rows_lie_by_temperature(spark):
+    # Every third row has the same temperature.
+    rows = spark.range(4_000).select(
+        F.when(F.col("id") % 3 == 0, 20.0).otherwise(F.col("id") * 7 % 4_000 / 100).alias("t3"), F.col("id").cast("double").alias("label"))
+    placed = [FC.place_by_temperature(rows.repartition(n), 4_000, 8).withColumn("part", F.spark_partition_id()).cache() for n in (2, 5)]
+    parts = placed[0].groupBy("part").agg(F.min("t3").alias("lo"), F.max("t3").alias("hi"), F.count("*").alias("n")).orderBy("part").collect()
+    assert len(parts) == 8 and max(p.n for p in parts) < 1_000
+    assert all(a.hi <= b.lo for a, b in zip(parts, parts[1:]))
+    # The places depend on the rows alone.
+    assert placed[0].exceptAll(placed[1]).isEmpty()
+
+
 def test_reload_and_refusal(spark, trained):
     path, model, card = trained
     reloaded = FC.load_forecaster(spark, path)
