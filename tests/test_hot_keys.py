@@ -7,6 +7,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_spark, sf_dir
 from sensorlake.operators import features as FT
@@ -14,11 +15,12 @@ from sensorlake.operators import quality as Q
 from sensorlake.operators import reports as RP
 from sensorlake.operators import sequence as S
 from sensorlake.operators import windows as W
-from sensorlake.operators.scans import spread
+from sensorlake.operators.scans import add_blocks, block_previous, spread
 from sensorlake.plans import ingest as I
 from sensorlake.sources import messages as M
 from sensorlake.sources import store as ST
 from sensorlake.sources.tables import read_table
+from sensorlake.streaming import keyed as SK
 
 SMALL = 7
 BIG = 10_000_000
@@ -119,3 +121,17 @@ def test_profile_of_a_large_table_equals_the_plain_one(spark, readings, monkeypa
     assert_same_spark(Q.sensor_profile(readings), plain)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert parts[0].rdd.getNumPartitions() > usual and parts[1].rdd.getNumPartitions() > usual
+
+
+@pytest.mark.parametrize("budget", [200, 20])
+def test_scans_of_a_large_table_take_more_tasks(spark, budget):
+    """60 devices of 100 rows each, whole or split."""
+    rows = spark.range(6_000).select((F.col("id") % 60).cast("string").alias("device"), "id")
+    blocks = add_blocks(rows, ["device"], F.col("id"), budget, 6_000)
+    assert block_previous(blocks, ["device"], [F.col("id")], "id", "before").rdd.getNumPartitions() == 6_000 // budget
+
+
+@pytest.mark.parametrize("make", [lambda n: SK.session_step(5.0, 30.0, n), lambda n: SK.count_step(10, 3, n, "arrival_id")])
+def test_window_steps_blocked(readings, make):
+    some = readings.filter("arrival_id % 10 = 0").cache()
+    assert_same_spark(make(50)(some, None, 2**62)[0], make(BIG)(some, None, 2**62)[0])
