@@ -22,35 +22,51 @@ from __future__ import annotations
 import os
 import re
 import struct
-from array import array
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_summary, written
 from ..session import new_run_dir
-from .recent import RecentWords
 
 MAGIC = b"PTOK"
 HEAD = struct.Struct("<4sIIQQQ")
 BLOCK_IDS = 8192
 IDS_PER_RECORD = 1 << 20
 TEXT_PER_FILE = 16 << 20
-# Texts tokenised at once.
-DOCS_AT_ONCE = 256
+# Characters tokenised at once, about.
+TEXT_AT_ONCE = 2 << 20
 NO_ID = -(2**63)
 
 # White space before which byte-level pre-tokenisation always cuts: one space before a word.
 CUT = re.compile(r" (?=\S)")
 PLAIN = re.compile(r" \s| $")
-LETTERS = re.compile(r"( ?[^\W\d_]+)([^\w\s]*)")
 # Byte-level models write a byte as itself if it is a printable Latin-1 character, else as the next character from U+0100 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+# Bytes 254 and 255 never occur in UTF-8; they take the places of bytes 1 and 0, which end parts and words.
+PART_END, WORD_END = chr(254), chr(255)
+WRITTEN = np.array([ord(WORD_END), ord(PART_END), *[BYTE_LETTERS.get(b, b) for b in range(2, 256)]], "<u4")
+WORDS_PER_LINE = 64
+LETTER, NUMBER, SIGN, SPACE, OTHER = range(1, 6)
+
+
+@cache
+def char_kinds() -> np.ndarray:
+    """The kind of every character; 0 for the character 0."""
+    kinds = {"L": LETTER, "N": NUMBER, "M": SIGN, "P": SIGN, "S": SIGN, "Z": SPACE, "C": OTHER}
+    found = np.array([kinds[unicodedata.category(chr(c))[0]] for c in range(sys.maxunicode + 1)], np.uint8)
+    found[[9, 10, 11, 12, 13, 0x85]], found[0] = SPACE, 0
+    return found
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -121,56 +137,76 @@ def records(data: bytes) -> Iterator[Record]:
 
 class WordEncoder:
     """Ids of whole texts from a byte-level tokenizer, which never joins
-    characters across a space before a word: each distinct word is encoded
-    once, and its ids are kept."""
+    characters across a space before a word: each distinct word of the given
+    texts is encoded once.
+
+    The tokenizer's model takes many words in one call.  They are cut as
+    pre-tokenisation cuts them, with a byte between the parts that no text
+    holds, and that no token joins to others."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         # Strings that have an id of their own wherever they stand.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.model = self.tokenizer.model
-        self.known = RecentWords(self.worked_out)
-
-    def units(self, text: str) -> list[str]:
-        words = CUT.split(text) if PLAIN.search(text) else text.split(" ")
-        return [words[0], *[" " + w for w in words[1:]]] if text else []
-
-    def merged(self, part: str) -> bytes:
-        """Ids of a part that pre-tokenisation leaves whole."""
-        if part.isascii() and part.isprintable():
-            written = part.replace(" ", chr(BYTE_LETTERS[32]))
-        else:
-            written = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
-
-    def worked_out(self, units: list[str]) -> dict[str, bytes]:
-        """Ids of words.  Letters are cut from the signs that follow them, as
-        pre-tokenisation does, and merged once for all words that share them."""
-        found, rest, parts = {}, [], {"": b""}
-        for unit in units:
-            cut = LETTERS.fullmatch(unit)
-            if cut and cut[1].lstrip(" ").isalpha():
-                for part in cut.groups():
-                    if part not in parts:
-                        parts[part] = self.merged(part)
-                found[unit] = parts[cut[1]] + parts[cut[2]]
-            else:
-                rest.append(unit)
-        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        return found | {u: array("I", e.ids).tobytes() for u, e in zip(rest, encoded)}
+        self.part_end, self.word_end = map(self.tokenizer.token_to_id, (PART_END, WORD_END))
+        model, cutter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        joined = any(len(t) > 1 and (PART_END in t or WORD_END in t) for t in self.tokenizer.get_vocab(with_added_tokens=False))
+        known_cuts = isinstance(cutter, pre_tokenizers.ByteLevel) and cutter.use_regex and not cutter.add_prefix_space and self.tokenizer.normalizer is None
+        # Else every word goes through the whole tokenizer.
+        self.cuts_words = known_cuts and isinstance(model, models.BPE) and not model.ignore_merges and not joined and None not in (self.part_end, self.word_end)
+        self.model = Tokenizer(model)
+
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of ``words`` in a row, the end of each word in them, and whether
+        the word has to go through the whole tokenizer instead."""
+        chars = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le"), "<u4")
+        kind, end = char_kinds()[chars], chars == 0
+        starts = np.concatenate([[True], end[:-1]])
+        after, space = np.append(kind[1:], 0), kind == SPACE
+        # A space belongs to the word that it begins.
+        leads = starts & (chars == 32)
+        unclear = (kind == OTHER) | space & (after == SPACE) | (chars == 32) & (~starts | (after == 0)) | (chars == ord("'")) & (after == LETTER)
+        cuts = np.flatnonzero((kind != after) & ~end & (after != 0) & ~leads) + 1
+        whole = np.logical_or.reduceat(unclear, np.flatnonzero(starts))
+        written = np.insert(chars, cuts, 1).tobytes().decode("utf-32-le").encode()
+        letters = WRITTEN[np.frombuffer(written, np.uint8)]
+        ends = np.append(np.flatnonzero(letters == ord(WORD_END))[WORDS_PER_LINE - 1:-1:WORDS_PER_LINE] + 1, len(letters))
+        lines = [letters[a:b].tobytes().decode("utf-32-le") for a, b in zip([0, *ends], ends)]
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.model.encode_batch_fast(lines, add_special_tokens=False)])
+        ids = ids[ids != self.part_end]
+        return ids, np.flatnonzero(ids == self.word_end), whole
+
+    def worked_out(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of ``words``, with the place and the number of each word's ids."""
+        ids, start, size = np.zeros(0, "<u4"), np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        whole = np.ones(len(words), bool)
+        if self.cuts_words and words:
+            ids, ends, whole = self.merged(words)
+            start = np.concatenate([[0], ends[:-1] + 1])
+            size = ends - start
+        rest = np.flatnonzero(whole)
+        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
+        size[rest] = [len(x) for x in found]
+        start[rest] = len(ids) + np.cumsum(size[rest]) - size[rest]
+        return np.concatenate([ids, *found]), start, size
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        whole = {i for special in self.special for i, t in enumerate(texts) if special in t}
-        units = [[] if i in whole else self.units(t) for i, t in enumerate(texts)]
-        self.known.learn(units)
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in units]
+        whole = {i for special in [*self.special, "\0"] for i, t in enumerate(texts) if special in t}
+        marked = ["" if i in whole else CUT.sub("\0 ", t) if PLAIN.search(t) else t.replace(" ", "\0 ") for i, t in enumerate(texts)]
+        cut = pc.split_pattern(pa.array(marked, pa.large_string()), "\0")
+        words = cut.flatten().dictionary_encode()
+        ids, start, size = self.worked_out(words.dictionary.to_pylist())
+        word = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(size[word])])
+        flat = ids[np.repeat(start[word] - ends[:-1], size[word]) + np.arange(ends[-1])]
+        found = np.split(flat, ends[cut.offsets.to_numpy()[1:-1]]) if texts else []
         for i in whole:
-            ids[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4")
-        return ids
+            found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4")
+        return found
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -196,15 +232,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
         bits = max(1, (max(encoder.vocabulary, (end_id or 0) + 1) - 1).bit_length())
         doc_ids, ids, n = [], [], 0
         for batch in batches:
-            for at in range(0, len(batch), DOCS_AT_ONCE):
-                part = batch.iloc[at:at + DOCS_AT_ONCE]
-                found = [np.concatenate([x, end]) for x in encoder.encode([t or "" for t in part["text"]])]
-                doc_ids += part["id"].fillna(NO_ID).astype("int64").tolist() if part["id"].hasnans else part["id"].tolist()
-                ids += found
-                n += sum(map(len, found))
-                if n >= IDS_PER_RECORD:
-                    yield pd.DataFrame({"record": [record(doc_ids, ids, bits)]})
-                    doc_ids, ids, n = [], [], 0
+            texts = batch["text"].fillna("")
+            for _, part in texts.groupby(texts.str.len().cumsum() // TEXT_AT_ONCE):
+                for doc_id, found in zip(batch["id"][part.index].fillna(NO_ID).astype("int64").tolist(), encoder.encode(part.tolist())):
+                    doc_ids.append(doc_id)
+                    ids.append(np.concatenate([found, end]))
+                    n += len(ids[-1])
+                    if n >= IDS_PER_RECORD:
+                        yield pd.DataFrame({"record": [record(doc_ids, ids, bits)]})
+                        doc_ids, ids, n = [], [], 0
         if doc_ids:
             yield pd.DataFrame({"record": [record(doc_ids, ids, bits)]})
 

@@ -42,6 +42,17 @@ def test_words_equal_the_library():
     assert [x.tolist() for x in encoder.encode(given)] == [e.ids for e in whole]
 
 
+def test_words_share_a_line():
+    encoder = token_files.WordEncoder(path("byte_bpe_50k.json"))
+    words = [" plain", " (signs)", " 12,", "été", " two\nlines", "", " 中文!", "", " \"quoted\"", " a's", "\n\nx", " \x01y"] * 20
+    ids, ends, whole = encoder.merged(words)
+    # Only contractions, runs of white space and control characters need the whole tokenizer.
+    assert whole.tolist() == ([False] * 9 + [True] * 3) * 20
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    for word, start, end, unclear in zip(words, starts, ends, whole, strict=True):
+        assert unclear or ids[start:end].tolist() == encoder.tokenizer.encode(word, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17])
 def test_records_unpack_any_span(bits):
     rng = np.random.default_rng(bits)
