@@ -44,7 +44,7 @@ BLOCK_IDS = 8192
 IDS_PER_RECORD = 1 << 20
 TEXT_PER_FILE = 16 << 20
 # Characters tokenised at once, about.
-TEXT_AT_ONCE = 2 << 20
+TEXT_AT_ONCE = 3 << 20
 NO_ID = -(2**63)
 
 # White space before which byte-level pre-tokenisation always cuts: one space before a word.
@@ -201,8 +201,12 @@ class WordEncoder:
         words = cut.flatten().dictionary_encode()
         ids, start, size = self.worked_out(words.dictionary.to_pylist())
         word = words.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(size[word])])
-        flat = ids[np.repeat(start[word] - ends[:-1], size[word]) + np.arange(ends[-1])]
+        sizes = size[word]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        # Places in 32 bits take half the memory; a portion of text has far fewer ids.
+        places = np.repeat((start[word] - ends[:-1]).astype(np.int32), sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        flat = ids[places]
         found = np.split(flat, ends[cut.offsets.to_numpy()[1:-1]]) if texts else []
         for i in whole:
             found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4")
