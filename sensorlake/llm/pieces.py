@@ -1,8 +1,10 @@
 """SentencePiece encoding and decoding with a suffix array.
 
 No piece of a byte-pair model reaches back over a space, so texts fall apart
-into words with their leading spaces, and each distinct word is encoded once.
-The words of a batch that are new are concatenated and indexed by a suffix
+into words with their leading spaces.  Words fall apart further between two
+characters that no piece holds side by side, as a letter and a comma.  Each
+distinct word and each distinct part is encoded once.
+The parts of a batch that are new are concatenated and indexed by a suffix
 array, cut off at the longest piece.  Binary search finds the range of
 suffixes that begin with each piece of the vocabulary: all its occurrences.
 These are the edges of one lattice.  Sorted by where they end, they are
@@ -34,6 +36,10 @@ CHARS_PER_INDEX = 400_000
 LATEST = 1 << 30
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
 class PieceModel:
     """The pieces of a byte-pair SentencePiece model and how each is merged."""
 
@@ -65,9 +71,30 @@ class PieceModel:
         self.pairs, self.pair_ranks = (np.array(x, np.int64) for x in zip(*sorted(pairs)))
         self.unknown, self.space = size, ids.get(SPACE, -1)
         self.longest = max(len(self.pieces[i]) for i in self.edges)
-        self.known = RecentWords(self.worked_out)
+        self.sizes = np.array([len(p) for p in self.pieces] + [1], np.int64)
+        self.neighbours = np.unique([ord(a) << 32 | ord(b) for i in plain for a, b in zip(self.pieces[i], self.pieces[i][1:])] + [ord(SPACE) << 32 | ord(SPACE)])
+        self._spell_pieces()
+        self.known = RecentWords(self.joined)
+        self.parts = RecentWords(self.worked_out)
         self.runs: dict[int, list[int]] = {}
 
+    def _spell_pieces(self) -> None:
+        """The first and last string that begins with each piece, in letters
+        numbered from 1."""
+        self.alphabet = np.unique([ord(c) for i in self.edges for c in self.pieces[i]])
+        self.letter = f">u{2 if len(self.alphabet) < 65535 else 4}"
+        width = np.dtype(self.letter).itemsize
+        self.suffix = f"S{width * self.longest}"
+        spelled = [self.letters(code_points(self.pieces[i])).tobytes() for i in self.edges]
+        self.lowest = np.array(spelled, self.suffix)
+        self.highest = np.array([w.ljust(width * self.longest, b"\xff") for w in spelled], self.suffix)
+        self.edges = np.array(self.edges, np.int64)
+
+    def letters(self, text: np.ndarray) -> np.ndarray:
+        """Numbers of the characters of ``text``; 0 for those in no piece."""
+        at = np.minimum(np.searchsorted(self.alphabet, text), len(self.alphabet) - 1)
+        return np.where(self.alphabet[at] == text, at + 1, 0).astype(self.letter)
+
     @staticmethod
     def _last_merge(piece: str, ranks: dict[str, int]) -> tuple[str, str] | None:
         parts = list(piece)
@@ -103,40 +130,34 @@ class PieceModel:
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence in ``text`` (code points; 0
         parts the words), by binary search in its suffix array."""
-        alphabet, codes = np.unique(text, return_inverse=True)
-        width = 1 if len(alphabet) < 256 else 2 if len(alphabet) < 65536 else 4
-        letters = np.concatenate([codes, np.zeros(self.longest, codes.dtype)]).astype(f">u{width}")
-        views = np.lib.stride_tricks.as_strided(letters, (len(text), self.longest), (width, width))
-        suffixes = np.ascontiguousarray(views).view(f"S{width * self.longest}").ravel()
-        order = np.argsort(suffixes, kind="stable")
+        letters = self.letters(np.concatenate([text, np.zeros(self.longest, text.dtype)]))
+        views = np.lib.stride_tricks.sliding_window_view(letters, self.longest)[:len(text)]
+        suffixes = np.ascontiguousarray(views).view(self.suffix).ravel()
+        order = np.argsort(suffixes)
         suffixes = suffixes[order]
-        place = {chr(c): i for i, c in enumerate(alphabet.tolist()) if c}
-        present = [i for i in self.edges if all(c in place for c in self.pieces[i])]
-        wanted = [np.array([place[c] for c in self.pieces[i]], f">u{width}").tobytes() for i in present]
-        kind = f"S{width * self.longest}"
-        low = np.searchsorted(suffixes, np.array(wanted, kind))
-        high = np.searchsorted(suffixes, np.array([w.ljust(width * self.longest, b"\xff") for w in wanted], kind), side="right")
-        n = high - low
+        low = np.searchsorted(suffixes, self.lowest)
+        n = np.searchsorted(suffixes, self.highest, side="right") - low
         take = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
-        return order[take], np.repeat(np.array(present, np.int64), n)
+        return order[take], np.repeat(self.edges, n)
 
-    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word, all relaxed together."""
-        text = np.frombuffer("\0".join(words).encode("utf-32-le", "surrogatepass") + b"\0\0\0\0", "<u4")
+        text = code_points("\0".join(words) + "\0")
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         begin = np.cumsum(lengths + 1) - lengths - 1
         within = np.arange(len(text)) - np.repeat(begin, lengths + 1)
         inside = within < np.repeat(lengths, lengths + 1)  # a word may hold the separator's code itself
         start, piece = self.occurrences(text)
-        sizes = np.array([len(p) for p in self.pieces] + [1], np.int64)
+        sizes = self.sizes
         covered = np.zeros(len(text), bool)
         covered[start[sizes[piece] == 1]] = True
         odd = np.flatnonzero(inside & ~covered)
         start, piece = np.concatenate([start, odd]), np.concatenate([piece, np.full(len(odd), self.unknown)])
         end = start + sizes[piece]
-        by_end = np.argsort(within[end - 1], kind="stable")
+        ends_at = within[end - 1].astype(np.min_scalar_type(lengths.max()))  # small numbers sort faster
+        by_end = np.argsort(ends_at, kind="stable")
         start, piece, end = start[by_end], piece[by_end], end[by_end]
-        steps = np.searchsorted(within[end - 1], np.arange(lengths.max() + 1))
+        steps = np.concatenate([[0], np.cumsum(np.bincount(ends_at, minlength=lengths.max()))])
         last = np.full(len(text) + 1, -1, np.int64)  # the piece that ends before each place
         for a, b in zip(steps[:-1], steps[1:]):
             s, p, e = start[a:b], piece[a:b], end[a:b]
@@ -153,12 +174,15 @@ class PieceModel:
             at[live] -= sizes[p]
             live = live[at[live] > begin[live]]
         word, ids, places = (np.concatenate(x) for x in zip(*found))
-        sort = np.argsort(places, kind="stable")
-        for ids, w in zip(np.split(ids[sort], np.cumsum(np.bincount(word, minlength=len(words)))[:-1]), words):
-            ids = ids.tolist()
-            yield self._spelled(ids, w) if self.unknown in ids or SPACE * 2 in w else ids
+        placed = np.full(len(text), -1, "<i4")
+        placed[places] = ids
+        data = placed[placed >= 0].tobytes()
+        ends = 4 * np.cumsum(np.bincount(word, minlength=len(words)))
+        unclear = np.bincount(word[ids == self.unknown], minlength=len(words)) > 0
+        for w, a, b, odd in zip(words, [0, *ends.tolist()], ends.tolist(), unclear.tolist()):
+            yield self._spelled(np.frombuffer(data[a:b], "<i4").tolist(), w) if odd or SPACE * 2 in w else data[a:b]
 
-    def _spelled(self, ids: list[int], word: str) -> list[int]:
+    def _spelled(self, ids: list[int], word: str) -> bytes:
         """``ids`` with bytes for unknown characters and whole runs of spaces."""
         out, at, spaces = [], 0, 0
         for i in [*ids, None]:
@@ -177,21 +201,40 @@ class PieceModel:
             elif i is not None:
                 out.append(i)
                 at += len(self.pieces[i])
-        return out
+        return np.array(out, "<i4").tobytes()
 
     def units(self, text: str) -> list[str]:
+        """The words of ``text``, each without the first space before it."""
         if not text:
             return []
         if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
-            return UNITS.findall(SPACE + text.replace(" ", SPACE))
-        return [SPACE + w for w in text.split(" ")]
+            return [unit[1:] for unit in UNITS.findall(SPACE + text.replace(" ", SPACE))]
+        return text.split(" ")
+
+    def joined(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words, from those of the parts that no piece reaches across."""
+        if not units:
+            return
+        whole = SPACE + SPACE.join(units)
+        text = code_points(whole).astype(np.int64)
+        pairs = text[:-1] << 32 | text[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+        apart = np.concatenate([self.neighbours[at] != pairs, [True]])
+        ends = np.cumsum(np.fromiter(map(len, units), np.int64, len(units)) + 1)
+        apart[ends - 1] = True
+        cuts = np.flatnonzero(apart) + 1
+        parts = [whole[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]
+        self.parts.learn([parts])
+        ids = list(map(self.parts.__getitem__, parts))
+        last = (np.searchsorted(cuts, ends) + 1).tolist()
+        yield from ((unit, b"".join(ids[a:b])) for unit, a, b in zip(units, [0, *last], last))
 
     def worked_out(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of words, indexed together up to a number of characters."""
         group, size = [], 0
         for unit in [*sorted(units, key=len), None]:  # words of like length are relaxed in as many steps
             if group and (unit is None or size + len(unit) > CHARS_PER_INDEX):
-                yield from ((word, np.array(ids, "<i4").tobytes()) for word, ids in zip(group, self.encode_words(group)))
+                yield from zip(group, self.encode_words(group))
                 group, size = [], 0
             if unit is not None:
                 group.append(unit)

@@ -35,6 +35,17 @@ def test_pieces_equal_the_library(make_docs, odd_texts):
     assert back == {i: t or "" for i, t in enumerate(odd_texts)} and rows.filter("restored").count() == len(odd_texts)
 
 
+def test_parts_of_words_are_encoded_once(monkeypatch):
+    model = pieces.PieceModel(path("piece_bpe_32k.model"))
+    encode_words, asked = model.encode_words, []
+    monkeypatch.setattr(model, "encode_words", lambda words: asked.extend(words) or encode_words(words))
+    given = ["riverstone, riverstone. riverstone!", "(riverstone) riverstone\nriverstone", "riverstone;  \u2581 \x00riverstone 中riverstone"]
+    found = [x.tolist() for text in given for x in model.encode([text])]
+    assert found == model.library.encode(given)
+    # No piece holds a letter beside any of the other characters here.
+    assert sorted(w for w in asked if "river" in w) == ["riverstone", "\u2581riverstone"]
+
+
 def test_words_equal_the_library():
     encoder = token_files.WordEncoder(path("byte_bpe_50k.json"))
     given = texts(5000) + ["a <|endoftext|> b", "\u2028x \x1cy\x85 z\xa0", " ", "a\r\nb"]
